@@ -1,0 +1,24 @@
+"""Broadcast a join side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (stops, zones, trips, shapes) hold thousands of rows; a
+# million rows of a few narrow columns still broadcasts comfortably.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` is proven to have at most ``max_rows`` rows.
+
+    Above the bound the DataFrame is returned unhinted, so the join falls back
+    to a shuffled sort-merge or hash join chosen by the planner.
+    """
+    return F.broadcast(df) if fits(df, max_rows) else df
