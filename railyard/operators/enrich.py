@@ -122,3 +122,32 @@ def staging_rejects(positions: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("seq", "reason", "train_id", "route_id")
     )
+
+
+def stop_coverage(stops: DataFrame) -> DataFrame:
+    """Per stop id: whether some row has a latitude, a longitude, and both."""
+    return stops.groupBy(F.col("stop_id").alias("_cov_id")).agg(
+        F.max(F.col("stop_lat").isNotNull()).alias("_has_lat"),
+        F.max(F.col("stop_lon").isNotNull()).alias("_has_lon"),
+        F.max(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()).alias("_has_both"),
+    )
+
+
+def with_located_flag(positions: DataFrame, stops: DataFrame, out: str = "located") -> DataFrame:
+    """Flag positions having at least one enriched row with both coordinates.
+
+    Uses one row per stop id, so no position is repeated.
+    """
+    cov = bounded_broadcast(stop_coverage(stops))
+    d = positions.join(cov, positions["current_stop_id"] == cov["_cov_id"], "left")
+    lat0 = F.col("latitude") == 0.0
+    lon0 = F.col("longitude") == 0.0
+    both_present = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    flag = (
+        F.when(~both_present, F.lit(False))
+        .when(lat0 & lon0, F.coalesce("_has_both", F.lit(False)))
+        .when(lat0, F.coalesce("_has_lat", F.lit(False)))
+        .when(lon0, F.coalesce("_has_lon", F.lit(False)))
+        .otherwise(F.lit(True))
+    )
+    return d.withColumn(out, flag).drop("_cov_id", "_has_lat", "_has_lon", "_has_both")

@@ -53,7 +53,208 @@ SELECT r.seq, r.lon, r.lat,
 FROM k r
 """
 
+ROUTE_HOURLY_ACTIVITY_SQL = f"""
+WITH e AS ({_ENRICHED}),
+loc AS (SELECT seq, bool_or(final_lat IS NOT NULL AND final_lon IS NOT NULL) AS located FROM e GROUP BY seq)
+SELECT v.route_id, date_trunc('hour', v.batch_ts) AS hour_start, count(*) AS rows,
+       count(DISTINCT v.train_id) AS trains, sum(CASE WHEN l.located THEN 1 ELSE 0 END) AS located,
+       sum(CASE WHEN v.current_status = 'STOPPED_AT' THEN 1 ELSE 0 END) AS stopped
+FROM vehicle_positions v JOIN loc l USING (seq)
+GROUP BY 1, 2
+"""
+
+_LAG = "(epoch_us(batch_ts) - event_epoch * 1000000) / 1e6"
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT route_id,
+       CASE WHEN {_LAG} < 0 THEN 'ahead' WHEN {_LAG} <= 120 THEN 'on_time'
+            WHEN {_LAG} <= 600 THEN 'late' ELSE 'expired' END AS lateness,
+       count(*) AS rows, count(DISTINCT train_id) AS trains, max({_LAG}) AS max_lag_s
+FROM vehicle_positions WHERE event_epoch IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_UPDATE_REPORT_SQL = """
+WITH o AS (
+  SELECT *, lag(route_id) OVER w AS p_route, lag(latitude) OVER w AS p_lat, lag(longitude) OVER w AS p_lon,
+         lag(current_status) OVER w AS p_status, lag(current_stop_id) OVER w AS p_stop,
+         lag(event_epoch) OVER w AS p_ev, row_number() OVER w AS rn
+  FROM vehicle_positions WHERE train_id IS NOT NULL
+  WINDOW w AS (PARTITION BY train_id ORDER BY batch_ts, seq)),
+f AS (
+  SELECT train_id, batch_ts, seq,
+         rn > 1 AND route_id IS NOT DISTINCT FROM p_route AND latitude IS NOT DISTINCT FROM p_lat
+         AND longitude IS NOT DISTINCT FROM p_lon AND current_status IS NOT DISTINCT FROM p_status
+         AND current_stop_id IS NOT DISTINCT FROM p_stop AND event_epoch IS NOT DISTINCT FROM p_ev AS resend
+  FROM o),
+g AS (
+  SELECT *, sum(CASE WHEN resend THEN 0 ELSE 1 END) OVER (PARTITION BY train_id ORDER BY batch_ts, seq) AS grp
+  FROM f)
+SELECT train_id, sum(n) AS updates, sum(r) AS resends, max(n) AS longest_run
+FROM (SELECT train_id, grp, count(*) AS n, sum(CASE WHEN resend THEN 1 ELSE 0 END) AS r FROM g GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+TRAIN_ROUTE_CONFLICTS_SQL = """
+SELECT train_id, list_sort(list(DISTINCT route_id)) AS routes, count(*) AS rows
+FROM vehicle_positions WHERE train_id IS NOT NULL AND route_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT route_id) >= 2
+"""
+
+TRAIN_REPORTING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT train_id, event_epoch FROM vehicle_positions
+           WHERE train_id IS NOT NULL AND event_epoch IS NOT NULL)
+SELECT train_id, to_timestamp(min(event_epoch)) AS first_event, to_timestamp(max(event_epoch)) AS last_event,
+       count(*) AS distinct_events, max(gap) AS max_gap_s
+FROM (SELECT *, event_epoch - lag(event_epoch) OVER (PARTITION BY train_id ORDER BY event_epoch) AS gap FROM d)
+GROUP BY 1
+"""
+
+BUSIEST_STOPS_SQL = """
+WITH c AS (
+  SELECT current_stop_id, count(DISTINCT train_id) AS trains, count(*) AS rows
+  FROM vehicle_positions
+  WHERE current_status = 'STOPPED_AT' AND train_id IS NOT NULL
+    AND current_stop_id IN (SELECT stop_id FROM stops)
+  GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY trains DESC, rows DESC, current_stop_id) AS INTEGER) AS rank,
+       current_stop_id, trains, rows
+FROM c ORDER BY rank LIMIT 20
+"""
+
+FALLBACK_REPORT_SQL = f"""
+WITH e AS ({_ENRICHED})
+SELECT route_id,
+       CASE WHEN final_lat IS NULL OR final_lon IS NULL THEN 'lost'
+            WHEN latitude = 0.0 AND longitude = 0.0 THEN 'filled_both'
+            WHEN latitude = 0.0 OR longitude = 0.0 THEN 'filled_one' ELSE 'reported' END AS source,
+       count(*) AS rows, count(DISTINCT train_id) AS trains
+FROM e GROUP BY 1, 2
+"""
+
+MICRO_BATCH_STATS_SQL = f"""
+WITH e AS ({_ENRICHED}),
+loc AS (SELECT seq, bool_or(final_lat IS NOT NULL AND final_lon IS NOT NULL) AS located FROM e GROUP BY seq),
+v AS (SELECT v.*, l.located, epoch_us(v.batch_ts) - v.event_epoch * 1000000 AS lag_us
+      FROM vehicle_positions v JOIN loc l USING (seq))
+SELECT batch_ts, count(*) AS rows,
+       sum(CASE WHEN located THEN 1 ELSE 0 END) AS located,
+       sum(CASE WHEN train_id IS NULL OR event_epoch IS NULL OR length(train_id) > 100
+                 OR length(route_id) > 10 OR length(current_status) > 50 OR length(current_stop_id) > 50
+                THEN 1 ELSE 0 END) AS rejected,
+       sum(CASE WHEN lag_us > 120000000 THEN 1 ELSE 0 END) AS late,
+       sum(CASE WHEN lag_us > 600000000 THEN 1 ELSE 0 END) AS very_late,
+       sum(CASE WHEN lag_us < 0 THEN 1 ELSE 0 END) AS ahead
+FROM v GROUP BY 1
+"""
+
+# Dwells: runs of STOPPED_AT rows at one non-empty stop, per train in event order.
+_DWELLS = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY train_id ORDER BY event_epoch, batch_ts, seq) AS pos,
+         current_status = 'STOPPED_AT' AND current_stop_id IS NOT NULL AND current_stop_id <> '' AS member
+  FROM vehicle_positions WHERE train_id IS NOT NULL AND event_epoch IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN member AND NOT coalesce(
+             lag(member) OVER w AND lag(current_stop_id) OVER w = current_stop_id, false)
+             THEN 1 ELSE 0 END AS start
+  FROM r WINDOW w AS (PARTITION BY train_id ORDER BY pos)),
+n AS (SELECT *, sum(start) OVER (PARTITION BY train_id ORDER BY pos) AS run_index FROM s),
+dwells AS (
+  SELECT train_id, run_index, min(current_stop_id) AS current_stop_id,
+         min(event_epoch) AS arrive_epoch, max(event_epoch) AS depart_epoch, count(*) AS reports
+  FROM n WHERE member GROUP BY 1, 2)
+"""
+
+STOP_DWELL_TIMES_SQL = _DWELLS + """
+SELECT train_id, CAST(run_index AS INTEGER) AS run_index, current_stop_id,
+       to_timestamp(arrive_epoch) AS arrive, to_timestamp(depart_epoch) AS depart, reports,
+       depart_epoch - arrive_epoch AS dwell_s
+FROM dwells
+"""
+
+SEGMENT_TRAVEL_TIMES_SQL = _DWELLS + """
+, legs AS (
+  SELECT lag(current_stop_id) OVER w AS from_stop_id, current_stop_id AS to_stop_id,
+         arrive_epoch - lag(depart_epoch) OVER w AS travel_s
+  FROM dwells WINDOW w AS (PARTITION BY train_id ORDER BY run_index))
+SELECT from_stop_id, to_stop_id, count(*) AS traversals, min(travel_s) AS min_s,
+       CAST(quantile_disc(travel_s, 0.5) AS BIGINT) AS median_s, max(travel_s) AS max_s
+FROM legs WHERE from_stop_id IS NOT NULL AND from_stop_id <> to_stop_id
+GROUP BY 1, 2
+"""
+
+STOP_HEADWAYS_SQL = _DWELLS + """
+, h AS (
+  SELECT current_stop_id, arrive_epoch,
+         arrive_epoch - lag(arrive_epoch) OVER (PARTITION BY current_stop_id ORDER BY arrive_epoch) AS gap
+  FROM dwells)
+SELECT current_stop_id, count(*) AS arrivals, avg(gap) AS mean_headway_s, max(gap) AS max_headway_s
+FROM h GROUP BY 1
+"""
+
+TRAIN_SESSIONS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN lag(event_epoch) OVER w IS NULL OR event_epoch - lag(event_epoch) OVER w > 300
+                 THEN 1 ELSE 0 END AS start
+  FROM vehicle_positions WHERE train_id IS NOT NULL AND event_epoch IS NOT NULL
+  WINDOW w AS (PARTITION BY train_id ORDER BY event_epoch, batch_ts, seq)),
+n AS (SELECT *, sum(start) OVER (PARTITION BY train_id ORDER BY event_epoch, batch_ts, seq) AS session FROM r)
+SELECT train_id, to_timestamp(min(event_epoch)) AS session_start, to_timestamp(max(event_epoch)) AS session_end,
+       count(*) AS rows, count(DISTINCT current_stop_id) AS distinct_stops
+FROM n GROUP BY train_id, session
+"""
+
+STATIC_FEED_VALIDATION_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'stops' AS table_name, stop_id AS item, 'duplicate_id' AS check_name
+  FROM stops GROUP BY stop_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 'stops', stop_id, 'missing_parent' FROM stops
+  WHERE parent_station IS NOT NULL AND parent_station NOT IN (SELECT stop_id FROM stops)
+  UNION ALL
+  SELECT 'stops', stop_id, 'bad_coordinates' FROM stops
+  WHERE stop_lat IS NULL OR stop_lon IS NULL OR stop_lat = 0.0 OR stop_lon = 0.0
+  UNION ALL
+  SELECT 'trips', trip_id, 'unknown_route' FROM trips WHERE route_id NOT IN (SELECT route_id FROM routes)
+  UNION ALL
+  SELECT 'transfers', from_stop_id || '>' || to_stop_id, 'unknown_stop' FROM transfers
+  WHERE from_stop_id NOT IN (SELECT stop_id FROM stops) OR to_stop_id NOT IN (SELECT stop_id FROM stops)
+  UNION ALL
+  SELECT 'transfers', from_stop_id || '>' || to_stop_id, 'repeated_row' FROM transfers
+  GROUP BY from_stop_id, to_stop_id, transfer_type, min_transfer_time HAVING count(*) > 1)
+"""
+
+STOP_LOCATION_AUDIT_SQL = """
+WITH s AS (
+  SELECT stop_id, min(stop_lat) AS stop_lat, min(stop_lon) AS stop_lon FROM stops GROUP BY 1
+  HAVING count(*) = 1 AND min(stop_lat) IS NOT NULL AND min(stop_lon) IS NOT NULL
+     AND min(stop_lat) <> 0.0 AND min(stop_lon) <> 0.0),
+r AS (
+  SELECT s.stop_id, sqrt((v.longitude - s.stop_lon) * (v.longitude - s.stop_lon)
+                       + (v.latitude - s.stop_lat) * (v.latitude - s.stop_lat)) AS o
+  FROM vehicle_positions v JOIN s ON v.current_stop_id = s.stop_id
+  WHERE v.current_status = 'STOPPED_AT' AND v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+    AND v.latitude <> 0.0 AND v.longitude <> 0.0)
+SELECT stop_id, count(*) AS reports, quantile_disc(o, 0.5) AS median_offset, max(o) AS max_offset
+FROM r GROUP BY 1
+"""
+
 ORACLES = {
     "located_positions": LOCATED_POSITIONS_SQL,
     "staging_validation": STAGING_VALIDATION_SQL,
+    "route_hourly_activity": ROUTE_HOURLY_ACTIVITY_SQL,
+    "late_event_report": LATE_EVENT_REPORT_SQL,
+    "duplicate_update_report": DUPLICATE_UPDATE_REPORT_SQL,
+    "train_route_conflicts": TRAIN_ROUTE_CONFLICTS_SQL,
+    "train_reporting_gaps": TRAIN_REPORTING_GAPS_SQL,
+    "busiest_stops": BUSIEST_STOPS_SQL,
+    "fallback_report": FALLBACK_REPORT_SQL,
+    "micro_batch_stats": MICRO_BATCH_STATS_SQL,
+    "stop_dwell_times": STOP_DWELL_TIMES_SQL,
+    "segment_travel_times": SEGMENT_TRAVEL_TIMES_SQL,
+    "stop_headways": STOP_HEADWAYS_SQL,
+    "train_sessions": TRAIN_SESSIONS_SQL,
+    "static_feed_validation": STATIC_FEED_VALIDATION_SQL,
+    "stop_location_audit": STOP_LOCATION_AUDIT_SQL,
 }
