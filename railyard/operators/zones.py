@@ -111,6 +111,17 @@ class ZoneSet:
             )
         return self._grid_pairs(points, lon, lat)
 
+    def with_zone_ids(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+        """Add ``zone_ids``: sorted ids of the valid zones strictly containing each point."""
+        if self.constant is not None:
+            ids = F.transform(self._hits(F.col(lon), F.col(lat)), lambda z: z["zone_id"])
+            return points.withColumn("zone_ids", F.array_sort(ids))
+        keys = list(points.columns)
+        found = self.pairs(points, lon, lat).groupBy(*keys).agg(
+            F.array_sort(F.collect_set("zone_id")).alias("zone_ids"))
+        return points.join(found, keys, "left").withColumn(
+            "zone_ids", F.coalesce("zone_ids", F.array().cast("array<int>")))
+
     def _grid_pairs(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
         cells = self.frame.select(
             "zone_id", "multiplier", "min_lon", "min_lat", "max_lon", "max_lat", "edges",
@@ -123,3 +134,4 @@ class ZoneSet:
         keep = in_box(F.col(lon), F.col(lat), F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat")) \
             & strictly_contains(F.col("edges"), F.col(lon), F.col(lat))
         return joined.where(keep).drop("_gx", "_gy", "min_lon", "min_lat", "max_lon", "max_lat", "edges")
+

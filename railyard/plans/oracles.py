@@ -240,6 +240,180 @@ SELECT stop_id, count(*) AS reports, quantile_disc(o, 0.5) AS median_offset, max
 FROM r GROUP BY 1
 """
 
+# Zones parsed from WKT; edges as [x1, y1, x2, y2] lists over all rings.
+_ZONES = r"""
+  SELECT zone_id, zone_name, multiplier, valid, rings, edges FROM (
+    SELECT *, valid AND len(list_filter(rings, lambda r: len(r) < 4 OR r[1][1] <> r[len(r)][1] OR r[1][2] <> r[len(r)][2])) = 0
+              AS closed
+    FROM (
+      SELECT zone_id, zone_name, multiplier, coalesce(regexp_full_match(trim(geom),
+               '(?:SRID=4326;)?\s*(?i:POLYGON)\s*\(\s*\(\s*[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*(?:,\s*[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*)*\)\s*(?:,\s*\(\s*[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*(?:,\s*[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*)*\)\s*)*\)'),
+               false) AS valid,
+             list_transform(regexp_extract_all(trim(geom), '\(([^()]*)\)', 1),
+               lambda r: list_transform(string_split_regex(trim(r), '\s*,\s*'),
+                 lambda p: [CAST(string_split_regex(trim(p), '\s+')[1] AS DOUBLE),
+                       CAST(string_split_regex(trim(p), '\s+')[2] AS DOUBLE)])) AS rings
+      FROM zones) z) v,
+  LATERAL (SELECT flatten(list_transform(rings, lambda r: list_transform(range(1, len(r)),
+             lambda i: [r[i][1], r[i][2], r[i + 1][1], r[i + 1][2]]))) AS edges)
+  WHERE closed
+"""
+
+# Strict containment of (lon, lat) in a zone row z with edge list z.edges.
+_CONTAINS = """(
+  len(list_filter(z.edges, lambda e: (e[2] > k.lat) <> (e[4] > k.lat)
+        AND k.lon < e[1] + (k.lat - e[2]) * (e[3] - e[1]) / CASE WHEN e[4] = e[2] THEN 1 ELSE e[4] - e[2] END)) % 2 = 1
+  AND len(list_filter(z.edges, lambda e: (k.lon - e[1]) * (e[4] - e[2]) - (k.lat - e[2]) * (e[3] - e[1]) = 0
+        AND k.lon BETWEEN least(e[1], e[3]) AND greatest(e[1], e[3])
+        AND k.lat BETWEEN least(e[2], e[4]) AND greatest(e[2], e[4]))) = 0)"""
+
+_KEPT = f"""
+  SELECT seq, batch_ts, train_id, route_id, final_lon AS lon, final_lat AS lat, current_status, current_stop_id,
+         to_timestamp(event_epoch) AS event_timestamp
+  FROM ({_ENRICHED}) e
+  WHERE final_lat IS NOT NULL AND final_lon IS NOT NULL AND event_epoch IS NOT NULL
+    AND train_id IS NOT NULL AND length(train_id) <= 100 AND coalesce(length(route_id), 0) <= 10
+    AND coalesce(length(current_status), 0) <= 50 AND coalesce(length(current_stop_id), 0) <= 50
+"""
+
+# The whole scoring rule stated directly: one row per kept row.
+POSITION_SCORING_SQL = f"""
+WITH k AS ({_KEPT}),
+zs AS ({_ZONES}),
+m AS (SELECT k.seq, k.lon, k.lat, max(z.multiplier) AS mult FROM (SELECT DISTINCT seq, lon, lat FROM k) k
+      JOIN zs z ON {_CONTAINS} GROUP BY 1, 2, 3),
+c AS (
+  SELECT r.seq, r.lon, r.lat, count(p.seq) AS proximity_count
+  FROM (SELECT DISTINCT seq, batch_ts, train_id, lon, lat FROM k) r
+  LEFT JOIN k p
+    ON (p.batch_ts < r.batch_ts OR (p.batch_ts = r.batch_ts AND p.seq < r.seq))
+   AND p.train_id <> r.train_id
+   AND p.event_timestamp > r.batch_ts - INTERVAL 120 SECOND
+   AND sqrt((r.lon - p.lon) * (r.lon - p.lon) + (r.lat - p.lat) * (r.lat - p.lat)) <= 0.0027
+  GROUP BY 1, 2, 3)
+SELECT k.seq, k.batch_ts, k.train_id, k.route_id, k.lon, k.lat, k.current_status, k.current_stop_id,
+       k.event_timestamp, CAST(coalesce(m.mult, 1) AS INTEGER) AS multiplier, c.proximity_count,
+       CAST((10 + 50 * c.proximity_count) * coalesce(m.mult, 1) AS BIGINT) AS current_score,
+       c.proximity_count >= 2 AS in_zone, 'SAFE' AS potato_status, k.batch_ts AS processed_at
+FROM k JOIN c USING (seq, lon, lat) LEFT JOIN m USING (seq, lon, lat)
+"""
+
+_SCORED = f"WITH scored AS ({POSITION_SCORING_SQL})"
+
+ZONE_MEMBERSHIP_SQL = f"""
+WITH k AS ({_KEPT}), zs AS ({_ZONES})
+SELECT DISTINCT k.seq, k.lon, k.lat, z.zone_id, z.multiplier FROM k JOIN zs z ON {_CONTAINS}
+"""
+
+ZONE_GEOMETRY_PARSE_SQL = f"""
+WITH zs AS ({_ZONES})
+SELECT z.zone_id, zs.zone_id IS NOT NULL AS valid,
+       CAST(len(zs.rings) AS INTEGER) AS ring_count, CAST(len(zs.rings[1]) AS INTEGER) AS vertex_count,
+       list_min(list_transform(zs.rings[1], lambda p: p[1])) AS min_lon,
+       list_min(list_transform(zs.rings[1], lambda p: p[2])) AS min_lat,
+       list_max(list_transform(zs.rings[1], lambda p: p[1])) AS max_lon,
+       list_max(list_transform(zs.rings[1], lambda p: p[2])) AS max_lat
+FROM zones z LEFT JOIN zs USING (zone_id)
+"""
+
+LIVE_TRACKER_SQL = f"""{_SCORED},
+r AS (SELECT * FROM scored WHERE event_timestamp >= (SELECT max(batch_ts) FROM scored) - INTERVAL 600 SECOND)
+SELECT train_id, route_id, current_status, current_stop_id, event_timestamp, lon, lat, current_score, in_zone
+FROM (SELECT *, row_number() OVER (PARTITION BY train_id
+        ORDER BY event_timestamp DESC, batch_ts DESC, seq DESC, lat, lon) AS rn FROM r)
+WHERE rn = 1
+"""
+
+LEADERBOARD_SQL = f"""WITH live AS ({LIVE_TRACKER_SQL}),
+top AS (SELECT * FROM live ORDER BY current_score DESC, train_id LIMIT 10)
+SELECT CAST(rank() OVER (ORDER BY current_score DESC) AS INTEGER) AS rank, train_id, route_id, current_score
+FROM top
+"""
+
+FACT_RETENTION_SQL = f"""{_SCORED}
+SELECT * FROM scored WHERE event_timestamp >= (SELECT max(batch_ts) FROM scored) - INTERVAL 600 SECOND
+"""
+
+UNSCORED_POSITIONS_SQL = f"""
+SELECT seq, train_id, route_id, lon, lat, current_status, current_stop_id, event_timestamp,
+       'SAFE' AS potato_status, 0 AS current_score, false AS in_zone, batch_ts AS processed_at
+FROM ({_KEPT})
+"""
+
+POSITION_GRID_COUNTS_SQL = f"""{_SCORED}
+SELECT CAST(floor(lon * 100) AS BIGINT) AS cell_x, CAST(floor(lat * 100) AS BIGINT) AS cell_y,
+       count(*) AS rows, count(DISTINCT train_id) AS trains,
+       sum(CASE WHEN in_zone THEN 1 ELSE 0 END) AS crowded, sum(current_score) AS score_sum
+FROM scored GROUP BY 1, 2
+"""
+
+CROWDING_HOTSPOTS_SQL = f"""{_SCORED},
+c AS (SELECT current_stop_id, count(*) AS crowded_rows, count(DISTINCT train_id) AS trains
+      FROM scored WHERE in_zone GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY crowded_rows DESC, current_stop_id NULLS LAST) AS INTEGER) AS rank,
+       current_stop_id, crowded_rows, trains
+FROM c ORDER BY rank LIMIT 10
+"""
+
+ROUTE_SCORE_TOTALS_SQL = f"""{_SCORED}
+SELECT route_id, date_trunc('hour', batch_ts) AS hour_start, count(*) AS rows, sum(current_score) AS score_sum,
+       max(current_score) AS max_score, sum(current_score) / count(*) AS avg_score,
+       sum(CASE WHEN in_zone THEN 1 ELSE 0 END) AS crowded
+FROM scored GROUP BY 1, 2
+"""
+
+CUMULATIVE_TRAIN_SCORES_SQL = f"""{_SCORED},
+t AS (SELECT train_id, count(*) AS rows, sum(current_score) AS total_score, max(current_score) AS best_score,
+             min(event_timestamp) AS first_event, max(event_timestamp) AS last_event FROM scored GROUP BY 1)
+SELECT train_id, rank() OVER (ORDER BY total_score DESC) AS rank, rows, total_score, best_score,
+       first_event, last_event
+FROM t
+"""
+
+TOP_TRAINS_PER_ROUTE_SQL = f"""{_SCORED},
+t AS (SELECT route_id, train_id, sum(current_score) AS total_score FROM scored
+      WHERE route_id IS NOT NULL GROUP BY 1, 2)
+SELECT route_id, CAST(rn AS INTEGER) AS rank, train_id, total_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY total_score DESC, train_id) AS rn FROM t)
+WHERE rn <= 3
+"""
+
+ZONE_SCORE_TOTALS_SQL = f"""{_SCORED},
+zs AS ({_ZONES}),
+k AS (SELECT DISTINCT seq, lon, lat, train_id, current_score FROM scored),
+mem AS (SELECT DISTINCT k.seq, k.lon, k.lat, k.train_id, k.current_score, z.zone_id FROM k JOIN zs z ON {_CONTAINS})
+SELECT zone_id, count(DISTINCT seq) AS positions, count(DISTINCT train_id) AS trains,
+       sum(current_score) AS score_sum
+FROM mem GROUP BY 1
+"""
+
+CROWDING_EPISODES_SQL = f"""{_SCORED},
+o AS (SELECT *, row_number() OVER (PARTITION BY train_id ORDER BY event_timestamp, batch_ts, seq, lat, lon) AS pos
+      FROM scored),
+s AS (SELECT *, CASE WHEN in_zone AND NOT coalesce(lag(in_zone) OVER w, false) THEN 1 ELSE 0 END AS start
+      FROM o WINDOW w AS (PARTITION BY train_id ORDER BY pos)),
+n AS (SELECT *, sum(start) OVER (PARTITION BY train_id ORDER BY pos) AS ep FROM s)
+SELECT train_id, CAST(ep AS INTEGER) AS episode_index, min(event_timestamp) AS started,
+       max(event_timestamp) AS ended, count(*) AS rows, max(proximity_count) AS peak_count
+FROM n WHERE in_zone GROUP BY train_id, ep
+"""
+
+TRAIN_SPEEDS_SQL = f"""{_SCORED},
+p AS (SELECT train_id, event_timestamp, lat, lon FROM (
+        SELECT *, row_number() OVER (PARTITION BY train_id, event_timestamp
+                                     ORDER BY batch_ts DESC, seq DESC, lat, lon) AS rn FROM scored)
+      WHERE rn = 1),
+l AS (SELECT train_id,
+             lag(lat) OVER w AS plat, lag(lon) OVER w AS plon, lag(event_timestamp) OVER w AS pev,
+             lat, lon, event_timestamp
+      FROM p WINDOW w AS (PARTITION BY train_id ORDER BY event_timestamp)),
+k AS (SELECT train_id, sqrt(pow((lon - plon) * 111.32 * cos(radians((lat + plat) / 2)), 2)
+                          + pow((lat - plat) * 110.574, 2)) AS km,
+             (epoch_us(event_timestamp) - epoch_us(pev)) / 3.6e9 AS h FROM l)
+SELECT train_id, count(*) AS points, coalesce(sum(km), 0.0) AS total_km, max(km / h) AS max_kmh
+FROM k GROUP BY 1
+"""
+
 ORACLES = {
     "located_positions": LOCATED_POSITIONS_SQL,
     "staging_validation": STAGING_VALIDATION_SQL,
@@ -257,4 +431,19 @@ ORACLES = {
     "train_sessions": TRAIN_SESSIONS_SQL,
     "static_feed_validation": STATIC_FEED_VALIDATION_SQL,
     "stop_location_audit": STOP_LOCATION_AUDIT_SQL,
+    "position_scoring": POSITION_SCORING_SQL,
+    "zone_membership": ZONE_MEMBERSHIP_SQL,
+    "zone_geometry_parse": ZONE_GEOMETRY_PARSE_SQL,
+    "live_tracker": LIVE_TRACKER_SQL,
+    "leaderboard": LEADERBOARD_SQL,
+    "fact_retention": FACT_RETENTION_SQL,
+    "unscored_positions": UNSCORED_POSITIONS_SQL,
+    "position_grid_counts": POSITION_GRID_COUNTS_SQL,
+    "crowding_hotspots": CROWDING_HOTSPOTS_SQL,
+    "route_score_totals": ROUTE_SCORE_TOTALS_SQL,
+    "cumulative_train_scores": CUMULATIVE_TRAIN_SCORES_SQL,
+    "top_trains_per_route": TOP_TRAINS_PER_ROUTE_SQL,
+    "zone_score_totals": ZONE_SCORE_TOTALS_SQL,
+    "crowding_episodes": CROWDING_EPISODES_SQL,
+    "train_speeds": TRAIN_SPEEDS_SQL,
 }
