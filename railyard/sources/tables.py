@@ -34,3 +34,12 @@ class Tables:
         if name in TRANSIT_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def table_stream_path(folder: str, name: str) -> str:
+    """A path a file stream can watch for one named table.
+
+    File streams need a folder or a glob; this glob matches exactly the
+    table's Parquet file (or folder), and files added under the same name.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
