@@ -14,3 +14,16 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     decoded = messages.decode_messages(read_table(spark, folder, "feed_messages"))
     return decoded.withColumn("reason", messages.quarantine_reason()).where(F.col("reason").isNotNull()).select(
         "topic_partition", "msg_offset", "received_at", "reason")
+
+
+def scored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole topic scored at once: the result the topic stream converges to."""
+    from railyard.operators import enrich
+    from railyard.operators.scoring import score_rows
+    from railyard.operators.zones import ZoneSet
+    from railyard.streaming.topic import topic_fact_view
+
+    decoded = messages.decode_messages(read_table(spark, folder, "feed_messages"))
+    valid = decoded.where(messages.quarantine_reason().isNull())
+    kept = enrich.kept_positions(messages.as_positions(valid), read_table(spark, folder, "stops"))
+    return topic_fact_view(score_rows(kept, None, ZoneSet(read_table(spark, folder, "zones"))))
