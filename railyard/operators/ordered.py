@@ -89,3 +89,20 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column
     d = with_running_sum(d, keys, order, chunk, "_start", "run_index")
     drop = ["_member", "_start", "has_prev", "_p__member", *[f"_p_{c}" for c in same_run]]
     return d.where("_member").drop(*drop)
+
+
+def with_next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                    value: str, out: str) -> DataFrame:
+    """Add ``out``: the first non-null ``value`` at or after each row along ``order`` within each key."""
+    keys, order = list(keys), list(order)
+    d = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    d = d.withColumn("_local_next", F.first(value, ignorenulls=True).over(w))
+    firsts = d.groupBy(*keys, "_chunk").agg(
+        F.min_by(value, F.struct(*order)).alias("_head"),
+        F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v")))).alias("_first"))
+    wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    later = firsts.withColumn("_later", F.first(F.col("_first._v"), ignorenulls=True).over(wc)).select(
+        *keys, "_chunk", "_later")
+    return d.join(later, [*keys, "_chunk"], "left").withColumn(
+        out, F.coalesce("_local_next", "_later")).drop("_chunk", "_local_next", "_later")

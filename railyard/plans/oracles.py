@@ -414,6 +414,82 @@ SELECT train_id, count(*) AS points, coalesce(sum(km), 0.0) AS total_km, max(km
 FROM k GROUP BY 1
 """
 
+_FAILED = """EXISTS (SELECT 1 FROM sink_outages o
+                WHERE b.batch_ts >= o.starts_at AND (o.ends_at IS NULL OR b.batch_ts < o.ends_at))"""
+
+FAILOVER_DELIVERY_SQL = f"""
+WITH f AS (SELECT b.batch_ts, {_FAILED} AS failed FROM (SELECT DISTINCT batch_ts FROM vehicle_positions) b),
+d AS (SELECT f1.batch_ts,
+             (SELECT min(f2.batch_ts) FROM f f2 WHERE NOT f2.failed AND f2.batch_ts >= f1.batch_ts) AS delivered_at
+      FROM f f1)
+SELECT v.seq, v.batch_ts, d.delivered_at,
+       CASE WHEN d.delivered_at IS NOT NULL
+            THEN row_number() OVER (PARTITION BY d.delivered_at IS NULL ORDER BY v.batch_ts, v.seq) END
+       AS delivery_rank
+FROM vehicle_positions v JOIN d USING (batch_ts)
+"""
+
+OUTAGE_IMPACT_SQL = f"""
+WITH f AS (SELECT b.batch_ts, b.n, {_FAILED} AS failed
+           FROM (SELECT batch_ts, count(*) AS n FROM vehicle_positions GROUP BY 1) b),
+x AS (
+  SELECT o.outage_id,
+         (SELECT count(*) FROM f WHERE f.batch_ts >= o.starts_at AND (o.ends_at IS NULL OR f.batch_ts < o.ends_at))
+           AS failed_batches,
+         (SELECT coalesce(sum(n), 0) FROM f WHERE f.batch_ts >= o.starts_at
+            AND (o.ends_at IS NULL OR f.batch_ts < o.ends_at)) AS spooled_rows,
+         (SELECT min(batch_ts) FROM f WHERE f.batch_ts >= o.starts_at
+            AND (o.ends_at IS NULL OR f.batch_ts < o.ends_at)) AS first_failed,
+         (SELECT min(batch_ts) FROM f WHERE NOT failed AND f.batch_ts >= o.starts_at) AS recovered_at
+  FROM sink_outages o)
+SELECT outage_id, failed_batches, CAST(spooled_rows AS BIGINT) AS spooled_rows, recovered_at,
+       (epoch_us(recovered_at) - epoch_us(first_failed)) / 1e6 AS max_wait_s
+FROM x
+"""
+
+BACKLOG_DEPTH_SQL = """
+WITH g AS (SELECT batch_id, count(*) AS spooled_rows, count(DISTINCT record) AS distinct_rows,
+                  min(spooled_at) AS first_spooled, max(spooled_at) AS last_spooled, max(list_pos) AS lp
+           FROM spool_entries GROUP BY 1)
+SELECT batch_id, spooled_rows, distinct_rows, first_spooled, last_spooled,
+       (SELECT count(*) FROM spool_entries s WHERE s.list_pos <= g.lp) AS depth_after
+FROM g
+"""
+
+BACKLOG_REPLAY_SQL = r"""
+WITH e AS (SELECT batch_id, record, min(list_pos) AS list_pos FROM spool_entries GROUP BY 1, 2),
+v AS (SELECT batch_id, list_pos, CASE WHEN json_valid(record) THEN record END AS rec FROM e),
+p AS (SELECT batch_id, list_pos, CASE WHEN json_type(rec) = 'OBJECT' THEN rec END AS record,
+             coalesce(json_type(rec) = 'OBJECT', false) AS obj FROM v),
+q AS (
+  SELECT list_pos, batch_id, obj,
+         CASE WHEN obj AND json_type(record, '$.train_id') = 'VARCHAR' THEN record ->> '$.train_id' END AS train_id,
+         CASE WHEN obj AND json_type(record, '$.route_id') = 'VARCHAR' THEN record ->> '$.route_id' END AS route_id,
+         CASE WHEN obj AND json_type(record, '$.current_status') = 'VARCHAR'
+              THEN record ->> '$.current_status' END AS current_status,
+         CASE WHEN obj AND json_type(record, '$.current_stop_id') = 'VARCHAR'
+              THEN record ->> '$.current_stop_id' END AS current_stop_id,
+         CASE WHEN obj AND json_type(record, '$.event_timestamp') = 'VARCHAR'
+               AND regexp_full_match(record ->> '$.event_timestamp',
+                   '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+              THEN try_cast(record ->> '$.event_timestamp' AS TIMESTAMPTZ) END AS event_timestamp,
+         CASE WHEN obj AND json_type(record, '$.final_lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(record ->> '$.final_lat' AS DOUBLE) END AS final_lat,
+         CASE WHEN obj AND json_type(record, '$.final_lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(record ->> '$.final_lon' AS DOUBLE) END AS final_lon
+  FROM p),
+r AS (SELECT *, obj AND event_timestamp IS NOT NULL AND train_id IS NOT NULL AS ok FROM q)
+SELECT list_pos, batch_id,
+       CASE WHEN ok THEN row_number() OVER (PARTITION BY ok ORDER BY list_pos) END AS replay_pos,
+       CASE WHEN ok THEN 'replayed' ELSE 'rejected' END AS outcome,
+       CASE WHEN ok THEN train_id END AS train_id, CASE WHEN ok THEN route_id END AS route_id,
+       CASE WHEN ok THEN current_status END AS current_status,
+       CASE WHEN ok THEN current_stop_id END AS current_stop_id,
+       CASE WHEN ok THEN event_timestamp END AS event_timestamp,
+       CASE WHEN ok THEN final_lat END AS final_lat, CASE WHEN ok THEN final_lon END AS final_lon
+FROM r
+"""
+
 ORACLES = {
     "located_positions": LOCATED_POSITIONS_SQL,
     "staging_validation": STAGING_VALIDATION_SQL,
@@ -446,4 +522,8 @@ ORACLES = {
     "zone_score_totals": ZONE_SCORE_TOTALS_SQL,
     "crowding_episodes": CROWDING_EPISODES_SQL,
     "train_speeds": TRAIN_SPEEDS_SQL,
+    "failover_delivery": FAILOVER_DELIVERY_SQL,
+    "outage_impact": OUTAGE_IMPACT_SQL,
+    "backlog_depth": BACKLOG_DEPTH_SQL,
+    "backlog_replay": BACKLOG_REPLAY_SQL,
 }
