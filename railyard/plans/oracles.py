@@ -490,6 +490,44 @@ SELECT list_pos, batch_id,
 FROM r
 """
 
+_ROUTE_POINTS = """
+  SELECT DISTINCT t.route_id, s.shape_id, s.shape_pt_sequence, s.shape_pt_lon AS s_lon, s.shape_pt_lat AS s_lat
+  FROM (SELECT DISTINCT route_id, shape_id FROM trips WHERE shape_id IS NOT NULL) t
+  JOIN (SELECT DISTINCT shape_id, shape_pt_sequence, shape_pt_lon, shape_pt_lat FROM shapes) s USING (shape_id)
+"""
+
+SHAPE_SNAPPING_SQL = f"""{_SCORED},
+p AS (SELECT DISTINCT seq, route_id, lon, lat FROM scored),
+rp AS ({_ROUTE_POINTS}),
+c AS (SELECT p.seq, p.lon, p.lat, rp.shape_id, rp.shape_pt_sequence,
+             sqrt((p.lon - rp.s_lon) * (p.lon - rp.s_lon) + (p.lat - rp.s_lat) * (p.lat - rp.s_lat)) AS distance
+      FROM p JOIN rp USING (route_id))
+SELECT seq, lon, lat, shape_id, shape_pt_sequence, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY seq, lon, lat ORDER BY distance, shape_id, shape_pt_sequence) AS rn
+  FROM c) WHERE rn = 1
+"""
+
+OFF_ROUTE_POSITIONS_SQL = f"""{_SCORED},
+p AS (SELECT DISTINCT seq, route_id, lon, lat FROM scored),
+rp AS ({_ROUTE_POINTS}),
+seg AS (
+  SELECT route_id, s_lon AS x1, s_lat AS y1, coalesce(x2, s_lon) AS x2, coalesce(y2, s_lat) AS y2 FROM (
+    SELECT *, lead(s_lon) OVER w AS x2, lead(s_lat) OVER w AS y2,
+           count(*) OVER (PARTITION BY route_id, shape_id) AS n
+    FROM rp WINDOW w AS (PARTITION BY route_id, shape_id ORDER BY shape_pt_sequence))
+  WHERE x2 IS NOT NULL OR n = 1),
+t AS (SELECT p.*, seg.*, CASE WHEN (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) = 0 THEN 0.0
+        ELSE greatest(0.0, least(1.0, ((p.lon - x1) * (x2 - x1) + (p.lat - y1) * (y2 - y1))
+                                     / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END AS f
+      FROM p JOIN seg USING (route_id)),
+d AS (SELECT seq, route_id, lon, lat,
+             min(sqrt(pow(lon - (x1 + f * (x2 - x1)), 2) + pow(lat - (y1 + f * (y2 - y1)), 2))) AS distance
+      FROM t GROUP BY 1, 2, 3, 4)
+SELECT * FROM d WHERE distance > 0.005
+UNION ALL
+SELECT seq, route_id, lon, lat, NULL::DOUBLE FROM p WHERE route_id IS NULL OR route_id NOT IN (SELECT route_id FROM seg)
+"""
+
 ORACLES = {
     "located_positions": LOCATED_POSITIONS_SQL,
     "staging_validation": STAGING_VALIDATION_SQL,
@@ -526,4 +564,6 @@ ORACLES = {
     "outage_impact": OUTAGE_IMPACT_SQL,
     "backlog_depth": BACKLOG_DEPTH_SQL,
     "backlog_replay": BACKLOG_REPLAY_SQL,
+    "shape_snapping": SHAPE_SNAPPING_SQL,
+    "off_route_positions": OFF_ROUTE_POSITIONS_SQL,
 }
