@@ -82,3 +82,44 @@ def stop_location_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)").alias("median_offset"),
         F.max("offset").alias("max_offset"),
     )
+
+
+CLUSTER_CELL = 0.0005          # about 50 m
+MOVED_STOP_OFFSET = 0.001      # static location farther than this from the cluster: suggest a correction
+
+
+def stop_position_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Where trains really stop: the densest cluster of stopped-report coordinates per stop id.
+
+    Reports (STOPPED_AT, non-zero coordinates) are binned on a 0.0005-degree
+    grid; the densest cell and its eight neighbours form the stop's cluster,
+    whose mean is the inferred location. It is compared with the static
+    location: 'fill' when that is missing or zero, 'correct' when it lies more
+    than 0.001 degrees away, else 'ok'.
+    """
+    pos = read_table(spark, folder, "vehicle_positions").where(
+        (F.col("current_status") == "STOPPED_AT") & F.col("current_stop_id").isNotNull()
+        & (F.col("current_stop_id") != "") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0)).select(
+        "current_stop_id", "latitude", "longitude",
+        F.floor(F.col("longitude") / CLUSTER_CELL).alias("cx"), F.floor(F.col("latitude") / CLUSTER_CELL).alias("cy"))
+    cells = pos.groupBy("current_stop_id", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    densest = cells.groupBy("current_stop_id").agg(
+        F.max(F.struct("n", (-F.col("cx")).alias("ncx"), (-F.col("cy")).alias("ncy"))).alias("top"),
+        F.sum("n").alias("reports"))
+    d = pos.join(densest, "current_stop_id").where(
+        (F.abs(F.col("cx") + F.col("top.ncx")) <= 1) & (F.abs(F.col("cy") + F.col("top.ncy")) <= 1))
+    clusters = d.groupBy("current_stop_id", "reports").agg(
+        F.count(F.lit(1)).alias("cluster_reports"), F.avg("latitude").alias("inferred_lat"),
+        F.avg("longitude").alias("inferred_lon"))
+    static = read_table(spark, folder, "stops").groupBy("stop_id").agg(
+        F.min("stop_lat").alias("static_lat"), F.min("stop_lon").alias("static_lon"))
+    out = clusters.join(bounded_broadcast(static), clusters["current_stop_id"] == static["stop_id"], "left")
+    missing = (F.col("static_lat").isNull() | F.col("static_lon").isNull() | (F.col("static_lat") == 0.0)
+               | (F.col("static_lon") == 0.0))
+    offset = F.when(~missing, planar_distance(F.col("inferred_lon"), F.col("inferred_lat"),
+                                              F.col("static_lon"), F.col("static_lat")))
+    return out.select(
+        F.col("current_stop_id").alias("stop_id"), "reports", "cluster_reports", "inferred_lat", "inferred_lon",
+        "static_lat", "static_lon", offset.alias("offset"),
+        F.when(missing, "fill").when(offset > MOVED_STOP_OFFSET, "correct").otherwise("ok").alias("suggestion"))
