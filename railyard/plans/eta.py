@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from railyard.operators.broadcast import bounded_broadcast
 from railyard.operators.ordered import hour_chunk_of_epoch, runs, with_next_value
+from railyard.session import materialize
 from railyard.sources.tables import read_table
 
 MOVING = ("IN_TRANSIT_TO", "INCOMING_AT")
@@ -82,6 +83,6 @@ def predict(rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
 
 def next_stop_eta_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of seconds to the next stop, with the true value."""
-    labelled = labelled_reports(read_table(spark, folder, "vehicle_positions"))
+    labelled = materialize(labelled_reports(read_table(spark, folder, "vehicle_positions")))
     train, test = split_by_time(labelled)
     return predict(test, fit_medians(train)).select("seq", "target_s", "predicted_s")

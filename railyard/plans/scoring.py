@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railyard.operators import enrich, scoring, views
 from railyard.operators.proximity import proximity_pairs as _pairs
 from railyard.operators.zones import ZoneSet, zone_geometry_report
+from railyard.session import materialize
 from railyard.sources.tables import read_table
 
 
@@ -28,9 +29,13 @@ def kept_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def position_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every kept position scored by zone multiplier and earlier nearby trains."""
+    """Every kept position scored by zone multiplier and earlier nearby trains.
+
+    The result is materialised once: the reports built on it run several jobs
+    over it and must not repeat the proximity join.
+    """
     positions, stops, zones = _inputs(spark, folder)
-    return scoring.score_positions(positions, stops, zones)
+    return materialize(scoring.score_positions(positions, stops, zones))
 
 
 def unscored_positions(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/railyard/rdd-checkpoints")
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For intermediates that several later jobs read: they are not recomputed,
+    and their lineage is cut, so a lost executor costs a re-read, not a re-run.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
