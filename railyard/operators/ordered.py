@@ -106,3 +106,27 @@ def with_next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
         *keys, "_chunk", "_later")
     return d.join(later, [*keys, "_chunk"], "left").withColumn(
         out, F.coalesce("_local_next", "_later")).drop("_chunk", "_local_next", "_later")
+
+
+def global_running_sum(df: DataFrame, order: Sequence[str], value: Column | str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the inclusive running sum of ``value`` along ``order`` over the whole table.
+
+    The table is range-partitioned on ``order`` (balanced by sampled bounds,
+    so no task holds more than its share), materialised so partition ids are
+    fixed, summed within each partition, and offset by the totals of all
+    earlier partitions (one small row per partition).
+    """
+    from railyard.session import materialize
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    d = df.withColumn("_v", F.col(value) if isinstance(value, str) else value)
+    ranged = materialize(d.repartitionByRange(n, *order)).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy("_pid").agg(F.sum("_v").alias("_t"))
+    w_p = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(w_p), F.lit(0))).select("_pid", "_offset")
+    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_v").over(w))
+    return local.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_local") + F.col("_offset")).drop(
+        "_pid", "_v", "_local", "_offset")

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.operators.broadcast import bounded_broadcast
-from railyard.operators.ordered import hour_chunk_of_ts, with_next_value, with_running_sum
+from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value
 from railyard.sources.tables import read_table
 
-RANGE_CHUNKS = 1024
-
 
 def _in_outage(ts, outages: DataFrame):
     return (ts >= outages["starts_at"]) & (outages["ends_at"].isNull() | (ts < outages["ends_at"]))
@@ -41,9 +39,9 @@ def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("_k", F.lit(0))
     b = with_next_value(b, ["_k"], ["batch_ts"], hour_chunk_of_ts(F.col("batch_ts")), "_ok", "delivered_at")
     rows = read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts")
-    d = rows.join(b.select("batch_ts", "delivered_at"), "batch_ts").withColumn("_k", F.lit(0)).withColumn(
+    d = rows.join(b.select("batch_ts", "delivered_at"), "batch_ts").withColumn(
         "_one", F.when(F.col("delivered_at").isNotNull(), 1).otherwise(0))
-    ranked = with_running_sum(d, ["_k"], ["batch_ts", "seq"], hour_chunk_of_ts(F.col("batch_ts")), "_one", "_pos")
+    ranked = global_running_sum(d, ["batch_ts", "seq"], "_one", "_pos")
     return ranked.select("seq", "batch_ts", "delivered_at",
                          F.when(F.col("delivered_at").isNotNull(), F.col("_pos")).cast("long").alias("delivery_rank"))
 
@@ -78,13 +76,8 @@ def backlog_depth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _running_position(df: DataFrame, order_col: str, out: str, weight: str | None = None) -> DataFrame:
-    """Running count (or weighted sum) along a numeric column, chunked by value range."""
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
-    width = max((hi - lo) // RANGE_CHUNKS + 1, 1)
-    chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))
-    d = df.withColumn("_k", F.lit(0)).withColumn("_w", F.lit(1) if weight is None else F.col(weight))
-    return with_running_sum(d, ["_k"], [order_col], chunk, "_w", out).drop("_k", "_w")
+    """Running count (or weighted sum) along a column over the whole table."""
+    return global_running_sum(df, [order_col], F.lit(1) if weight is None else F.col(weight), out)
 
 
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
