@@ -528,6 +528,91 @@ UNION ALL
 SELECT seq, route_id, lon, lat, NULL::DOUBLE FROM p WHERE route_id IS NULL OR route_id NOT IN (SELECT route_id FROM seg)
 """
 
+_PAIRS = """
+  SELECT DISTINCT r.seq, r.lon, r.lat, p.seq AS near_seq, p.lon AS near_lon, p.lat AS near_lat,
+         p.train_id AS near_train_id,
+         sqrt((r.lon - p.lon) * (r.lon - p.lon) + (r.lat - p.lat) * (r.lat - p.lat)) AS distance
+  FROM k r JOIN k p
+    ON (p.batch_ts < r.batch_ts OR (p.batch_ts = r.batch_ts AND p.seq < r.seq))
+   AND p.train_id <> r.train_id
+   AND p.event_timestamp > r.batch_ts - INTERVAL 120 SECOND
+   AND sqrt((r.lon - p.lon) * (r.lon - p.lon) + (r.lat - p.lat) * (r.lat - p.lat)) <= 0.0027
+"""
+
+PROXIMITY_PAIRS_SQL = f"""WITH k AS ({_KEPT})
+{_PAIRS}
+"""
+
+ROUTE_BUNCHING_SQL = f"""WITH k AS ({_KEPT}),
+pr AS ({_PAIRS}),
+kk AS (SELECT DISTINCT seq, train_id, route_id, current_stop_id FROM k),
+b AS (SELECT rk.route_id, right(rk.current_stop_id, 1) AS direction, rk.train_id AS a_train,
+             pk.train_id AS b_train, pr.distance
+      FROM pr JOIN kk rk ON rk.seq = pr.seq JOIN kk pk ON pk.seq = pr.near_seq
+      WHERE rk.route_id = pk.route_id AND right(rk.current_stop_id, 1) = right(pk.current_stop_id, 1)
+        AND right(rk.current_stop_id, 1) IN ('N', 'S')),
+cnt AS (SELECT route_id, direction, count(*) AS pairs, min(distance) AS worst_distance FROM b GROUP BY 1, 2),
+tr AS (SELECT route_id, direction, count(DISTINCT t) AS trains FROM (
+         SELECT route_id, direction, a_train AS t FROM b UNION ALL SELECT route_id, direction, b_train FROM b)
+       GROUP BY 1, 2)
+SELECT route_id, direction, pairs, trains, worst_distance FROM cnt JOIN tr USING (route_id, direction)
+"""
+
+ZONE_ENTRY_EVENTS_SQL = f"""{_SCORED},
+zs AS ({_ZONES}),
+pts AS (SELECT DISTINCT train_id, seq, lon, lat, event_timestamp, batch_ts FROM scored),
+o AS (SELECT *, lag(seq) OVER w AS pseq, lag(lon) OVER w AS plon, lag(lat) OVER w AS plat FROM pts
+      WINDOW w AS (PARTITION BY train_id ORDER BY event_timestamp, batch_ts, seq, lat, lon)),
+mem AS (SELECT DISTINCT k.seq, k.lon, k.lat, z.zone_id FROM (SELECT DISTINCT seq, lon, lat FROM pts) k
+        JOIN zs z ON {_CONTAINS})
+SELECT o.train_id, m.zone_id, o.seq, o.lon, o.lat, o.event_timestamp AS entered_at
+FROM o JOIN mem m ON o.seq = m.seq AND o.lon = m.lon AND o.lat = m.lat
+WHERE o.pseq IS NULL OR NOT EXISTS (
+  SELECT 1 FROM mem m2 WHERE m2.seq = o.pseq AND m2.lon = o.plon AND m2.lat = o.plat AND m2.zone_id = m.zone_id)
+"""
+
+TRAIN_TRAJECTORIES_SQL = f"""{_SCORED}
+SELECT train_id, count(*) AS point_count, min(event_timestamp) AS first_event, max(event_timestamp) AS last_event,
+       list({{'event_timestamp': event_timestamp, 'lon': lon, 'lat': lat}}
+            ORDER BY event_timestamp, batch_ts, seq, lat, lon) AS points
+FROM scored GROUP BY 1
+"""
+
+LIVE_VIEW_AS_OF_HOURS_SQL = f"""{_SCORED},
+span AS (SELECT min(batch_ts) AS lo, max(batch_ts) AS hi FROM scored),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', lo), date_trunc('hour', hi), INTERVAL 1 HOUR)) AS h
+          FROM span),
+valid AS (SELECT h FROM hours, span WHERE h >= lo AND h < hi),
+v AS (SELECT valid.h, s.* FROM valid JOIN scored s ON s.batch_ts <= valid.h),
+t AS (SELECT h, max(batch_ts) AS newest FROM v GROUP BY h),
+r AS (SELECT v.* FROM v JOIN t USING (h) WHERE v.event_timestamp >= t.newest - INTERVAL 600 SECOND)
+SELECT h AS as_of, train_id, event_timestamp, lon, lat, current_score, in_zone FROM (
+  SELECT *, row_number() OVER (PARTITION BY h, train_id
+                               ORDER BY event_timestamp DESC, batch_ts DESC, seq DESC, lat, lon) AS rn FROM r)
+WHERE rn = 1
+"""
+
+STATION_HOP_DISTANCES_SQL = """
+WITH RECURSIVE
+o AS (SELECT train_id, current_stop_id AS v,
+             lag(current_stop_id) OVER (PARTITION BY train_id ORDER BY event_epoch, batch_ts, seq) AS u
+      FROM vehicle_positions WHERE train_id IS NOT NULL AND event_epoch IS NOT NULL),
+edges AS (
+  SELECT DISTINCT u AS src, v AS dst FROM o WHERE u IS NOT NULL AND u <> '' AND v IS NOT NULL AND v <> '' AND u <> v
+  UNION SELECT from_stop_id, to_stop_id FROM transfers WHERE from_stop_id <> to_stop_id
+  UNION SELECT stop_id, parent_station FROM stops WHERE parent_station IS NOT NULL
+  UNION SELECT parent_station, stop_id FROM stops WHERE parent_station IS NOT NULL),
+src AS (SELECT current_stop_id AS node FROM vehicle_positions
+        WHERE current_stop_id IS NOT NULL AND current_stop_id <> ''
+        GROUP BY 1 ORDER BY count(*) DESC, current_stop_id LIMIT 1),
+walk(node, hops) AS (
+  SELECT node, 0 FROM src
+  UNION
+  SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.node
+  WHERE w.hops < (SELECT count(*) FROM (SELECT src FROM edges UNION SELECT dst FROM edges)))
+SELECT node AS stop_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1
+"""
+
 ORACLES = {
     "located_positions": LOCATED_POSITIONS_SQL,
     "staging_validation": STAGING_VALIDATION_SQL,
@@ -566,4 +651,10 @@ ORACLES = {
     "backlog_replay": BACKLOG_REPLAY_SQL,
     "shape_snapping": SHAPE_SNAPPING_SQL,
     "off_route_positions": OFF_ROUTE_POSITIONS_SQL,
+    "proximity_pairs": PROXIMITY_PAIRS_SQL,
+    "route_bunching": ROUTE_BUNCHING_SQL,
+    "zone_entry_events": ZONE_ENTRY_EVENTS_SQL,
+    "train_trajectories": TRAIN_TRAJECTORIES_SQL,
+    "live_view_as_of_hours": LIVE_VIEW_AS_OF_HOURS_SQL,
+    "station_hop_distances": STATION_HOP_DISTANCES_SQL,
 }

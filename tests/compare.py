@@ -33,6 +33,8 @@ def norm(v, digits=9):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple((k, norm(v[k], digits)) for k in sorted(v))
     if isinstance(v, bool):
         return v
     return v
