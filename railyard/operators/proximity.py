@@ -15,9 +15,12 @@ The theta join is turned into an equi-join on (grid cell, arrival bucket):
   ``p`` already stale on arrival is dropped before the shuffle.
 
 Every qualifying pair meets in exactly one (cell, bucket), so counts are
-exact. Hot cells (stations where many positions fall back to the same stop
-coordinates) are split by adaptive skew-join handling, and per-row counts use
-partial (map-side) aggregation.
+exact. Hot (cell, bucket) keys, such as stations where many positions fall
+back to the same stop coordinates, are salted: rows to score are spread over
+``SALTS`` sub-keys by a hash and the candidates of those keys are copied to
+each, so one key's work is split over many tasks while every pair still meets
+exactly once. Adaptive skew-join handling splits what remains uneven, and
+per-row counts use partial (map-side) aggregation.
 """
 
 from __future__ import annotations
@@ -34,6 +37,35 @@ BUCKET_S = 120           # arrival-time bucket
 _EPS = 1e-9              # widen the radius box against rounding
 
 POINT_COLS = ("seq", "batch_ts", "train_id", "lon", "lat", "event_timestamp")
+JOIN_KEYS = ["_cx", "_cy", "_tb"]
+
+# A join key is hot above this many candidate rows, or above 1/MAX_HOT_KEYS of
+# all candidates, whichever is larger; so at most MAX_HOT_KEYS keys are hot and
+# their list is small enough to broadcast.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+SALTS = 32
+
+
+def hot_keys(candidates: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """Join keys holding too many candidate rows for one task, or None when there are none."""
+    counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(min_rows, total / MAX_HOT_KEYS)
+    hot = counts.where(F.col("_n") > F.lit(threshold)).select(*keys)
+    return None if hot.isEmpty() else hot
+
+
+def salt(r: DataFrame, p: DataFrame, hot: DataFrame, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
+    """Spread rows of hot keys over ``salts`` sub-keys (r by hash) and copy their candidates to each."""
+    flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    r = r.join(flag, JOIN_KEYS, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("seq", "lon", "lat"), F.lit(salts))).otherwise(0)
+    ).drop("_hot")
+    p = p.join(flag, JOIN_KEYS, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    return r, p
 
 
 def newest_arrival_us(rows: DataFrame) -> int | None:
@@ -42,7 +74,8 @@ def newest_arrival_us(rows: DataFrame) -> int | None:
 
 
 def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS,
-                    horizon_s: int = HORIZON_S, newest_us: int | None = None) -> DataFrame:
+                    horizon_s: int = HORIZON_S, newest_us: int | None = None,
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """All (r, p) pairs where p counts toward r's proximity score.
 
     Columns: seq, lon, lat, train_id, batch_ts (of r) and near_seq, near_lon,
@@ -90,8 +123,13 @@ def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS
         (F.col("near_batch_ts") == F.col("batch_ts")) & (F.col("near_seq") < F.col("seq")))
     recent = F.unix_micros("near_event_timestamp") > F.col("_bus") - horizon_us
     distance = planar_distance(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat"))
+    keys = list(JOIN_KEYS)
+    hot = hot_keys(p, keys, hot_key_rows)
+    if hot is not None:
+        r, p = salt(r, p, hot)
+        keys.append("_salt")
     return (
-        r.join(p, ["_cx", "_cy", "_tb"])
+        r.join(p, keys)
         .where(earlier & (F.col("near_train_id") != F.col("train_id")) & recent)
         .withColumn("distance", distance)
         .where(F.col("distance") <= F.lit(radius))
