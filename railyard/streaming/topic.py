@@ -29,6 +29,23 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
+def kafka_message_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                         fail_on_data_loss: bool = False) -> DataFrame:
+    """The vehicle topic read from Kafka, in the same columns as ``message_stream``.
+
+    Needs Spark's Kafka connector on the classpath. A checkpointed query
+    resumes from its committed offsets whatever ``starting_offsets`` says.
+    """
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .option("failOnDataLoss", str(fail_on_data_loss).lower())
+           .load())
+    return raw.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("topic_partition"),
+                      F.col("timestamp").alias("received_at"), "value")
+
+
 def topic_fact_view(scored: DataFrame) -> DataFrame:
     """Scored rows keyed by topic partition and offset instead of seq and batch_ts."""
     return scored.select(
