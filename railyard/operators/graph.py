@@ -60,7 +60,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     rounds = RoundTables(nodes.sparkSession, "connected_components")
     und = rounds.save(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges", 0)
-    labels = rounds.save(nodes.select("id", F.col("id").alias("component")), "labels", 0)
+    # Nodes without edges are their own component and take no part in the rounds.
+    linked = und.select(F.col("src").alias("id")).distinct()
+    alone = nodes.select("id").join(linked, "id", "left_anti").select("id", F.col("id").alias("component"))
+    labels = rounds.save(linked.select("id", F.col("id").alias("component")), "labels", 0)
     frontier = labels
     round_no = 0
     while True:
@@ -81,7 +84,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         frontier = jumped.where("_changed").select("id", "component")
         labels = jumped.select("id", "component")
         if frontier.isEmpty():
-            return labels
+            return labels.unionByName(alone)
 
 
 def bfs_hops(edges: DataFrame, source) -> DataFrame:

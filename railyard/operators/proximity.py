@@ -39,21 +39,22 @@ _EPS = 1e-9              # widen the radius box against rounding
 POINT_COLS = ("seq", "batch_ts", "train_id", "lon", "lat", "event_timestamp")
 JOIN_KEYS = ["_cx", "_cy", "_tb"]
 
-# A join key is hot above this many candidate rows, or above 1/MAX_HOT_KEYS of
-# all candidates, whichever is larger; so at most MAX_HOT_KEYS keys are hot and
-# their list is small enough to broadcast.
+# A join key is hot above this many candidate rows; the MAX_HOT_KEYS largest
+# hot keys are salted (a bounded list, broadcast), any others are left to
+# adaptive skew-join splitting.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 SALTS = 32
 
 
 def hot_keys(candidates: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """Join keys holding too many candidate rows for one task, or None when there are none."""
+    """The largest join keys holding more than ``min_rows`` candidate rows, or None when there are none."""
     counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(min_rows, total / MAX_HOT_KEYS)
-    hot = counts.where(F.col("_n") > F.lit(threshold)).select(*keys)
-    return None if hot.isEmpty() else hot
+    top = counts.where(F.col("_n") > F.lit(min_rows)).orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS)
+    rows = top.select(*keys).collect()
+    if not rows:
+        return None
+    return candidates.sparkSession.createDataFrame(rows, candidates.select(*keys).schema)
 
 
 def salt(r: DataFrame, p: DataFrame, hot: DataFrame, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:

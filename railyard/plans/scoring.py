@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railyard.operators import enrich, scoring, views
 from railyard.operators.proximity import proximity_pairs as _pairs
