@@ -76,3 +76,44 @@ class FailoverSink:
     def depth(self) -> DataFrame:
         """Backlog rows waiting after each micro-batch."""
         return self.spark.read.parquet(self.depth_path)
+
+
+class BacklogReplayer:
+    """Replays parsed backlog entries into a sink in FIFO order, once each.
+
+    Entries are written in chunks of consecutive ``replay_pos``; a chunk is
+    acknowledged only after its write succeeds, so a rerun after a failure
+    resumes with the first unacknowledged chunk. Rejected entries are kept in
+    ``rejected`` for inspection.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame], None],
+                 chunk_rows: int = 1_000_000):
+        self.spark = spark
+        self.write = write
+        self.chunk_rows = chunk_rows
+        self.acks_path = f"{state_dir.rstrip('/')}/replay_acks"
+        self.rejected_path = f"{state_dir.rstrip('/')}/rejected"
+
+    def acknowledged_through(self) -> int:
+        try:
+            return self.spark.read.parquet(self.acks_path).agg(F.max("through")).first()[0] or 0
+        except AnalysisException:
+            return 0
+
+    def run(self, replay: DataFrame) -> int:
+        """Replay every entry of ``replay`` (the backlog_replay result); returns entries written."""
+        replay.where(F.col("outcome") == "rejected").write.mode("overwrite").parquet(self.rejected_path)
+        done = self.acknowledged_through()
+        total = replay.agg(F.max("replay_pos")).first()[0] or 0
+        written = 0
+        start = done + 1
+        while start <= total:
+            end = min(start + self.chunk_rows - 1, total)
+            chunk = replay.where(F.col("replay_pos").between(start, end)).drop("outcome")
+            self.write(chunk.repartitionByRange("replay_pos").sortWithinPartitions("replay_pos"))
+            self.spark.createDataFrame([(start, end)], "start long, through long").write.mode("append").parquet(
+                self.acks_path)
+            written += end - start + 1
+            start = end + 1
+        return written

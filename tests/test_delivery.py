@@ -40,3 +40,33 @@ def test_outage_spools_and_drains_in_order(spark, sf001):
     assert order == sorted(order)
     depths = {r.mb: r.backlog_rows for r in sink.depth().collect()}
     assert depths[0] == 0 and depths[1] > 0 and depths[2] > depths[1] and depths[3] == 0 and depths[4] == 0
+
+
+def test_backlog_replay_resumes_after_failure(spark, sf001):
+    from railyard.operators.delivery import BacklogReplayer
+    from railyard.plans.delivery import backlog_replay
+
+    work = tempfile.mkdtemp(prefix="replay-")
+    out = os.path.join(work, "store")
+    calls = {"n": 0, "fail_at": 2}
+
+    def store(df):
+        # A made-up staging store that fails on its second write.
+        calls["n"] += 1
+        if calls["n"] == calls["fail_at"]:
+            raise SinkUnavailable("store refused the write")
+        df.write.mode("append").parquet(out)
+
+    replay = backlog_replay(spark, sf001)
+    replayer = BacklogReplayer(spark, os.path.join(work, "state"), store, chunk_rows=40)
+    try:
+        replayer.run(replay)
+    except SinkUnavailable:
+        pass
+    replayer.run(replay)                         # resumes with the unacknowledged chunk
+    stored = spark.read.parquet(out)
+    expected = replay.where("outcome = 'replayed'").count()
+    assert stored.count() == expected
+    assert stored.select("replay_pos").distinct().count() == expected
+    rejected = spark.read.parquet(os.path.join(work, "state", "rejected")).count()
+    assert rejected == replay.where("outcome = 'rejected'").count()
