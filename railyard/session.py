@@ -14,8 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Remove checkpoint files once their DataFrames are no longer referenced.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
