@@ -16,7 +16,7 @@ from railyard.sources.tables import read_table
 
 END_ID = b"\0\0\0\0"  # token 0 ends each document
 PIECES_PER_TASK = 100_000
-WORDS_CACHED = 300_000
+WORDS_CACHED = 500_000
 
 
 class WordEncoder:
@@ -53,10 +53,12 @@ class WordEncoder:
             mark = stem[-1] if stem[-1] in ".," and stem[-2:-1].isalpha() else ""
             split.append((stem[:-1] if mark else stem, mark))
         new = [stem for stem in {part for pair in split for part in pair} if stem not in self.stems]
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            for stem, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.stems[stem] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for stem in new:
+            if stem.isascii() and stem.isalpha():  # lower-case letters need no normalising or splitting
+                ids = [token.id for token in self.tokenizer.model.tokenize(stem)]
+            else:
+                ids = self.tokenizer.encode(stem, add_special_tokens=False).ids
+            self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
         for word, (stem, mark) in zip(words, split):
             self.words[word] = self.stems[stem] + self.stems[mark]
         if len(self.stems) > WORDS_CACHED:
