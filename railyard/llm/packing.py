@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,20 @@ PIECES_PER_TASK = 100_000
 WORDS_CACHED = 500_000
 
 
+class _Known(dict):
+    """Results of ``find`` by word. Those seen first stay: they are the frequent ones."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__({"": b""})
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.find(word)
+        if len(self) < WORDS_CACHED:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit bytes, with the ids of seen words kept.
 
@@ -32,38 +46,25 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.words = _Known(self._word)
+        self.stems = _Known(self._stem)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self.words]
-        if new:
-            self._learn(new)
-        ids = b"".join(map(self.words.__getitem__, words))
-        if len(self.words) > WORDS_CACHED:  # words seen early are the frequent ones: they stay
-            for word in new:
-                del self.words[word]
-        return ids
-
-    def _learn(self, words: list[str]) -> None:
-        split = []
-        for word in words:
-            stem = word.lower() if word.isascii() else word
-            mark = stem[-1] if stem[-1] in ".," and stem[-2:-1].isalpha() else ""
-            split.append((stem[:-1] if mark else stem, mark))
-        new = [stem for stem in {part for pair in split for part in pair} if stem not in self.stems]
-        for stem in new:
-            if stem.isascii() and stem.isalpha():  # lower-case letters need no normalising or splitting
-                ids = [token.id for token in self.tokenizer.model.tokenize(stem)]
-            else:
-                ids = self.tokenizer.encode(stem, add_special_tokens=False).ids
-            self.stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
-        for word, (stem, mark) in zip(words, split):
-            self.words[word] = self.stems[stem] + self.stems[mark]
-        if len(self.stems) > WORDS_CACHED:
-            for stem in new:
-                del self.stems[stem]
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def _word(self, word: str) -> bytes:
+        stem = word.lower() if word.isascii() else word
+        if stem[-1] in ".," and stem[-2:-1].isalpha():
+            return self.stems[stem[:-1]] + self.stems[stem[-1]]
+        return self.stems[stem]
+
+    def _stem(self, stem: str) -> bytes:
+        if stem.isascii() and stem.isalpha():  # lower-case letters need no normalising or splitting
+            ids = [token.id for token in self.model.tokenize(stem)]
+        else:
+            ids = self.tokenizer.encode(stem, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, with_ids: bool = False) -> DataFrame:
