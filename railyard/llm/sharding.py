@@ -33,11 +33,11 @@ def _coordinates(items: DataFrame, dims: list[str]) -> list[Column]:
 
 def _crossing(rows: DataFrame, digit: str) -> DataFrame:
     """Per node, the value of ``digit`` at which the running bytes reach ``goal``, and the bytes before it."""
-    sums = rows.groupBy("first", "leaves", "dim", "goal", digit).agg(F.sum("size").alias("bytes"))
+    sums = rows.groupBy("first", "dim", "goal", digit).agg(F.sum("size").alias("bytes"))
     running = F.sum("bytes").over(Window.partitionBy("first").orderBy(digit))
     return sums.withColumn("before", running - F.col("bytes")).where(
         (F.col("before") < F.col("goal")) & (F.col("before") + F.col("bytes") >= F.col("goal"))).select(
-        "first", "leaves", "dim", "goal", F.col(digit).alias("at"), "before", "bytes")
+        "first", "dim", "goal", F.col(digit).alias("at"), "before", "bytes")
 
 
 def kd_tree_shards(items: DataFrame, size: str, dims: list[str], n_shards: int | None = None,
@@ -61,11 +61,11 @@ def kd_tree_shards(items: DataFrame, size: str, dims: list[str], n_shards: int |
     row = F.struct(*[F.col(f"`{c}`") for c in items.columns])
     rows = stored(items.select(
         row.alias("item"), F.coalesce(F.col(f"`{size}`").cast("long"), F.lit(0)).alias("size"),
-        F.array(*_coordinates(items, dims)).alias("at"), F.xxhash64(row).alias("hash")), "shards")
+        F.array(*_coordinates(items, dims)).alias("at"), F.xxhash64(row).alias("hash"), F.lit(0).alias("first")), "shards")
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     n_shards = n_shards or max(1, -(-total // target_bytes))
     # A node is the shards first..first+leaves-1.
-    nodes = rows.withColumns({"first": F.lit(0), "leaves": F.lit(n_shards)})
+    nodes = rows.withColumn("leaves", F.lit(n_shards))
     tie = F.pmod("hash", F.lit(STEPS)).cast("int")
     widest = n_shards if count else 1
     while widest > 1:
@@ -73,13 +73,13 @@ def kd_tree_shards(items: DataFrame, size: str, dims: list[str], n_shards: int |
             F.sum("size").alias("bytes"),
             *[(F.max(F.col("at")[i]) - F.min(F.col("at")[i])).alias(f"d{i}") for i in range(len(dims))])
         order = F.array(*[F.struct(F.col(f"d{i}").alias("width"), F.lit(-i).alias("i")) for i in range(len(dims))])
-        plan = spread.select("first", "leaves", (-F.array_max(order)["i"]).alias("dim"),
+        plan = spread.select("first", (-F.array_max(order)["i"]).alias("dim"),
                              (F.col("bytes") * F.floor(F.col("leaves") / 2) / F.col("leaves")).alias("goal"))
         plan = _local(spark, plan)
-        cut = _local(spark, _crossing(nodes.join(plan, ["first", "leaves"]).withColumn(
+        cut = _local(spark, _crossing(nodes.join(plan, "first").withColumn(
             "value", F.col("at")[F.col("dim")]), "value")).withColumnRenamed("at", "cut").drop("bytes")
         # Among the rows with the value at the cut, the tie-breaker decides.
-        tied = nodes.join(cut, ["first", "leaves"]).where(F.col("at")[F.col("dim")] == F.col("cut")).withColumns(
+        tied = nodes.join(cut, "first").where(F.col("at")[F.col("dim")] == F.col("cut")).withColumns(
             {"goal": F.col("goal") - F.col("before"), "tie": tie})
         fine = _local(spark, _crossing(tied, "tie").join(cut.select("first", "cut"), "first"))
         # What crosses the goal goes to the side that it misses by less.
@@ -89,7 +89,7 @@ def kd_tree_shards(items: DataFrame, size: str, dims: list[str], n_shards: int |
         half = F.floor(F.col("leaves") / 2).cast("int")
         right = F.coalesce(key > end, F.lit(False)) & (F.col("leaves") > 1)
         nodes = nodes.join(fine, "first", "left").select(
-            *rows.columns, F.when(right, F.col("first") + half).otherwise(F.col("first")).alias("first"),
+            "item", "size", "at", "hash", F.when(right, F.col("first") + half).otherwise(F.col("first")).alias("first"),
             F.when(F.col("leaves") == 1, 1).when(right, F.col("leaves") - half).otherwise(half).alias("leaves"))
         widest -= widest // 2
     return _numbered(nodes.select("item", "hash", F.col("first").alias("shard")), count, n_shards)
