@@ -73,20 +73,21 @@ def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float) -> Model
     return Model(chosen, ratio * weight, bias + prior - float(np.log(n[1] / n[0])))
 
 
-def train(labelled: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
-    """Fit on ``labelled`` (doc_id, text, toxic 0 or 1).
+def train(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
     At most about ``max_per_class`` documents of each class, chosen by a hash
     of doc_id, go to one task; rows without a label are left out. With one
     class alone, or none, every text gets the share of toxic rows (one half
     if there are none).
     """
-    labelled = labelled.where("toxic is not null").select("doc_id", "text", (F.col("toxic") == 1).alias("toxic"))
-    n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = (n.get(True, 0) + 1) / (sum(n.values()) + 2)
     part = F.when(F.col("toxic"), max_per_class / max(1, n.get(True, 0))).otherwise(
         max_per_class / max(1, n.get(False, 0)))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003)
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003)
+    sample = docs.join(F.broadcast(chosen), "doc_id")  # at most about twice max_per_class short rows
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
@@ -123,6 +124,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = train(docs.join(labels, "doc_id"))
+    model = train(docs, labels)
     return toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
