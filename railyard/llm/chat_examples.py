@@ -54,7 +54,8 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
     # The turn count of each example: up to each reply, and up to the end if the last turn is no reply.
     last = F.size("turns")
     ends = F.filter(F.sequence(F.lit(1), last), lambda n: (n == last) | F.element_at("turns", n)["reply"])
-    examples = whole.select("conv_id", "turns", F.size(ends).alias("_n"), F.posexplode(ends).alias("example", "n_turns"))
+    examples = whole.select(
+        "conv_id", "turns", F.size(ends).alias("_n"), F.posexplode(ends).alias("example", "n_turns"))
     write = lambda t: F.concat(t["head"], t["body"], F.lit(TURN_END))
     context = F.array_join(F.transform(F.slice("turns", F.lit(1), F.col("n_turns") - 1), write), "")
     target = F.element_at("turns", F.col("n_turns"))
