@@ -227,7 +227,8 @@ def train(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> list[float]:
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [b for html in batch["html"] for b in blocks_of(html) if b.mark]
-            yield pd.DataFrame({"x": [b.features for b in found], "label": [float(b.mark > 0) for b in found]})
+            yield pd.DataFrame({"x": pd.Series([b.features for b in found], dtype=object),
+                                "label": np.array([b.mark > 0 for b in found], np.float64)})
 
     part = F.pmod(F.xxhash64("page_id"), F.lit(1_000_003)) < 1_000_003 * sample_pages / max(1, pages.count())
     blocks = pages.where(part).select("html").mapInPandas(marked, "x array<double>, label double").select(

@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railyard.llm.storage import stored
 from railyard.sources.tables import read_table
@@ -26,7 +27,7 @@ def _kind_table() -> np.ndarray:
     return table
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def form_features(text: pd.Series) -> pd.Series:
     """Square roots of the shares of each kind of character, log length, and bytes per word."""
     table, out = _kind_table(), []
