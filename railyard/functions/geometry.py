@@ -12,25 +12,15 @@ from pyspark.sql import functions as F
 
 # WKT grammar accepted for a zone: optional SRID prefix, POLYGON in any case,
 # rings of "lon lat" decimal pairs; spaces are free around parentheses and commas.
+# Every pattern matches a short text or a plain run, so a ring may have any length.
 _NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-_PAIR = rf"\s*{_NUM}\s+{_NUM}\s*"
-_RING = rf"\s*\({_PAIR}(?:,{_PAIR})*\)\s*"
-WKT_POLYGON_PATTERN = rf"^(?:SRID=4326;)?\s*(?i:POLYGON)\s*\({_RING}(?:,{_RING})*\)$"
+_PAIR = rf"^\s*{_NUM}\s+{_NUM}\s*$"
+_POLYGON = r"(?s)^(?:SRID=4326;)?\s*(?i:POLYGON)\s*\((.*)\)$"
 
 POINT_TYPE = "struct<lon:double,lat:double>"
 EDGE_TYPE = "struct<x1:double,y1:double,x2:double,y2:double>"
 
 
-def make_point(lon: Column, lat: Column) -> Column:
-    """A point struct, x being longitude."""
-    return F.struct(lon.cast("double").alias("lon"), lat.cast("double").alias("lat"))
-
-
-def point_wkt(lon: Column, lat: Column) -> Column:
-    """WKT text of a point, for export."""
-    return F.concat(F.lit("POINT("), lon.cast("string"), F.lit(" "), lat.cast("string"), F.lit(")"))
-
-
 def planar_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Euclidean distance in degrees."""
     dx = lon1 - lon2
@@ -38,11 +28,6 @@ def planar_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> C
     return F.sqrt(dx * dx + dy * dy)
 
 
-def within_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius: float) -> Column:
-    """Planar distance at most ``radius`` degrees, boundary included."""
-    return planar_distance(lon1, lat1, lon2, lat2) <= F.lit(radius)
-
-
 def wkt_rings(geom: Column) -> Column:
     """Parse polygon WKT into ``array<array<point>>``; null when the text is not valid.
 
@@ -50,8 +35,11 @@ def wkt_rings(geom: Column) -> Column:
     first point equal to the last.
     """
     text = F.trim(geom)
-    ok = text.rlike(WKT_POLYGON_PATTERN)
-    ring_texts = F.regexp_extract_all(text, F.lit(r"\(([^()]*)\)"), 1)
+    body = F.regexp_extract(text, _POLYGON, 1)
+    ring_texts = F.regexp_extract_all(body, F.lit(r"\(([^()]*)\)"), 1)
+    between = F.split(F.regexp_replace(body, r"\([^()]*\)", "ring"), ",", -1)
+    ok = F.forall(between, lambda part: part.rlike(r"^\s*ring\s*$")) & F.forall(
+        ring_texts, lambda ring: F.forall(F.split(ring, ",", -1), lambda pair: pair.rlike(_PAIR)))
     rings = F.transform(
         ring_texts,
         lambda ring: F.transform(

@@ -26,6 +26,19 @@ def _is_number(t: Column) -> Column:
     return t.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
+def json_object(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON object, else null.
+
+    The parser stops after the first value, so the text is also parsed inside
+    an array and inside an object whose last key must be reached.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":0}')))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    value = F.try_variant_get(inside, "$.v", "variant")
+    ended = F.try_variant_get(inside, "$.end", "int").isNotNull()
+    return F.when(alone & ended & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct (topic_partition, msg_offset) with the parsed event fields.
 
@@ -34,9 +47,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     distinct = messages.dropDuplicates(["topic_partition", "msg_offset"])
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    parsed = distinct.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
+    parsed = distinct.withColumn("_text", text).withColumn("_v", json_object(F.col("_text")))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = v.isNotNull()
     cols = {"is_object": is_object}
     for k in STRING_FIELDS:
         cols[k] = F.when(is_object & (_type_of(v, k) == "STRING"), F.variant_get(v, f"$.{k}", "string"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railyard.operators.messages import json_object
 from railyard.operators.broadcast import bounded_broadcast
 from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value
 from railyard.sources.tables import read_table
@@ -86,8 +87,8 @@ _STRINGS = ("train_id", "route_id", "current_status", "current_stop_id", "event_
 
 def parse_backlog_records(entries: DataFrame) -> DataFrame:
     """Parse spooled staging records; adds the staging columns and ``readable``."""
-    v = F.try_parse_json(F.col("record"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    v = json_object(F.col("record"))
+    is_object = v.isNotNull()
 
     def typ(k):
         return F.schema_of_variant(F.variant_get(v, f"$.{k}", "variant"))
