@@ -16,15 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from railyard.operators.ordered import hour_chunk_of_ts, with_running_sum
 
-class SinkUnavailable(Exception):
-    """Raised by a sink write when the output store refuses it."""
+
+def with_refusal(times: DataFrame, outages: DataFrame) -> DataFrame:
+    """Add ``failed`` to distinct ``batch_ts`` values: whether the sink refused writes then.
+
+    Outages may overlap; one ordered pass counts how many are open at each time.
+    """
+    real = outages.where(F.col("ends_at").isNull() | (F.col("ends_at") > F.col("starts_at")))
+    # Openings and closings sort before the writes of the same instant.
+    marks = real.select(F.col("starts_at").alias("batch_ts"), F.lit(1).alias("_open")).unionByName(
+        real.where(F.col("ends_at").isNotNull()).select(F.col("ends_at").alias("batch_ts"), F.lit(-1).alias("_open")))
+    steps = marks.groupBy("batch_ts").agg(F.sum("_open").alias("_open")).withColumn("_write", F.lit(0)).unionByName(
+        times.select("batch_ts", F.lit(0).cast("long").alias("_open"), F.lit(1).alias("_write")))
+    seen = with_running_sum(steps.withColumn("_all", F.lit(0)), ["_all"], ["batch_ts", "_write"],
+                            hour_chunk_of_ts(F.col("batch_ts")), "_open", "_now_open")
+    return seen.where("_write = 1").select("batch_ts", (F.col("_now_open") > 0).alias("failed"))
 
 
 class FailoverSink:
-    """foreachBatch body delivering every row once, in arrival order, across outages."""
+    """foreachBatch body delivering every row once, in arrival order, across outages.
 
-    def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame], None],
+    ``write`` gets the rows and the number of the micro-batch they arrived in.
+    It must replace an earlier write of the same number, so that a micro-batch
+    repeated after a crash is stored once. Any error it raises counts as an
+    outage.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame, int], None],
                  order: tuple[str, ...] = ("batch_ts", "seq")):
         self.spark = spark
         self.write = write
@@ -60,11 +80,11 @@ class FailoverSink:
                 if pending is not None and not pending.isEmpty():
                     spooled = [r.mb for r in pending.select("mb").distinct().orderBy("mb").collect()]
                     for mb in spooled:
-                        self.write(pending.where(F.col("mb") == mb).drop("mb").sortWithinPartitions(*self.order))
+                        self.write(pending.where(F.col("mb") == mb).drop("mb").sortWithinPartitions(*self.order), mb)
                         self.spark.createDataFrame([(mb, batch_id)], "spooled_mb long, delivered_by long") \
                             .write.mode("append").parquet(self.acks_path)
-                self.write(batch.sortWithinPartitions(*self.order))
-            except SinkUnavailable:
+                self.write(batch.sortWithinPartitions(*self.order), batch_id)
+            except Exception:  # whatever the store raised, the rows wait in the backlog
                 batch.write.mode("overwrite").parquet(f"{self.backlog_path}/mb={batch_id}")
             depth = self.pending()
             n = 0 if depth is None else depth.count()

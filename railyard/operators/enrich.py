@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.timefn import epoch_to_timestamp
-from railyard.operators.broadcast import bounded_broadcast
 
 # Column width limits of the fact table (characters).
 MAX_TRAIN_ID = 100
@@ -43,10 +42,10 @@ def stop_coordinates(stops: DataFrame) -> DataFrame:
 def join_stops(positions: DataFrame, stops: DataFrame) -> DataFrame:
     """Left equi-join of positions to stops; repeated stop ids repeat the row.
 
-    The stops side is a dimension table and is broadcast only after its row
-    count is checked; otherwise the join shuffles on the stop id.
+    Spark broadcasts the stops when they are small and shuffles on the stop id
+    otherwise.
     """
-    s = bounded_broadcast(stop_coordinates(stops))
+    s = stop_coordinates(stops)
     return positions.join(s, positions["current_stop_id"] == s["_stop_id"], "left").drop("_stop_id")
 
 
@@ -138,7 +137,7 @@ def with_located_flag(positions: DataFrame, stops: DataFrame, out: str = "locate
 
     Uses one row per stop id, so no position is repeated.
     """
-    cov = bounded_broadcast(stop_coverage(stops))
+    cov = stop_coverage(stops)
     d = positions.join(cov, positions["current_stop_id"] == cov["_cov_id"], "left")
     lat0 = F.col("latitude") == 0.0
     lon0 = F.col("longitude") == 0.0

@@ -20,26 +20,17 @@ def status_name(code: Column) -> Column:
 def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every snapshot with ``reason`` (null when usable), ``feed_ts`` and decoded ``entities``.
 
-    Only HTTP-200 non-empty bodies are decoded; the rest are classified in Spark.
+    One scan: only HTTP-200 bodies are handed to the decoder, the others arrive there as null.
     """
-    base = snapshots.select(*SNAPSHOT_COLUMNS, "content")
-    http_bad = F.col("status_code") != 200
-    empty = F.col("content").isNull() | (F.length("content") == 0)
-    rejected = base.where(http_bad | empty).select(
-        *SNAPSHOT_COLUMNS,
-        F.when(http_bad, "http_status").otherwise("empty").alias("reason"),
-        F.lit(None).cast("long").alias("feed_ts"),
-        F.lit(None).cast(DECODED_DDL.split("entities ", 1)[1]).alias("entities"),
-    )
-    candidates = base.where(~http_bad & ~empty)
-    schema = ", ".join([
-        "snapshot_id long", "feed string", "cycle long", "fetched_at timestamp", "status_code int", DECODED_DDL])
-    decoded = candidates.mapInArrow(decode_batches, schema).select(
-        *SNAPSHOT_COLUMNS,
-        F.when(~F.col("decoded"), "undecodable").alias("reason"),
-        "feed_ts", "entities",
-    )
-    return rejected.unionByName(decoded)
+    unusable = F.when(F.coalesce(F.col("status_code") != 200, F.lit(True)), "http_status").when(
+        F.col("content").isNull() | (F.length("content") == 0), "empty")
+    checked = snapshots.select(*SNAPSHOT_COLUMNS, unusable.alias("unusable"), "content").withColumn(
+        "content", F.when(F.col("unusable").isNull(), F.col("content")))
+    schema = ("snapshot_id long, feed string, cycle long, fetched_at timestamp, status_code int, unusable string, "
+              + DECODED_DDL)
+    return checked.mapInArrow(decode_batches, schema).select(
+        *SNAPSHOT_COLUMNS, F.coalesce("unusable", F.when(~F.col("decoded"), "undecodable")).alias("reason"),
+        "feed_ts", "entities")
 
 
 def usable_entities(classified: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from railyard.operators.broadcast import bounded_broadcast
 from railyard.session import run_dir
 
 
@@ -91,7 +89,7 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
     """Fewest directed hops from ``source`` to every reachable node: ``node``, ``hops``."""
     spark = edges.sparkSession
     rounds = RoundTables(spark, "bfs_hops")
-    e = bounded_broadcast(rounds.save(edges.select("src", "dst").distinct(), "edges", 0))
+    e = rounds.save(edges.select("src", "dst").distinct(), "edges", 0)
     reached = rounds.save(spark.createDataFrame([(source, 0)], "node string, hops int"), "reached", 0)
     frontier = reached
     hops = 0
@@ -105,3 +103,46 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
         rounds.drop_before("reached", hops - 1)
         rounds.drop_before("new", hops - 1)
         frontier = new
+
+
+def earliest_arrivals(calls: DataFrame, walks: DataFrame, source: str, start: int) -> DataFrame:
+    """Earliest time each stop can be reached from ``source`` at ``start``: ``stop_id``, ``at``.
+
+    ``calls`` are train stops in order (stop_id, train_id, call, arrive,
+    depart), ``walks`` footpaths (src, dst, walk_s). Each round takes the stops
+    whose time improved, boards the trains leaving them from then on and walks
+    their footpaths. Per train the earliest boarded call is kept, so a later
+    round only looks at the calls that it newly opens up.
+    """
+    spark = calls.sparkSession
+    rounds = RoundTables(spark, "earliest_arrivals")
+    calls = rounds.save(calls, "calls", 0)
+    walks = rounds.save(walks, "walks", 0)
+    reached = rounds.save(spark.createDataFrame([(source, start)], "stop_id string, at long"), "reached", 0)
+    boarded = rounds.save(spark.createDataFrame([], "train_id string, boarded long"), "boarded", 0)
+    improved = reached
+    round_no = 0
+    while True:
+        round_no += 1
+        opened = calls.join(improved, "stop_id").where(F.col("depart") >= F.col("at")).groupBy("train_id").agg(
+            F.min("call").alias("first_call"))
+        opened = rounds.save(opened.join(boarded, "train_id", "left").where(
+            F.col("boarded").isNull() | (F.col("first_call") < F.col("boarded"))), "opened", round_no)
+        rides = calls.join(opened, "train_id").where(
+            (F.col("call") > F.col("first_call")) & (F.col("boarded").isNull() | (F.col("call") <= F.col("boarded"))))
+        on_foot = improved.join(walks, improved["stop_id"] == walks["src"]).select(
+            F.col("dst").alias("stop_id"), (F.col("at") + F.col("walk_s")).alias("at"))
+        offers = rides.select("stop_id", F.col("arrive").alias("at")).unionByName(on_foot).groupBy("stop_id").agg(
+            F.min("at").alias("at"))
+        known = reached.withColumnRenamed("at", "_known")
+        improved = rounds.save(offers.join(known, "stop_id", "left").where(
+            F.col("_known").isNull() | (F.col("at") < F.col("_known"))).select("stop_id", "at"), "improved", round_no)
+        if improved.isEmpty():
+            return reached
+        reached = rounds.save(reached.unionByName(improved).groupBy("stop_id").agg(F.min("at").alias("at")),
+                              "reached", round_no)
+        now = opened.select("train_id", F.col("first_call").cast("long").alias("boarded"))
+        boarded = rounds.save(boarded.unionByName(now).groupBy("train_id").agg(F.min("boarded").alias("boarded")),
+                              "boarded", round_no)
+        for name in ("reached", "boarded", "opened", "improved"):
+            rounds.drop_before(name, round_no)

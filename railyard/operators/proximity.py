@@ -15,12 +15,10 @@ The theta join is turned into an equi-join on (grid cell, arrival bucket):
   ``p`` already stale on arrival is dropped before the shuffle.
 
 Every qualifying pair meets in exactly one (cell, bucket), so counts are
-exact. Hot (cell, bucket) keys, such as stations where many positions fall
-back to the same stop coordinates, are salted: rows to score are spread over
-``SALTS`` sub-keys by a hash and the candidates of those keys are copied to
-each, so one key's work is split over many tasks while every pair still meets
-exactly once. Adaptive skew-join handling splits what remains uneven, and
-per-row counts use partial (map-side) aggregation.
+exact. Large (cell, bucket) keys, such as stations where many positions fall
+back to the same stop coordinates, are split into sub-keys in proportion to
+their candidates (``split_keys``). Per-row counts use partial (map-side)
+aggregation.
 """
 
 from __future__ import annotations
@@ -29,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.geometry import planar_distance
+from railyard.session import written
 
 RADIUS = 0.0027          # degrees, planar
 HORIZON_S = 120          # a neighbour must be reported after now - 2 minutes
@@ -39,33 +38,24 @@ _EPS = 1e-9              # widen the radius box against rounding
 POINT_COLS = ("seq", "batch_ts", "train_id", "lon", "lat", "event_timestamp")
 JOIN_KEYS = ["_cx", "_cy", "_tb"]
 
-# A join key is hot above this many candidate rows; the MAX_HOT_KEYS largest
-# hot keys are salted (a bounded list, broadcast), any others are left to
-# adaptive skew-join splitting.
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
-SALTS = 32
-
-
-def hot_keys(candidates: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """The largest join keys holding more than ``min_rows`` candidate rows, or None when there are none."""
-    counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") > F.lit(min_rows)).orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS)
-    rows = top.select(*keys).collect()
-    if not rows:
-        return None
-    return candidates.sparkSession.createDataFrame(rows, candidates.select(*keys).schema)
-
-
-def salt(r: DataFrame, p: DataFrame, hot: DataFrame, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
-    """Spread rows of hot keys over ``salts`` sub-keys (r by hash) and copy their candidates to each."""
-    flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    r = r.join(flag, JOIN_KEYS, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("seq", "lon", "lat"), F.lit(salts))).otherwise(0)
-    ).drop("_hot")
-    p = p.join(flag, JOIN_KEYS, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
+# Candidate rows per sub-key: a join key is split into as many sub-keys as it needs.
+SUB_KEY_ROWS = 20_000
+
+
+def split_keys(r: DataFrame, p: DataFrame, sub_key_rows: int = SUB_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Add ``_part`` to both sides so that no join key holds more than its share of the work.
+
+    A key with n candidate rows gets ceil(n / sub_key_rows) parts: each row of
+    ``r`` goes to one of them by a hash, each candidate to all of them, so
+    every pair still meets exactly once. Only keys with more than one part are
+    written to the table of parts, which Spark broadcasts if it is small.
+    """
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(sub_key_rows))
+    split = written(p.groupBy(*JOIN_KEYS).agg(parts.alias("_parts")).where("_parts > 1"), "proximity_parts")
+    r = r.join(split, JOIN_KEYS, "left").withColumn(
+        "_part", F.pmod(F.xxhash64("seq", "lon", "lat"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
+    p = p.join(split, JOIN_KEYS, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
     return r, p
 
 
@@ -76,7 +66,7 @@ def newest_arrival_us(rows: DataFrame) -> int | None:
 
 def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS,
                     horizon_s: int = HORIZON_S, newest_us: int | None = None,
-                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    sub_key_rows: int = SUB_KEY_ROWS) -> DataFrame:
     """All (r, p) pairs where p counts toward r's proximity score.
 
     Columns: seq, lon, lat, train_id, batch_ts (of r) and near_seq, near_lon,
@@ -124,13 +114,9 @@ def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS
         (F.col("near_batch_ts") == F.col("batch_ts")) & (F.col("near_seq") < F.col("seq")))
     recent = F.unix_micros("near_event_timestamp") > F.col("_bus") - horizon_us
     distance = planar_distance(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat"))
-    keys = list(JOIN_KEYS)
-    hot = hot_keys(p, keys, hot_key_rows)
-    if hot is not None:
-        r, p = salt(r, p, hot)
-        keys.append("_salt")
+    r, p = split_keys(r, p, sub_key_rows)
     return (
-        r.join(p, keys)
+        r.join(p, [*JOIN_KEYS, "_part"])
         .where(earlier & (F.col("near_train_id") != F.col("train_id")) & recent)
         .withColumn("distance", distance)
         .where(F.col("distance") <= F.lit(radius))

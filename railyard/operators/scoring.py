@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.operators.enrich import kept_positions
-from railyard.operators.proximity import proximity_counts
+from railyard.operators.proximity import HORIZON_S, proximity_counts
+from railyard.operators.views import retained
 from railyard.operators.zones import ZoneSet
-from railyard.session import ensure_checkpoint_dir
+from railyard.session import materialize
 
 BASE_POINTS = 10
 POINTS_PER_NEIGHBOUR = 50
@@ -63,11 +64,15 @@ def score_rows(new_rows: DataFrame, history: DataFrame | None, zones: ZoneSet) -
     a whole-table run). Result columns are ``SCORED_COLUMNS``, one row per
     kept row.
     """
-    # Read three times below (rows to score, candidates, output): materialise
-    # once in the shared checkpoint folder instead of rescanning and re-joining.
-    ensure_checkpoint_dir(new_rows.sparkSession)
-    points = collapse(new_rows).checkpoint(eager=True)
+    # Read three times (rows to score, candidates, output): materialise once
+    # in the shared checkpoint folder instead of rescanning and re-joining.
+    points = materialize(collapse(new_rows))
     candidates = points if history is None else collapse(history.select(*KEPT_COLUMNS)).unionByName(points)
+    return score_points(points, candidates, zones)
+
+
+def score_points(points: DataFrame, candidates: DataFrame, zones: ZoneSet) -> DataFrame:
+    """Score collapsed ``points`` by their zones and their earlier neighbours among ``candidates``."""
     counts = proximity_counts(points, candidates)
     scored = (
         zones.with_multiplier(points)
@@ -84,6 +89,20 @@ def score_positions(positions: DataFrame, stops: DataFrame, zones: DataFrame) ->
     return score_rows(kept, None, ZoneSet(zones))
 
 
+def score_retained(kept: DataFrame, zones: ZoneSet) -> DataFrame:
+    """Score only the kept rows that retention leaves in the table.
+
+    Their neighbours come from all kept rows, but none reported more than the
+    proximity horizon before the earliest retained arrival can count.
+    """
+    rows = retained(kept)
+    first = rows.agg(F.min("batch_ts")).first()[0]
+    points = materialize(collapse(rows))
+    near = kept if first is None else kept.where(
+        F.col("event_timestamp") > F.lit(first) - F.expr(f"INTERVAL {HORIZON_S} SECONDS"))
+    return score_points(points, collapse(near), zones)
+
+
 def unscored(kept: DataFrame) -> DataFrame:
     """Kept rows stored without scoring: score 0, no flag, status SAFE."""
     return kept.select(

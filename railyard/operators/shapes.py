@@ -1,7 +1,7 @@
 """Map matching against route shapes: nearest shape point and distance to shape lines.
 
-Route geometry is a fixed-size dimension: it is broadcast after a size check,
-so positions are matched where they are, without shuffling them by route.
+Route geometry is a small dimension that Spark broadcasts, so positions are
+matched where they are, without shuffling them by route.
 Grid cells prune candidates; a candidate closer than the cell size is provably
 the nearest, and only unresolved positions are compared with every point or
 segment of their route.
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.geometry import planar_distance
-from railyard.operators.broadcast import bounded_broadcast
 
 SNAP_LEVELS = (0.002, 0.02)
 
@@ -38,20 +37,20 @@ def snap_to_shapes(points: DataFrame, route_points: DataFrame) -> DataFrame:
         F.col("distance"), F.col("shape_id"), F.col("shape_pt_sequence"))).alias("best")
     resolved = []
     todo = points.select(*key).join(
-        bounded_broadcast(route_points.select("route_id").distinct()), "route_id", "left_semi")
+        route_points.select("route_id").distinct(), "route_id", "left_semi")
     for size in SNAP_LEVELS:
         cx, cy = _cells(F.col("lon"), F.col("lat"), size, size)
         q = todo.withColumn("_cx", cx).withColumn("_cy", cy)
         rp = route_points.select("route_id", "shape_id", "shape_pt_sequence", "s_lon", "s_lat",
                                  F.floor(F.col("s_lon") / size).alias("_cx"), F.floor(F.col("s_lat") / size).alias("_cy"))
-        cand = q.join(bounded_broadcast(rp), ["route_id", "_cx", "_cy"]).withColumn(
+        cand = q.join(rp, ["route_id", "_cx", "_cy"]).withColumn(
             "distance", planar_distance(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat")))
         best = cand.groupBy(*key).agg(best_struct)
         done = best.where(F.col("best.distance") <= F.lit(size))
         resolved.append(done)
         todo = todo.join(done.select(*key), key, "left_anti")
     rp_all = route_points.select("route_id", "shape_id", "shape_pt_sequence", "s_lon", "s_lat")
-    rest = todo.join(bounded_broadcast(rp_all), "route_id").withColumn(
+    rest = todo.join(rp_all, "route_id").withColumn(
         "distance", planar_distance(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat"))
     ).groupBy(*key).agg(best_struct)
     resolved.append(rest)
@@ -73,6 +72,23 @@ def route_segments(route_points: DataFrame) -> DataFrame:
         F.coalesce("x2", "s_lon").alias("x2"), F.coalesce("y2", "s_lat").alias("y2"))
 
 
+def segment_cells(segs: DataFrame, size: float) -> DataFrame:
+    """Each segment with the grid cells (_cx, _cy) along it.
+
+    The segment is walked in steps of at most one cell, so a long one (a shape
+    point at 0, 0) costs cells in proportion to its length, not to its box.
+    """
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    steps = F.greatest(F.lit(1), F.ceil(F.greatest(F.abs(dx), F.abs(dy)) / size)).cast("int")
+    d = segs.withColumn("_n", steps).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    for out, start, length in (("_cx", "x1", dx), ("_cy", "y1", dy)):
+        a = F.col(start) + length * F.col("_i") / F.col("_n")
+        b = F.col(start) + length * (F.col("_i") + 1) / F.col("_n")
+        d = d.withColumn(out, F.explode(F.sequence(F.floor((F.least(a, b) - 1e-9) / size),
+                                                   F.floor((F.greatest(a, b) + 1e-9) / size))))
+    return d.drop("_n", "_i").distinct()
+
+
 def segment_distance(px: Column, py: Column) -> Column:
     """Planar distance from (px, py) to segment (x1, y1)-(x2, y2)."""
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
@@ -87,19 +103,16 @@ def off_route(points: DataFrame, route_points: DataFrame, threshold: float = 0.0
     key = ["seq", "route_id", "lon", "lat"]
     segs = route_segments(route_points)
     size = threshold
-    seg_cells = segs.withColumn("_cx", F.explode(F.sequence(F.floor(F.least("x1", "x2") / size),
-                                                            F.floor(F.greatest("x1", "x2") / size)))) \
-        .withColumn("_cy", F.explode(F.sequence(F.floor(F.least("y1", "y2") / size),
-                                                F.floor(F.greatest("y1", "y2") / size))))
+    seg_cells = segment_cells(segs, size)
     cx, cy = _cells(F.col("lon"), F.col("lat"), size, size)
     q = points.select(*key).withColumn("_cx", cx).withColumn("_cy", cy)
-    near = q.join(bounded_broadcast(seg_cells), ["route_id", "_cx", "_cy"]).where(
+    near = q.join(seg_cells, ["route_id", "_cx", "_cy"]).where(
         segment_distance(F.col("lon"), F.col("lat")) <= F.lit(threshold)).select(*key).distinct()
     far = points.select(*key).join(near, key, "left_anti")
     routes_with_shape = segs.select("route_id").distinct()
-    exact = far.join(bounded_broadcast(segs), "route_id").withColumn(
+    exact = far.join(segs, "route_id").withColumn(
         "distance", segment_distance(F.col("lon"), F.col("lat"))).groupBy(*key).agg(F.min("distance").alias("distance"))
-    no_shape = far.join(bounded_broadcast(routes_with_shape), "route_id", "left_anti").withColumn(
+    no_shape = far.join(routes_with_shape, "route_id", "left_anti").withColumn(
         "distance", F.lit(None).cast("double"))
     return exact.where(F.col("distance") > F.lit(threshold)).unionByName(no_shape).select(
         "seq", "route_id", "lon", "lat", "distance")

@@ -1,29 +1,23 @@
 """Scoring zones: WKT parsing, point-in-zone membership and the multiplier.
 
-Zones are a small dimension. When the parsed zone set is proven small it is
-embedded in the plan as a constant array, so membership and the multiplier are
-plain projections evaluated inside each task, with no join or shuffle. A zone
-set above the bound is matched with a grid equi-join instead.
+Zones and points meet on a grid whose cells grow with the zones: an equi-join
+on the cell, followed by the exact test.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.geometry import EDGE_TYPE, in_box, ring_edges, strictly_contains, wkt_rings
+from railyard.session import written
 
-# Zones embedded as a constant: at most this many zones and edges in total.
-MAX_CONSTANT_ZONES = 5_000
-MAX_CONSTANT_EDGES = 200_000
-# Grid cell (degrees) for the zone equi-join used above those bounds.
-ZONE_GRID = 0.01
+# Smallest grid cell in degrees; each level above doubles it.
+BASE_CELL = 0.01
 
-ZONE_ARRAY_TYPE = (
-    "array<struct<zone_id:int,multiplier:int,min_lon:double,min_lat:double,"
-    f"max_lon:double,max_lat:double,edges:array<{EDGE_TYPE}>>>"
+CELL_ZONE_TYPE = (
+    "struct<zone_id:int,multiplier:int,min_lon:double,min_lat:double,"
+    f"max_lon:double,max_lat:double,edges:array<{EDGE_TYPE}>>"
 )
 
 
@@ -62,76 +56,64 @@ def usable_zones(zones: DataFrame) -> DataFrame:
         "zone_id", "multiplier", "min_lon", "min_lat", "max_lon", "max_lat", "edges")
 
 
+def zone_cells(zones: DataFrame) -> DataFrame:
+    """Zones by grid cell: (level, gx, gy, zones).
+
+    A zone lies on the level whose cells are at least as large as its bounding
+    box, so it touches at most four of them, however large it is.
+    """
+    z = usable_zones(zones)
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(extent, F.lit(BASE_CELL)) / BASE_CELL))).cast("int")
+    size = F.lit(BASE_CELL) * F.pow(F.lit(2.0), F.col("level"))
+    placed = z.withColumn("level", level)
+    for out, low, high in (("gx", "min_lon", "max_lon"), ("gy", "min_lat", "max_lat")):
+        placed = placed.withColumn(out, F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size))))
+    zone = F.struct("zone_id", "multiplier", "min_lon", "min_lat", "max_lon", "max_lat", "edges")
+    return placed.groupBy("level", "gx", "gy").agg(F.collect_list(zone).alias("zones"))
+
+
 class ZoneSet:
     """Valid zones prepared for membership tests against many points.
 
-    ``constant`` is the zone array expression when the set is small enough to
-    embed in the plan; otherwise ``None`` and joins use the grid path.
+    The cells are written once; a point looks up its cell on each level in use
+    (zone sizes that differ by 2x share a level, so these are few). Spark
+    broadcasts the cells when they are small, so points are then matched where
+    they are.
     """
 
     def __init__(self, zones: DataFrame):
-        self.frame = usable_zones(zones)
-        self.constant: Column | None = None
-        sized = self.frame.select(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("e")).first()
-        if sized["n"] <= MAX_CONSTANT_ZONES and (sized["e"] or 0) <= MAX_CONSTANT_EDGES:
-            rows = [r.asDict(recursive=True) for r in self.frame.collect()]
-            self.constant = F.from_json(F.lit(json.dumps(rows)), ZONE_ARRAY_TYPE)
-
-    def _hits(self, lon: Column, lat: Column) -> Column:
-        return F.filter(
-            self.constant,
-            lambda z: in_box(lon, lat, z["min_lon"], z["min_lat"], z["max_lon"], z["max_lat"])
-            & strictly_contains(z["edges"], lon, lat),
-        )
-
-    def with_multiplier(self, points: DataFrame, lon: str = "lon", lat: str = "lat",
-                        key: tuple[str, ...] = ("seq", "lon", "lat")) -> DataFrame:
+        self.cells = written(zone_cells(zones), "zone_cells")
+        self.levels = sorted(r["level"] for r in self.cells.select("level").distinct().collect())
+
+    def _with_hits(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
+        """Add ``_hits``: the zones strictly containing each point."""
+        x, y = F.col(lon), F.col(lat)
+        d = points.withColumn("_hits", F.array().cast(f"array<{CELL_ZONE_TYPE}>"))
+        for level in self.levels:
+            size = BASE_CELL * 2.0 ** level
+            cells = self.cells.where(F.col("level") == level).select(
+                F.col("gx").alias("_gx"), F.col("gy").alias("_gy"), F.col("zones").alias("_zones"))
+            inside = F.filter("_zones", lambda z: in_box(
+                x, y, z["min_lon"], z["min_lat"], z["max_lon"], z["max_lat"]) & strictly_contains(z["edges"], x, y))
+            d = d.withColumn("_gx", F.floor(x / size)).withColumn("_gy", F.floor(y / size)).join(
+                cells, ["_gx", "_gy"], "left").withColumn(
+                "_hits", F.when(F.col("_zones").isNull(), F.col("_hits")).otherwise(F.concat("_hits", inside))).drop(
+                "_gx", "_gy", "_zones")
+        return d
+
+    def with_multiplier(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Add ``multiplier``: the largest non-null multiplier of containing zones, else 1."""
-        if self.constant is not None:
-            hits = self._hits(F.col(lon), F.col(lat))
-            return points.withColumn(
-                "multiplier",
-                F.coalesce(F.array_max(F.transform(hits, lambda z: z["multiplier"])), F.lit(1)).cast("int"),
-            )
-        best = (
-            self.pairs(points.select(*key).distinct(), lon, lat)
-            .groupBy(*key).agg(F.max("multiplier").alias("multiplier"))
-        )
-        return points.join(best, list(key), "left").withColumn(
-            "multiplier", F.coalesce("multiplier", F.lit(1)).cast("int"))
+        best = F.array_max(F.transform("_hits", lambda z: z["multiplier"]))
+        return self._with_hits(points, lon, lat).withColumn(
+            "multiplier", F.coalesce(best, F.lit(1)).cast("int")).drop("_hits")
 
     def pairs(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Each point row with each zone containing it: adds ``zone_id``, ``multiplier``."""
-        if self.constant is not None:
-            return (
-                points.withColumn("_zone", F.explode(self._hits(F.col(lon), F.col(lat))))
-                .withColumn("zone_id", F.col("_zone.zone_id"))
-                .withColumn("multiplier", F.col("_zone.multiplier"))
-                .drop("_zone")
-            )
-        return self._grid_pairs(points, lon, lat)
+        return self._with_hits(points, lon, lat).withColumn("_zone", F.explode("_hits")).withColumns({
+            "zone_id": F.col("_zone.zone_id"), "multiplier": F.col("_zone.multiplier")}).drop("_hits", "_zone")
 
     def with_zone_ids(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Add ``zone_ids``: sorted ids of the valid zones strictly containing each point."""
-        if self.constant is not None:
-            ids = F.transform(self._hits(F.col(lon), F.col(lat)), lambda z: z["zone_id"])
-            return points.withColumn("zone_ids", F.array_sort(ids))
-        keys = list(points.columns)
-        found = self.pairs(points, lon, lat).groupBy(*keys).agg(
-            F.array_sort(F.collect_set("zone_id")).alias("zone_ids"))
-        return points.join(found, keys, "left").withColumn(
-            "zone_ids", F.coalesce("zone_ids", F.array().cast("array<int>")))
-
-    def _grid_pairs(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
-        cells = self.frame.select(
-            "zone_id", "multiplier", "min_lon", "min_lat", "max_lon", "max_lat", "edges",
-            F.explode(F.sequence(F.floor(F.col("min_lon") / ZONE_GRID), F.floor(F.col("max_lon") / ZONE_GRID))).alias("_gx"),
-        ).withColumn(
-            "_gy", F.explode(F.sequence(F.floor(F.col("min_lat") / ZONE_GRID), F.floor(F.col("max_lat") / ZONE_GRID))))
-        pts = points.withColumns({
-            "_gx": F.floor(F.col(lon) / ZONE_GRID), "_gy": F.floor(F.col(lat) / ZONE_GRID)})
-        joined = pts.join(cells, ["_gx", "_gy"])
-        keep = in_box(F.col(lon), F.col(lat), F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat")) \
-            & strictly_contains(F.col("edges"), F.col(lon), F.col(lat))
-        return joined.where(keep).drop("_gx", "_gy", "min_lon", "min_lat", "max_lon", "max_lat", "edges")
-
+        ids = F.array_sort(F.transform("_hits", lambda z: z["zone_id"]))
+        return self._with_hits(points, lon, lat).withColumn("zone_ids", ids).drop("_hits")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from railyard.functions.timefn import epoch_to_timestamp, hour_start
 from railyard.operators import enrich
-from railyard.operators.broadcast import bounded_broadcast
 from railyard.operators.ordered import hour_chunk_of_epoch, hour_chunk_of_ts, with_previous
 from railyard.sources.tables import read_table
 
@@ -122,7 +121,7 @@ def train_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _known_stop_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, folder, "stops").select(F.col("stop_id").alias("_known")).distinct())
+    return read_table(spark, folder, "stops").select(F.col("stop_id").alias("_known")).distinct()
 
 
 def busiest_stops(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railyard.operators.delivery import with_refusal
 from railyard.operators.messages import json_object
-from railyard.operators.broadcast import bounded_broadcast
-from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value
+from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value, with_running_sum
+from railyard.session import materialize
 from railyard.sources.tables import read_table
 
 
-def _in_outage(ts, outages: DataFrame):
-    return (ts >= outages["starts_at"]) & (outages["ends_at"].isNull() | (ts < outages["ends_at"]))
-
-
-def _outages(spark: SparkSession, folder: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, folder, "sink_outages").select("outage_id", "starts_at", "ends_at"))
-
-
 def micro_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct arrival times with row counts and whether the sink refused them."""
     batches = read_table(spark, folder, "vehicle_positions").groupBy("batch_ts").agg(F.count(F.lit(1)).alias("rows"))
-    outages = _outages(spark, folder)
-    failed = batches.join(outages, _in_outage(batches["batch_ts"], outages), "left_semi").select(
-        "batch_ts", F.lit(True).alias("failed"))
-    return batches.join(failed, "batch_ts", "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+    return batches.join(with_refusal(batches, read_table(spark, folder, "sink_outages")), "batch_ts")
 
 
 def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,19 +38,46 @@ def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Per outage: refused micro-batches, spooled rows, recovery time and longest wait."""
-    b = micro_batches(spark, folder)
-    outages = _outages(spark, folder)
-    hit = outages.join(b, _in_outage(b["batch_ts"], outages), "left").groupBy("outage_id").agg(
-        F.count("batch_ts").alias("failed_batches"), F.coalesce(F.sum("rows"), F.lit(0)).alias("spooled_rows"),
-        F.min("batch_ts").alias("first_failed"))
-    ok = b.where(~F.col("failed")).select("batch_ts")
-    recovered = outages.join(ok, ok["batch_ts"] >= outages["starts_at"], "left").groupBy("outage_id").agg(
-        F.min("batch_ts").alias("recovered_at"))
-    out = hit.join(recovered, "outage_id")
+    """Per outage: refused micro-batches, spooled rows, recovery time and longest wait.
+
+    Outage bounds are placed among the micro-batches in time order; counts are
+    differences of running totals, recovery is the next accepted micro-batch.
+    """
+    b = materialize(micro_batches(spark, folder))
+    outages = read_table(spark, folder, "sink_outages")
+    writes = b.select("batch_ts", F.lit(1).alias("kind"), F.lit(None).cast("int").alias("outage_id"),
+                      F.lit(False).alias("is_end"), "rows", F.lit(1).alias("batches"),
+                      F.col("batch_ts").alias("write_at"), F.when(~F.col("failed"), F.col("batch_ts")).alias("ok_at"))
+    bounds = None
+    for column, is_end in (("starts_at", False), ("ends_at", True)):
+        part = outages.where(F.col(column).isNotNull()).select(
+            F.col(column).alias("batch_ts"), F.lit(0).alias("kind"), "outage_id", F.lit(is_end).alias("is_end"),
+            F.lit(0).cast("long").alias("rows"), F.lit(0).alias("batches"),
+            F.lit(None).cast("timestamp").alias("write_at"), F.lit(None).cast("timestamp").alias("ok_at"))
+        bounds = part if bounds is None else bounds.unionByName(part)
+    d = writes.unionByName(bounds).withColumn("_all", F.lit(0))
+    order = ["batch_ts", "kind", "outage_id", "is_end"]
+    chunk = hour_chunk_of_ts(F.col("batch_ts"))
+    for value, out in (("rows", "rows_before"), ("batches", "batches_before")):
+        d = with_running_sum(d, ["_all"], order, chunk, value, out)
+    for value, out in (("write_at", "next_write"), ("ok_at", "next_ok")):
+        d = with_next_value(d, ["_all"], order, chunk, value, out)
+    total = b.agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("batches")).first()
+
+    def at(is_end: bool, column: str):
+        return F.max(F.when(F.col("is_end") == is_end, F.col(column)))
+
+    def within(column: str, everything: int | None):
+        inside = F.coalesce(at(True, column), F.lit(everything or 0)) - at(False, column)
+        return F.greatest(inside, F.lit(0)).cast("long")
+
+    out = d.where("kind = 0").groupBy("outage_id").agg(
+        within("batches_before", total["batches"]).alias("failed_batches"),
+        within("rows_before", total["rows"]).alias("spooled_rows"),
+        at(False, "next_write").alias("first_failed"), at(False, "next_ok").alias("recovered_at"))
     wait = (F.unix_micros("recovered_at") - F.unix_micros("first_failed")).cast("double") / 1e6
-    return out.select("outage_id", F.col("failed_batches").cast("long"), F.col("spooled_rows").cast("long"),
-                      "recovered_at", F.when(F.col("failed_batches") > 0, wait).alias("max_wait_s"))
+    return out.select("outage_id", "failed_batches", "spooled_rows", "recovered_at",
+                      F.when(F.col("failed_batches") > 0, wait).alias("max_wait_s"))
 
 
 def backlog_depth(spark: SparkSession, folder: str) -> DataFrame:

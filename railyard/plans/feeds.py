@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators import feeds
+from railyard.operators import feeds, views
+from railyard.operators.delivery import with_refusal
+from railyard.operators.enrich import kept_positions
+from railyard.operators.graph import RoundTables
+from railyard.operators.scoring import score_rows
+from railyard.operators.zones import ZoneSet
 from railyard.sources.tables import read_table
 
 
@@ -52,3 +57,32 @@ def ingest_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(usable.cast("int")).cast("int").alias("feeds_ok"),
         F.sum(vehicles).cast("long").alias("vehicle_updates"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
+
+
+def feed_to_live_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived realtime downloads turned into the live map: each train's latest retained position.
+
+    The job keeps its tables in one run folder: ``quarantine`` (unusable
+    downloads with the reason), ``backlog`` (rows scored while the store
+    refused writes) and ``fact`` (stored rows). Rows fetched after the last
+    accepted write are still waiting in the backlog; retention then replaces
+    the fact table by the rows that have not expired.
+    """
+    tables = RoundTables(spark, "feed_to_live_map")
+    snapshots = tables.save(_classified(spark, folder), "snapshots", 0)
+    tables.save(snapshots.where(F.col("reason").isNotNull()).drop("entities"), "quarantine", 0)
+    events = feeds.vehicle_events(feeds.usable_entities(snapshots))
+    positions = events.withColumn("seq", F.struct("snapshot_id", "entity_index")).withColumnRenamed(
+        "fetched_at", "batch_ts")
+    kept = kept_positions(positions, read_table(spark, folder, "stops"))
+    scored = score_rows(kept, None, ZoneSet(read_table(spark, folder, "zones")))
+    refusal = with_refusal(positions.select("batch_ts").distinct(), read_table(spark, folder, "sink_outages"))
+    arrived = tables.save(scored.join(refusal, "batch_ts"), "scored", 0)
+    accepted = arrived.where(~F.col("failed"))
+    now = views.newest_batch(accepted)
+    backlog = tables.save(arrived.where("failed"), "backlog", 0)
+    delivered = accepted if now is None else accepted.unionByName(backlog.where(F.col("batch_ts") < F.lit(now)))
+    fact = tables.save(delivered.repartitionByRange("batch_ts", "seq").sortWithinPartitions("batch_ts", "seq"), "fact", 0)
+    served = tables.save(views.retained(fact, now), "fact", 1)
+    tables.drop_before("fact", 1)
+    return views.latest_per_key(served, "train_id", views.LIVE_COLUMNS)

@@ -613,7 +613,55 @@ walk(node, hops) AS (
 SELECT node AS stop_id, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1
 """
 
+ROUTE_DELAY_PROFILE_SQL = """
+WITH r AS (
+  SELECT *, lag(current_stop_id) OVER w AS p_stop, lag(current_status) OVER w AS p_status
+  FROM vehicle_positions WHERE train_id IS NOT NULL AND event_epoch IS NOT NULL
+  WINDOW w AS (PARTITION BY train_id ORDER BY event_epoch, batch_ts, seq)),
+m AS (
+  SELECT *, sum(CASE WHEN p_status = 'STOPPED_AT' AND p_stop = current_stop_id AND current_status = 'STOPPED_AT'
+                     THEN 0 ELSE 1 END) OVER (PARTITION BY train_id ORDER BY event_epoch, batch_ts, seq) AS run
+  FROM r),
+d AS (
+  SELECT arg_min(struct_pack(v := route_id), row(event_epoch, batch_ts, seq)).v AS route_id,
+         min(event_epoch) // 3600 AS h, max(event_epoch) - min(event_epoch) AS v
+  FROM m WHERE current_status = 'STOPPED_AT' AND current_stop_id <> '' GROUP BY train_id, run),
+l AS (
+  SELECT route_id, event_epoch // 3600 AS h, epoch_us(batch_ts) - event_epoch * 1000000 AS v
+  FROM vehicle_positions WHERE event_epoch IS NOT NULL),
+lag_rank AS (
+  SELECT *, row_number() OVER (PARTITION BY route_id, h ORDER BY v) AS i, count(*) OVER (PARTITION BY route_id, h) AS n
+  FROM l),
+dwell_rank AS (
+  SELECT *, row_number() OVER (PARTITION BY route_id, h ORDER BY v) AS i, count(*) OVER (PARTITION BY route_id, h) AS n
+  FROM d)
+SELECT a.route_id, make_timestamp(a.h * 3600000000) AS hour_start, a.n AS reports, a.v / 1e6 AS median_lag_s,
+       coalesce(b.n, 0) AS dwells, b.v AS median_dwell_s
+FROM lag_rank a LEFT JOIN dwell_rank b
+  ON a.route_id IS NOT DISTINCT FROM b.route_id AND a.h = b.h AND b.i = (b.n + 1) // 2
+WHERE a.i = (a.n + 1) // 2
+"""
+
+TRAIN_POSITIONS_BY_MINUTE_SQL = """
+WITH p AS (
+  SELECT train_id, event_epoch AS t, latitude AS y, longitude AS x FROM vehicle_positions
+  WHERE length(train_id) BETWEEN 1 AND 100 AND event_epoch IS NOT NULL AND latitude <> 0 AND longitude <> 0
+  QUALIFY row_number() OVER (PARTITION BY train_id, event_epoch ORDER BY batch_ts DESC, seq DESC) = 1),
+legs AS (
+  SELECT *, lead(t) OVER w AS t2, lead(y) OVER w AS y2, lead(x) OVER w AS x2 FROM p
+  WINDOW w AS (PARTITION BY train_id ORDER BY t)),
+minutes AS (
+  SELECT *, unnest(range((t // 60 + 1) * 60, t2, 60)) AS m FROM legs WHERE t2 - t <= 300)
+SELECT train_id, make_timestamp(t * 1000000) AS minute_start, y AS latitude, x AS longitude, false AS interpolated
+FROM p WHERE t % 60 = 0
+UNION ALL
+SELECT train_id, make_timestamp(m * 1000000), y + (y2 - y) * (m - t) / (t2 - t), x + (x2 - x) * (m - t) / (t2 - t), true
+FROM minutes
+"""
+
 ORACLES = {
+    "route_delay_profile": ROUTE_DELAY_PROFILE_SQL,
+    "train_positions_by_minute": TRAIN_POSITIONS_BY_MINUTE_SQL,
     "located_positions": LOCATED_POSITIONS_SQL,
     "staging_validation": STAGING_VALIDATION_SQL,
     "route_hourly_activity": ROUTE_HOURLY_ACTIVITY_SQL,

@@ -28,13 +28,14 @@ def kept_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def position_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Every kept position scored by zone multiplier and earlier nearby trains.
-
-    The result is materialised once: the reports built on it run several jobs
-    over it and must not repeat the proximity join.
-    """
+    """Every kept position scored by zone multiplier and earlier nearby trains."""
     positions, stops, zones = _inputs(spark, folder)
-    return materialize(scoring.score_positions(positions, stops, zones))
+    return scoring.score_positions(positions, stops, zones)
+
+
+def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``position_scoring`` computed once, for reports that read it several times."""
+    return materialize(position_scoring(spark, folder))
 
 
 def unscored_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +69,12 @@ def proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Scored rows still in the fact table after the last micro-batch's pruning."""
-    return views.retained(position_scoring(spark, folder))
+    return scoring.score_retained(kept_rows(spark, folder), ZoneSet(read_table(spark, folder, "zones")))
 
 
 def live_tracker(spark: SparkSession, folder: str) -> DataFrame:
     """Latest retained scored position of each train."""
-    return views.live_view(position_scoring(spark, folder))
+    return views.latest_per_key(fact_retention(spark, folder), "train_id", views.LIVE_COLUMNS)
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:

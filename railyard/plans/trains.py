@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.timefn import epoch_to_timestamp
 from railyard.operators.ordered import hour_chunk_of_epoch, with_previous, with_running_sum, runs
+from railyard.operators.quantiles import exact_quantile
 from railyard.sources.tables import read_table
 
 EVENT_ORDER = ["event_epoch", "batch_ts", "seq"]
@@ -22,14 +23,16 @@ def _reports(spark: SparkSession, folder: str) -> DataFrame:
 def dwells(reports: DataFrame) -> DataFrame:
     """Maximal runs of a train's consecutive STOPPED_AT reports at one non-empty stop id.
 
-    Columns: train_id, run_index, current_stop_id, arrive_epoch, depart_epoch, reports.
+    Columns: train_id, run_index, current_stop_id, arrive_epoch, depart_epoch, reports,
+    and the first report's route_id if the reports have one.
     """
     member = (F.col("current_status") == "STOPPED_AT") & F.col("current_stop_id").isNotNull() & (
         F.col("current_stop_id") != "")
     labelled = runs(reports, ["train_id"], EVENT_ORDER, hour_chunk_of_epoch(F.col("event_epoch")), member,
                     same_run=["current_stop_id"])
+    route = [F.min_by("route_id", F.struct(*EVENT_ORDER)).alias("route_id")] if "route_id" in reports.columns else []
     return labelled.groupBy("train_id", "run_index").agg(
-        F.first("current_stop_id").alias("current_stop_id"),
+        *route, F.first("current_stop_id").alias("current_stop_id"),
         F.min("event_epoch").alias("arrive_epoch"), F.max("event_epoch").alias("depart_epoch"),
         F.count(F.lit(1)).alias("reports"),
     )
@@ -54,11 +57,11 @@ def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     legs = prev.where(F.col("has_prev") & (F.col("prev_current_stop_id") != F.col("current_stop_id"))).select(
         F.col("prev_current_stop_id").alias("from_stop_id"), F.col("current_stop_id").alias("to_stop_id"),
         (F.col("arrive_epoch") - F.col("prev_depart_epoch")).alias("travel_s"))
-    return legs.groupBy("from_stop_id", "to_stop_id").agg(
-        F.count(F.lit(1)).alias("traversals"), F.min("travel_s").alias("min_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY travel_s)").cast("long").alias("median_s"),
-        F.max("travel_s").alias("max_s"),
-    )
+    keys = ["from_stop_id", "to_stop_id"]
+    spread = legs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("traversals"), F.min("travel_s").alias("min_s"), F.max("travel_s").alias("max_s"))
+    return spread.join(exact_quantile(legs, keys, "travel_s", "median_s", width=3600), keys).select(
+        *keys, "traversals", "min_s", "median_s", "max_s")
 
 
 def stop_headways(spark: SparkSession, folder: str) -> DataFrame:

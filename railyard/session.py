@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -34,12 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``; when that is unset the SparkContext
-    checkpoint folder is used, then the SQL warehouse folder.
+    checkpoint folder is used. A local session may fall back to the warehouse
+    folder; on a cluster that could be one machine's disk, so it is refused.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every machine can reach")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
@@ -56,6 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` into a fresh folder of the shared folder and read it from there.
+
+    Unlike a checkpoint, the table's size is known to the planner, so Spark
+    broadcasts it in later joins when it is small and shuffles it otherwise.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 

@@ -56,6 +56,8 @@ def topic_fact_view(scored: DataFrame) -> DataFrame:
 class TopicStreamJob(PositionStreamJob):
     """foreachBatch body for raw messages; rejected messages go to ``quarantine``."""
 
+    seq_type = "struct<topic_partition:int,msg_offset:bigint>"
+
     def __init__(self, spark: SparkSession, state_dir: str, stops: DataFrame, zones: DataFrame, **options):
         super().__init__(spark, state_dir, stops, zones, **options)
         self.quarantine_path = f"{self.state_dir}/quarantine"

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from railyard.operators.delivery import FailoverSink, SinkUnavailable
+from railyard.operators.delivery import FailoverSink
 from railyard.sources.tables import read_table
 
 
@@ -16,12 +16,12 @@ def test_outage_spools_and_drains_in_order(spark, sf001):
     out = os.path.join(work, "store")
     state = {"down": False, "writes": 0}
 
-    def store(df):
-        # A made-up output store: refuses writes while "down", else appends with a write counter.
+    def store(df, micro_batch):
+        # A made-up output store: refuses writes while "down", else stores them with a write counter.
         if state["down"]:
-            raise SinkUnavailable("store refused the write")
+            raise ConnectionError("store refused the write")
         state["writes"] += 1
-        df.withColumn("write_no", F.lit(state["writes"])).write.mode("append").parquet(out)
+        df.withColumn("write_no", F.lit(state["writes"])).write.mode("overwrite").parquet(f"{out}/mb={micro_batch}")
 
     sink = FailoverSink(spark, os.path.join(work, "state"), store)
     positions = read_table(spark, sf001, "vehicle_positions").select("seq", "batch_ts", "train_id")
@@ -32,6 +32,7 @@ def test_outage_spools_and_drains_in_order(spark, sf001):
         state["down"] = i in (1, 2)
         batch = positions.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
         sink(batch, i)
+    sink(batch, i)  # the last micro-batch repeated after a crash
     delivered = spark.read.parquet(out)
     assert delivered.count() == positions.count()
     assert delivered.select("seq").distinct().count() == positions.count()
@@ -54,14 +55,14 @@ def test_backlog_replay_resumes_after_failure(spark, sf001):
         # A made-up staging store that fails on its second write.
         calls["n"] += 1
         if calls["n"] == calls["fail_at"]:
-            raise SinkUnavailable("store refused the write")
+            raise ConnectionError("store refused the write")
         df.write.mode("append").parquet(out)
 
     replay = backlog_replay(spark, sf001)
     replayer = BacklogReplayer(spark, os.path.join(work, "state"), store, chunk_rows=40)
     try:
         replayer.run(replay)
-    except SinkUnavailable:
+    except ConnectionError:
         pass
     replayer.run(replay)                         # resumes with the unacknowledged chunk
     stored = spark.read.parquet(out)

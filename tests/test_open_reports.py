@@ -1,14 +1,16 @@
-"""Transfer connections and stop clustering against brute-force models."""
+"""Transfer connections and stop clusters against brute-force models."""
 
 from __future__ import annotations
 
 import math
 import os
+from bisect import bisect_left
 from collections import defaultdict
 
+import helpers
 import pyarrow.parquet as pq
 
-from railyard.plans.network import MAX_EXTRA_WAIT_S, transfer_connections
+from railyard.plans.network import transfer_connections
 from railyard.plans.stops import CLUSTER_CELL, stop_position_clustering
 from railyard.plans.trains import _reports, dwells
 
@@ -19,46 +21,62 @@ def test_transfer_connections_brute_force(spark, sf01):
     for s in stops:
         station[s["stop_id"]].append(s["parent_station"] or s["stop_id"])
     station = {k: min(v) for k, v in station.items()}
-    ds = [(r.train_id, r.run_index, station[r.current_stop_id], r.arrive_epoch, r.depart_epoch)
-          for r in dwells(_reports(spark, sf01)).collect() if r.current_stop_id in station]
-    by_station = defaultdict(list)
-    for d in ds:
-        by_station[d[2]].append(d)
-    mtt = defaultdict(int)
+    arrivals, departures = defaultdict(list), defaultdict(list)
+    for r in dwells(_reports(spark, sf01)).collect():
+        if r.current_stop_id in station:
+            arrivals[station[r.current_stop_id]].append((r.arrive_epoch, r.train_id))
+            departures[station[r.current_stop_id]].append((r.depart_epoch, r.train_id))
+    for found in departures.values():
+        found.sort()
+    mtt = {}
     for t in pq.read_table(os.path.join(sf01, "transfers.parquet")).to_pylist():
         key = (t["from_stop_id"], t["to_stop_id"])
         mtt[key] = max(mtt.get(key, 0), t["min_transfer_time"] or 0)
     expected = {}
     for (f, t), m in mtt.items():
-        arrivals = by_station.get(f, [])
-        conns = 0
-        connected = 0
-        for a in arrivals:
-            n = sum(1 for b in by_station.get(t, [])
-                    if b[0] != a[0] and 0 <= b[4] - a[3] - m <= MAX_EXTRA_WAIT_S)
-            conns += n
-            connected += n > 0
-        expected[(f, t)] = (len(arrivals), conns, connected)
-    got = {(r.from_stop_id, r.to_stop_id): (r.arrivals, r.connections, r.connected_arrivals)
+        waits = []
+        for at, train in arrivals[f]:
+            later = departures[t][bisect_left(departures[t], (at + m, "")):]
+            wait = next((d - at - m for d, other in later if other != train), None)
+            if wait is not None:
+                waits.append(wait)
+        waits.sort()
+        expected[(f, t)] = (len(arrivals[f]), len(waits), waits[(len(waits) - 1) // 2] if waits else None)
+    got = {(r.from_stop_id, r.to_stop_id): (r.arrivals, r.connections, r.median_wait_s)
            for r in transfer_connections(spark, sf01).collect()}
     assert got == expected
+    assert max(w for _, _, w in expected.values() if w is not None) > 900
 
 
 def test_clusters_brute_force(spark, sf01):
-    rows = [r for r in pq.read_table(os.path.join(sf01, "vehicle_positions.parquet")).to_pylist()
-            if r["current_status"] == "STOPPED_AT" and r["current_stop_id"] and r["latitude"] and r["longitude"]]
-    by_stop = defaultdict(list)
-    for r in rows:
-        by_stop[r["current_stop_id"]].append(r)
-    got = {r.stop_id: r for r in stop_position_clustering(spark, sf01).collect()}
-    assert set(got) == set(by_stop)
-    for stop, rs in by_stop.items():
-        cells = defaultdict(int)
-        for r in rs:
-            cells[(math.floor(r["longitude"] / CLUSTER_CELL), math.floor(r["latitude"] / CLUSTER_CELL))] += 1
-        cx, cy = min(cells, key=lambda c: (-cells[c], c[0], c[1]))
-        members = [r for r in rs if abs(math.floor(r["longitude"] / CLUSTER_CELL) - cx) <= 1
-                   and abs(math.floor(r["latitude"] / CLUSTER_CELL) - cy) <= 1]
-        g = got[stop]
-        assert (g.reports, g.cluster_reports) == (len(rs), len(members))
-        assert abs(g.inferred_lat - sum(r["latitude"] for r in members) / len(members)) < 1e-9
+    by_stop = defaultdict(lambda: defaultdict(list))
+    for r in pq.read_table(os.path.join(sf01, "vehicle_positions.parquet")).to_pylist():
+        if r["current_status"] == "STOPPED_AT" and r["current_stop_id"] and r["latitude"] and r["longitude"]:
+            cell = (math.floor(r["longitude"] / CLUSTER_CELL), math.floor(r["latitude"] / CLUSTER_CELL))
+            by_stop[r["current_stop_id"]][cell].append(r["latitude"])
+    expected = []
+    for stop, cells in by_stop.items():
+        left = set(cells)
+        while left:
+            todo, members = [left.pop()], []
+            while todo:
+                x, y = todo.pop()
+                members += cells[(x, y)]
+                near = {(x + i, y + j) for i in (-1, 0, 1) for j in (-1, 0, 1)} & left
+                left -= near
+                todo += near
+            expected.append((stop, len(members), sum(members) / len(members)))
+    rows = stop_position_clustering(spark, sf01).collect()
+    got = sorted((r.stop_id, r.cluster_reports, r.inferred_lat) for r in rows)
+    expected.sort()
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert all(abs(g[2] - e[2]) < 1e-9 for g, e in zip(got, expected))
+
+
+def test_second_platform_is_a_second_cluster(spark, tmp_path):
+    # Made-up reports at two platforms of one stop, 400 m apart.
+    rows = [(i, i, "T", "A", 40.75 if i < 3 else 40.754, -73.98, "STOPPED_AT", "S1N", i) for i in range(5)]
+    helpers.positions(spark, rows).write.parquet(str(tmp_path / "vehicle_positions.parquet"))
+    helpers.stops(spark, [("S1N", "One", 40.754, -73.98, 0, None)]).write.parquet(str(tmp_path / "stops.parquet"))
+    got = stop_position_clustering(spark, str(tmp_path)).orderBy("cluster_rank").collect()
+    assert [(r.cluster_rank, r.cluster_reports, r.reports, r.suggestion) for r in got] == [(1, 3, 5, "ok"), (2, 2, 5, "ok")]

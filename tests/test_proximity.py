@@ -1,22 +1,16 @@
-"""The proximity join gives the same counts with hot keys salted as without."""
+"""The proximity join gives the same counts however finely its keys are split."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from railyard.operators.enrich import kept_positions
-from railyard.operators.proximity import hot_keys, proximity_counts
+from railyard.operators.proximity import proximity_counts
 from railyard.operators.scoring import collapse
 from railyard.sources.tables import read_table
 
 
-def test_salting_keeps_counts(spark, sf01):
+def test_split_keys_keep_counts(spark, sf01):
     points = collapse(kept_positions(read_table(spark, sf01, "vehicle_positions"), read_table(spark, sf01, "stops")))
     plain = {(r.seq, r.lon, r.lat): r.proximity_count for r in proximity_counts(points, points).collect()}
-    # With a tiny threshold the busiest keys are salted.
-    salted = {(r.seq, r.lon, r.lat): r.proximity_count
-              for r in proximity_counts(points, points, hot_key_rows=1).collect()}
-    assert salted == plain
-    some = points.select(F.floor(F.col("lon") / 0.0045).alias("_cx"), F.floor(F.col("lat") / 0.0045).alias("_cy"),
-                         F.lit(0).alias("_tb"))
-    assert hot_keys(some, ["_cx", "_cy", "_tb"], 1) is not None
+    split = {(r.seq, r.lon, r.lat): r.proximity_count
+             for r in proximity_counts(points, points, sub_key_rows=3).collect()}
+    assert plain and split == plain

@@ -1,31 +1,28 @@
-"""The grid join used for large zone sets agrees with the in-plan zone constant."""
+"""Zones of very different sizes are found by the points strictly inside them."""
 
 from __future__ import annotations
 
-from railyard.operators import zones as zone_ops
-from railyard.operators.enrich import kept_positions
-from railyard.sources.tables import read_table
+import helpers
 
+from railyard.operators.zones import ZoneSet
 
-def test_grid_path_matches_constant_path(spark, sf01, monkeypatch):
-    points = kept_positions(read_table(spark, sf01, "vehicle_positions"), read_table(spark, sf01, "stops")).select(
-        "seq", "lon", "lat").distinct()
-    table = read_table(spark, sf01, "zones")
-    constant = zone_ops.ZoneSet(table)
-    assert constant.constant is not None
-    monkeypatch.setattr(zone_ops, "MAX_CONSTANT_ZONES", 0)
-    grid = zone_ops.ZoneSet(table)
-    assert grid.constant is None
 
-    def pairs(zs):
-        return sorted((r.seq, r.lon, r.lat, r.zone_id) for r in zs.pairs(points).collect())
+def box(zone_id, multiplier, x1, y1, x2, y2):
+    return (zone_id, f"zone {zone_id}", multiplier, f"POLYGON(({x1} {y1}, {x2} {y1}, {x2} {y2}, {x1} {y2}, {x1} {y1}))")
 
-    def mult(zs):
-        return sorted((r.seq, r.lon, r.lat, r.multiplier) for r in zs.with_multiplier(points).collect())
 
-    def ids(zs):
-        return sorted((r.seq, r.lon, r.lat, tuple(r.zone_ids)) for r in zs.with_zone_ids(points).collect())
-
-    assert pairs(grid) == pairs(constant)
-    assert mult(grid) == mult(constant)
-    assert ids(grid) == ids(constant)
+def test_zones_of_all_sizes(spark):
+    boxes = {1: (2, -74.0, 40.7, -73.999, 40.701), 2: (5, -74.1, 40.6, -73.9, 40.8), 3: (None, -180.0, -90.0, 180.0, 90.0),
+             4: (9, -73.9995, 40.7005, -73.98, 40.72)}
+    zones = ZoneSet(helpers.zones(spark, [box(i, *b) for i, b in boxes.items()]))
+    points = [(i, -74.05 + i * 0.0013, 40.65 + i * 0.0013) for i in range(80)] + [
+        (100, -74.0, 40.7005), (101, -73.9993, 40.7007), (102, 10.0, 10.0), (103, None, 40.7), (104, 180.0, 0.0)]
+    expected = {}
+    for seq, x, y in points:
+        expected[seq] = [i for i, (_, x1, y1, x2, y2) in boxes.items() if x is not None and x1 < x < x2 and y1 < y < y2]
+    df = spark.createDataFrame(points, "seq long, lon double, lat double")
+    assert {r.seq: r.zone_ids for r in zones.with_zone_ids(df).collect()} == expected
+    assert sorted((r.seq, r.zone_id) for r in zones.pairs(df).collect()) == sorted(
+        (s, z) for s, found in expected.items() for z in found)
+    best = {s: max([boxes[z][0] for z in found if boxes[z][0]], default=1) for s, found in expected.items()}
+    assert {r.seq: r.multiplier for r in zones.with_multiplier(df).collect()} == best
