@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railyard.llm.storage import stored
 from railyard.sources.tables import read_table
 
 
@@ -27,8 +28,9 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "t
 
     Frequent lines per host number at most the lines of an average page over
     ``max_ratio``, so they travel as one array per host. Line counts are
-    combined before the shuffle, and the join on the host leaves its form, and
-    the splitting of a host with most pages, to Spark.
+    combined before the shuffle. The arrays are written before the join, so
+    Spark knows their size: it sends them to all tasks while they are small,
+    and otherwise shuffles on the host and splits one that has most pages.
     """
     page = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("n_lines", "n_dropped")])
     pages = pages.select(page.alias("page"), F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"))
@@ -38,7 +40,7 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "t
         "line is not null").groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     frequent = counts.join(totals, "host").where(F.col("n") > max_ratio * F.col("n_pages")).groupBy("host").agg(
         F.collect_list("line").alias("frequent"))
-    found = pages.join(frequent, "host", "left").select(
+    found = pages.join(stored(frequent, "frequent-lines"), "host", "left").select(
         "page", lines.alias("lines"),
         F.array_intersect(_line_keys(lines), F.coalesce("frequent", F.array().cast("array<bigint>"))).alias("drop"))
     kept = F.when(F.size("drop") <= 0, F.col("lines")).otherwise(F.filter("lines", lambda x: ~F.coalesce(
