@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from railyard.operators.ordered import hour_chunk_of_ts, with_running_sum
+from railyard.session import written
 
 
 def with_refusal(times: DataFrame, outages: DataFrame) -> DataFrame:
@@ -103,12 +104,14 @@ class BacklogReplayer:
 
     Entries are written in chunks of consecutive ``replay_pos``; a chunk is
     acknowledged only after its write succeeds, so a rerun after a failure
-    resumes with the first unacknowledged chunk. Rejected entries are kept in
-    ``rejected`` for inspection.
+    resumes with the first unacknowledged chunk. ``write`` gets the rows and
+    the chunk's first position; it must replace an earlier write of the same
+    position, so that a chunk repeated after a crash is stored once. Rejected
+    entries are kept for inspection.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame], None],
-                 chunk_rows: int = 1_000_000):
+    def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame, int], None],
+                 chunk_rows: int = 100_000_000):
         self.spark = spark
         self.write = write
         self.chunk_rows = chunk_rows
@@ -122,18 +125,21 @@ class BacklogReplayer:
             return 0
 
     def run(self, replay: DataFrame) -> int:
-        """Replay every entry of ``replay`` (the backlog_replay result); returns entries written."""
+        """Replay every entry of ``replay`` (with ``replay_pos`` and ``outcome``); returns entries written."""
+        replay = written(replay, "backlog-entries")  # each chunk then reads its own rows only
         replay.where(F.col("outcome") == "rejected").write.mode("overwrite").parquet(self.rejected_path)
         done = self.acknowledged_through()
         total = replay.agg(F.max("replay_pos")).first()[0] or 0
-        written = 0
         start = done + 1
         while start <= total:
             end = min(start + self.chunk_rows - 1, total)
-            chunk = replay.where(F.col("replay_pos").between(start, end)).drop("outcome")
-            self.write(chunk.repartitionByRange("replay_pos").sortWithinPartitions("replay_pos"))
+            chunk = replay.where(F.col("replay_pos").between(start, end))
+            self.write(chunk.repartitionByRange("replay_pos").sortWithinPartitions("replay_pos"), start)
             self.spark.createDataFrame([(start, end)], "start long, through long").write.mode("append").parquet(
                 self.acks_path)
-            written += end - start + 1
             start = end + 1
-        return written
+        return total - done
+
+    def rejected(self) -> DataFrame:
+        """Entries that could not be read."""
+        return self.spark.read.parquet(self.rejected_path)

@@ -26,6 +26,11 @@ def _is_number(t: Column) -> Column:
     return t.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
+def allow_repeated_keys(df: DataFrame) -> None:
+    """Let the session read JSON objects that repeat a key; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_object(text: Column) -> Column:
     """``text`` as a variant if it is exactly one JSON object, else null.
 
@@ -39,13 +44,18 @@ def json_object(text: Column) -> Column:
     return F.when(alone & ended & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+MESSAGE_KEY = ["topic_partition", "msg_offset"]
+
+
+def decode_messages(messages: DataFrame, unique: bool = True) -> DataFrame:
     """One row per distinct (topic_partition, msg_offset) with the parsed event fields.
 
     Adds ``is_object`` and the event columns train_id, route_id, latitude,
-    longitude, current_status, current_stop_id and event_epoch.
+    longitude, current_status, current_stop_id and event_epoch. With ``unique``
+    off, repeated messages stay, for callers that drop them after filtering.
     """
-    distinct = messages.dropDuplicates(["topic_partition", "msg_offset"])
+    allow_repeated_keys(messages)
+    distinct = messages.dropDuplicates(MESSAGE_KEY) if unique else messages
     text = F.make_valid_utf8(F.col("value").cast("string"))
     parsed = distinct.withColumn("_text", text).withColumn("_v", json_object(F.col("_text")))
     v = F.col("_v")

@@ -23,6 +23,8 @@ aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ JOIN_KEYS = ["_cx", "_cy", "_tb"]
 SUB_KEY_ROWS = 20_000
 
 
-def split_keys(r: DataFrame, p: DataFrame, sub_key_rows: int = SUB_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+def split_keys(r: DataFrame, p: DataFrame, keys: list[str], sub_key_rows: int) -> tuple[DataFrame, DataFrame]:
     """Add ``_part`` to both sides so that no join key holds more than its share of the work.
 
     A key with n candidate rows gets ceil(n / sub_key_rows) parts: each row of
@@ -51,10 +53,10 @@ def split_keys(r: DataFrame, p: DataFrame, sub_key_rows: int = SUB_KEY_ROWS) ->
     written to the table of parts, which Spark broadcasts if it is small.
     """
     parts = F.ceil(F.count(F.lit(1)) / F.lit(sub_key_rows))
-    split = written(p.groupBy(*JOIN_KEYS).agg(parts.alias("_parts")).where("_parts > 1"), "proximity_parts")
-    r = r.join(split, JOIN_KEYS, "left").withColumn(
+    split = written(p.groupBy(*keys).agg(parts.alias("_parts")).where("_parts > 1"), "proximity_parts")
+    r = r.join(split, keys, "left").withColumn(
         "_part", F.pmod(F.xxhash64("seq", "lon", "lat"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
-    p = p.join(split, JOIN_KEYS, "left").withColumn(
+    p = p.join(split, keys, "left").withColumn(
         "_part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
     return r, p
 
@@ -66,13 +68,14 @@ def newest_arrival_us(rows: DataFrame) -> int | None:
 
 def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS,
                     horizon_s: int = HORIZON_S, newest_us: int | None = None,
-                    sub_key_rows: int = SUB_KEY_ROWS) -> DataFrame:
+                    sub_key_rows: int = SUB_KEY_ROWS, match: Sequence[str] = ()) -> DataFrame:
     """All (r, p) pairs where p counts toward r's proximity score.
 
     Columns: seq, lon, lat, train_id, batch_ts (of r) and near_seq, near_lon,
     near_lat, near_train_id, near_batch_ts, near_weight, distance (of p).
     ``near_weight`` is p's ``weight`` column (its multiplicity) when present,
-    else 1. Rows repeated in the inputs give repeated pairs.
+    else 1. Rows repeated in the inputs give repeated pairs. Columns named in
+    ``match`` must be equal on both sides; they join the keys and the result.
     """
     if newest_us is None:
         newest_us = newest_arrival_us(r_rows)
@@ -83,7 +86,7 @@ def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS
     reach = radius + _EPS
 
     r = (
-        r_rows.select(*POINT_COLS)
+        r_rows.select(*POINT_COLS, *match)
         .withColumn("_bus", F.unix_micros("batch_ts"))
         .withColumn("_tb", F.floor(F.col("_bus") / bucket_us))
         .withColumn("_cx", F.explode(F.sequence(F.floor((F.col("lon") - reach) / CELL),
@@ -102,6 +105,7 @@ def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS
             F.col("train_id").alias("near_train_id"), F.col("lon").alias("near_lon"),
             F.col("lat").alias("near_lat"), F.col("event_timestamp").alias("near_event_timestamp"),
             (F.col("weight") if "weight" in p_rows.columns else F.lit(1).cast("long")).alias("near_weight"),
+            *match,
         )
         .withColumn("_lo", p_lo).withColumn("_hi", p_hi)
         .where(F.col("_hi") >= F.col("_lo"))
@@ -114,14 +118,16 @@ def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS
         (F.col("near_batch_ts") == F.col("batch_ts")) & (F.col("near_seq") < F.col("seq")))
     recent = F.unix_micros("near_event_timestamp") > F.col("_bus") - horizon_us
     distance = planar_distance(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat"))
-    r, p = split_keys(r, p, sub_key_rows)
+    keys = [*JOIN_KEYS, *match]
+    r, p = split_keys(r, p, keys, sub_key_rows)
     return (
-        r.join(p, [*JOIN_KEYS, "_part"])
+        r.join(p, [*keys, "_part"])
         .where(earlier & (F.col("near_train_id") != F.col("train_id")) & recent)
         .withColumn("distance", distance)
         .where(F.col("distance") <= F.lit(radius))
         .select("seq", "lon", "lat", "train_id", "batch_ts",
-                "near_seq", "near_lon", "near_lat", "near_train_id", "near_batch_ts", "near_weight", "distance")
+                "near_seq", "near_lon", "near_lat", "near_train_id", "near_batch_ts", "near_weight", "distance",
+                *match)
     )
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators.delivery import with_refusal
-from railyard.operators.messages import json_object
+from railyard.operators.delivery import BacklogReplayer, with_refusal
+from railyard.operators.graph import RoundTables
+from railyard.operators.messages import allow_repeated_keys, json_object
 from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value, with_running_sum
-from railyard.session import materialize
+from railyard.session import materialize, run_dir
 from railyard.sources.tables import read_table
 
 
@@ -25,16 +26,35 @@ def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
     backlog oldest first and then writes itself, so a row is delivered by the
     first accepted micro-batch at or after its own, and delivery order is
     arrival order.
+
+    All micro-batches are handled in a few ordered writes. The run folder keeps
+    ``backlog`` (spooled rows), ``store`` (delivered rows), ``acks`` (spooled
+    micro-batches marked delivered once the store was written) and ``depth``
+    (backlog rows after each micro-batch). The result is read from the store
+    and from what still waits in the backlog.
     """
+    tables = RoundTables(spark, "failover_delivery")
+    chunk = hour_chunk_of_ts(F.col("batch_ts"))
     b = micro_batches(spark, folder).withColumn("_ok", F.when(~F.col("failed"), F.col("batch_ts"))) \
         .withColumn("_k", F.lit(0))
-    b = with_next_value(b, ["_k"], ["batch_ts"], hour_chunk_of_ts(F.col("batch_ts")), "_ok", "delivered_at")
-    rows = read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts")
-    d = rows.join(b.select("batch_ts", "delivered_at"), "batch_ts").withColumn(
-        "_one", F.when(F.col("delivered_at").isNotNull(), 1).otherwise(0))
-    ranked = global_running_sum(d, ["batch_ts", "seq"], "_one", "_pos")
-    return ranked.select("seq", "batch_ts", "delivered_at",
-                         F.when(F.col("delivered_at").isNotNull(), F.col("_pos")).cast("long").alias("delivery_rank"))
+    b = materialize(with_next_value(b, ["_k"], ["batch_ts"], chunk, "_ok", "delivered_at").select(
+        "batch_ts", "rows", "failed", "delivered_at"))
+    rows = read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts").join(
+        b.select("batch_ts", "failed", "delivered_at"), "batch_ts")
+    backlog = tables.save(rows.where("failed").drop("failed"), "backlog", 0)
+    drained = backlog.where("delivered_at is not null")
+    store = tables.save(global_running_sum(
+        rows.where("not failed").drop("failed").unionByName(drained), ["batch_ts", "seq"], F.lit(1), "delivery_rank"),
+        "store", 0)
+    acks = tables.save(drained.select("batch_ts", "delivered_at").distinct(), "acks", 0)
+    waiting = b.withColumn("_drain", F.coalesce(F.unix_micros("delivered_at"), F.lit(-1))).withColumn(
+        "_spooled", F.when(F.col("failed"), F.col("rows")).otherwise(0))
+    depth = with_running_sum(waiting, ["_drain"], ["batch_ts"], chunk, "_spooled", "_waiting")
+    tables.save(depth.select("batch_ts", F.when(F.col("failed"), F.col("_waiting")).otherwise(0).alias("backlog_rows")),
+                "depth", 0)
+    left = backlog.join(acks.select("batch_ts"), "batch_ts", "left_anti").withColumn("delivery_rank", F.lit(None))
+    columns = ["seq", "batch_ts", "delivered_at", F.col("delivery_rank").cast("long").alias("delivery_rank")]
+    return store.select(columns).unionByName(left.select(columns))
 
 
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +124,7 @@ _STRINGS = ("train_id", "route_id", "current_status", "current_stop_id", "event_
 
 def parse_backlog_records(entries: DataFrame) -> DataFrame:
     """Parse spooled staging records; adds the staging columns and ``readable``."""
+    allow_repeated_keys(entries)
     v = json_object(F.col("record"))
     is_object = v.isNotNull()
 
@@ -126,8 +147,26 @@ def parse_backlog_records(entries: DataFrame) -> DataFrame:
 
 
 def backlog_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay of the existing backlog in FIFO order, once per entry, rejecting unreadable ones."""
-    spool = read_table(spark, folder, "spool_entries")
+    """Replay the existing backlog into a staging table in FIFO order, once per entry.
+
+    Returns what the staging table holds afterwards, and the entries that were
+    rejected because they cannot be read.
+    """
+    state = run_dir(spark, "backlog_replay")
+
+    def store(chunk: DataFrame, first: int) -> None:
+        chunk.write.mode("overwrite").parquet(f"{state}/staging/first={first}")
+
+    replayer = BacklogReplayer(spark, state, store)
+    replayed = replayer.run(replay_order(read_table(spark, folder, "spool_entries")))
+    rejected = replayer.rejected()
+    if not replayed:
+        return rejected
+    return spark.read.parquet(f"{state}/staging").select(rejected.columns).unionByName(rejected)
+
+
+def replay_order(spool: DataFrame) -> DataFrame:
+    """Each distinct entry of a backlog, parsed, with its place in the replay or its rejection."""
     entries = spool.groupBy("batch_id", "record").agg(F.min("list_pos").alias("list_pos"))
     parsed = parse_backlog_records(entries).withColumn("_ok", F.col("readable").cast("int"))
     ranked = _running_position(parsed, "list_pos", "_replay", weight="_ok")

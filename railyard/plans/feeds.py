@@ -11,7 +11,9 @@ from railyard.operators.enrich import kept_positions
 from railyard.operators.graph import RoundTables
 from railyard.operators.scoring import score_rows
 from railyard.operators.zones import ZoneSet
+from railyard.session import run_dir, written
 from railyard.sources.tables import read_table
+from railyard.sources.topics import publish
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,14 +23,17 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 def realtime_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle events decoded from usable downloads, each with its JSON topic message.
 
-    All four feeds land in one result (duplicates kept); publish it with
-    ``railyard.sources.topics.publish``.
+    All four feeds land in one result (duplicates kept). The messages are
+    published as text files in the run's folder; a service gives
+    ``railyard.sources.topics.publish`` the servers of its topic instead.
     """
     events = feeds.vehicle_events(feeds.usable_entities(_classified(spark, folder)))
-    return events.select(
+    events = written(events.select(
         "snapshot_id", F.col("entity_index").cast("int").alias("entity_index"), "train_id", "route_id",
         "latitude", "longitude", "current_status", "current_stop_id", "event_epoch",
-        feeds.event_json(events).alias("value"))
+        feeds.event_json(events).alias("value")), "realtime_feed_ingest")
+    publish(events, path=run_dir(spark, "vehicle-topic"))
+    return events
 
 
 def snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.operators import messages
+from railyard.session import written
 from railyard.sources.tables import read_table
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic messages that cannot become fact rows, with the first reason."""
-    decoded = messages.decode_messages(read_table(spark, folder, "feed_messages"))
-    return decoded.withColumn("reason", messages.quarantine_reason()).where(F.col("reason").isNotNull()).select(
-        "topic_partition", "msg_offset", "received_at", "reason")
+    """Topic messages that cannot become fact rows, with the first reason.
+
+    They are written with their raw bytes to a side table of the run.
+    """
+    decoded = messages.decode_messages(read_table(spark, folder, "feed_messages"), unique=False)
+    rejected = decoded.withColumn("reason", messages.quarantine_reason()).where(F.col("reason").isNotNull()).select(
+        "topic_partition", "msg_offset", "received_at", "reason", "value").dropDuplicates(messages.MESSAGE_KEY)
+    return written(rejected, "message_quarantine").drop("value")
 
 
 def scored_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,21 +45,21 @@ def test_outage_spools_and_drains_in_order(spark, sf001):
 
 def test_backlog_replay_resumes_after_failure(spark, sf001):
     from railyard.operators.delivery import BacklogReplayer
-    from railyard.plans.delivery import backlog_replay
+    from railyard.plans.delivery import replay_order
 
     work = tempfile.mkdtemp(prefix="replay-")
     out = os.path.join(work, "store")
     calls = {"n": 0, "fail_at": 2}
 
-    def store(df):
-        # A made-up staging store that fails on its second write.
+    def store(df, first):
+        # A made-up staging store that fails after its second write, before the acknowledgement.
         calls["n"] += 1
+        df.write.mode("overwrite").parquet(f"{out}/first={first}")
         if calls["n"] == calls["fail_at"]:
             raise ConnectionError("store refused the write")
-        df.write.mode("append").parquet(out)
 
-    replay = backlog_replay(spark, sf001)
-    replayer = BacklogReplayer(spark, os.path.join(work, "state"), store, chunk_rows=40)
+    replay = replay_order(read_table(spark, sf001, "spool_entries"))
+    replayer = BacklogReplayer(spark, os.path.join(work, "state"), store, chunk_rows=200)
     try:
         replayer.run(replay)
     except ConnectionError:

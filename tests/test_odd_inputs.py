@@ -7,7 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from railyard.functions.geometry import wkt_rings
-from railyard.operators.messages import json_object
+from railyard.operators.messages import allow_repeated_keys, json_object
 from railyard.plans.history import live_view_as_of_hours
 
 
@@ -22,10 +22,11 @@ def test_polygon_of_many_points(spark):
 
 def test_exactly_one_json_object(spark):
     texts = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1},"end":{}',
-             "[1]", "null", "", "{"]
+             "[1]", "null", "", "{", '{"a":1,"a":2}']
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    allow_repeated_keys(df)
     found = df.select("i", json_object(F.col("t")).isNotNull().alias("ok")).orderBy("i").collect()
-    assert [r.ok for r in found] == [True, True] + [False] * 8
+    assert [r.ok for r in found] == [True, True] + [False] * 8 + [True]
 
 
 def test_live_view_without_a_full_hour(spark, sf001, tmp_path):

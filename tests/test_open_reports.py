@@ -10,6 +10,7 @@ from collections import defaultdict
 import helpers
 import pyarrow.parquet as pq
 
+from railyard.plans.history import live_view_as_of_hours
 from railyard.plans.network import transfer_connections
 from railyard.plans.stops import CLUSTER_CELL, stop_position_clustering
 from railyard.plans.trains import _reports, dwells
@@ -80,3 +81,15 @@ def test_second_platform_is_a_second_cluster(spark, tmp_path):
     helpers.stops(spark, [("S1N", "One", 40.754, -73.98, 0, None)]).write.parquet(str(tmp_path / "stops.parquet"))
     got = stop_position_clustering(spark, str(tmp_path)).orderBy("cluster_rank").collect()
     assert [(r.cluster_rank, r.cluster_reports, r.reports, r.suggestion) for r in got] == [(1, 3, 5, "ok"), (2, 2, 5, "ok")]
+
+
+def test_live_view_over_a_month_of_silence(spark, tmp_path):
+    # Made-up reports: B's last one is stale on arrival; nothing arrives for 30 days after the first minutes.
+    month = 30 * 86400
+    rows = [(1, 0, "A", "R", 40.75, -73.98, "STOPPED_AT", "S", 0), (2, 700, "B", "R", 40.75, -73.98, "STOPPED_AT", "S", 50),
+            (3, 900, "C", "R", 40.75, -73.98, "STOPPED_AT", "S", 890), (4, month + 900, "A", "R", 40.75, -73.98, "STOPPED_AT", "S", month)]
+    helpers.positions(spark, rows).write.parquet(str(tmp_path / "vehicle_positions.parquet"))
+    helpers.stops(spark).write.parquet(str(tmp_path / "stops.parquet"))
+    helpers.zones(spark, [helpers.ZONE_ONE]).write.parquet(str(tmp_path / "zones.parquet"))
+    got = live_view_as_of_hours(spark, str(tmp_path)).groupBy("train_id").count().collect()
+    assert {r.train_id: r["count"] for r in got} == {"C": 720}
