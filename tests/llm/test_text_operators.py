@@ -102,3 +102,15 @@ def test_site_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("n_lines", F.lit("x"))
     found = {r.doc_id: (r.text, r.n_dropped) for r in site_lines.drop_site_boilerplate(docs).collect()}
     assert found == {**{i: (f"\nown {i}\nown {i}", 1) for i in range(5)}, 9: ("menu", 0), 10: (None, 0), 11: ("", 0)}
+
+
+def test_copied_text_is_no_boilerplate(spark):
+    rng = random.Random(5)
+    line = lambda: " ".join(f"w{rng.randrange(10_000)}" for _ in range(30))
+    text = [line() for _ in range(8)]
+    rows = [(i, "\n".join(["menu", *text])) for i in range(10)]  # equal copies
+    rows += [(i, "\n".join(["menu", *text[:i % 8], text[i % 8] + " edited", *text[i % 8 + 1:]])) for i in range(10, 20)]
+    rows += [(i, "\n".join(["menu", *[line() for _ in range(8)]])) for i in range(20, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    found = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(docs).collect()}
+    assert found == {i: text.removeprefix("menu\n") for i, text in rows}
