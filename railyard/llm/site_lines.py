@@ -56,9 +56,9 @@ def _counted_pages(pages: DataFrame, lines: Column) -> DataFrame:
     return texts.join(first_of_copies(texts.select("id", "bands")), "id", "left_semi").select("host", "lines")
 
 
-def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1,
+def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01,
                           min_pages: int = 3) -> DataFrame:
-    """Drop the lines that more than ``max_ratio`` of their host's pages contain.
+    """Drop the lines that at least ``max_ratio`` of their host's pages contain.
 
     A line counts once per page, and pages that are copies of each other, with
     or without small edits, count as one page: a text does not become
@@ -83,7 +83,7 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "t
     totals = counted.groupBy("host").agg(F.count("*").alias("n_pages"))
     counts = counted.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(
         F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    frequent = counts.join(totals, "host").where(F.col("n") > max_ratio * F.col("n_pages")).groupBy("host").agg(
+    frequent = counts.join(totals, "host").where(F.col("n") >= max_ratio * F.col("n_pages")).groupBy("host").agg(
         F.collect_list("line").alias("frequent"))
     found = pages.join(stored(frequent, "frequent-lines"), "host", "left").select(
         "page", lines.alias("lines"),

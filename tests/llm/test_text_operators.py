@@ -114,3 +114,9 @@ def test_copied_text_is_no_boilerplate(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
     found = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(docs).collect()}
     assert found == {i: text.removeprefix("menu\n") for i, text in rows}
+
+
+def test_lines_on_few_pages_of_a_large_host(spark):
+    rows = [(i, f"own text of page {i}" + "\nshare this page" * (i % 50 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    assert site_lines.drop_site_boilerplate(docs).where("n_dropped > 0").count() == 20
