@@ -56,6 +56,17 @@ def test_near_duplicates_catch_edits_and_spare_the_rest(spark):
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_copies_in_a_large_group(spark):
+    rng = random.Random(6)
+    text = lambda: [f"w{rng.randrange(100_000)}" for _ in range(400)]
+    base = text()
+    edited = [[f"new{copy}x{i}" if i % 50 == 25 else w for i, w in enumerate(base)] for copy in range(5)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([base] * 95 + edited + [text() for _ in range(200)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # the edited ones are 0.82 similar to the base
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: 0 if i < 100 else i for i, _ in rows}
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Invented texts; "zorgle" stands for an insult, upper case for junk.
     rng = random.Random(4)
