@@ -67,6 +67,16 @@ def test_near_copies_in_a_large_group(spark):
     assert found == {i: 0 if i < 100 else i for i, _ in rows}
 
 
+def test_one_row_of_repeated_rows_is_kept(spark):
+    rows = [(1, "one text of six words here"), (2, "another text of six words there"), (3, None),
+            (None, "a text without any id at all")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("clash"))
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 4
+    assert {tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()} == {(*r, "clash") for r in rows}
+    assert near_duplicates.drop_near_duplicates(docs).count() == 4
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Invented texts; "zorgle" stands for an insult, upper case for junk.
     rng = random.Random(4)
