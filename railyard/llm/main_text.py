@@ -33,9 +33,10 @@ BOILERPLATE_WORDS = set("ad ads advert advertisement advertising alert banner br
                         "replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar "
                         "widget".split())
 CONTENT_WORDS = set("article content entry main post story".split())
+WHOLE_PAGE = {"html", "body", "main"}  # their names describe the page's layout, not their purpose
 HEADS = {"header", "masthead"}  # boilerplate outside an article, its title inside
 
-MARK, MOST_TEXT = 6.0, 3.0  # evidence, as log odds, of a container's purpose, and at most of a block's own text
+MARK, MOST_TEXT = 4.0, 3.0  # evidence, as log odds, of a container's purpose, and at most of a block's own text
 NEIGHBOURS, SIBLINGS = 0.6, 0.3  # costs of parting adjacent blocks, and the nearest blocks of one container
 SAMPLE_PAGES = 4000  # pages whose marked blocks teach the classifier
 # The weights used where no page has marked blocks: constant, log length, share of links, sentence end, heading.
@@ -52,8 +53,10 @@ class Block(NamedTuple):
 class _Blocks(HTMLParser):
     """Collects the text blocks of a page."""
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers  # numbers of containers around the article, which are no boilerplate
+        self.inner: set[int] = set()  # containers for content inside boilerplate
         self.blocks: list[Block] = []
         self.open = [("", 0, 0)]  # tag, mark, number
         self.number, self.unseen, self.heading, self.links = 0, "", 0, 0
@@ -103,13 +106,16 @@ class _Blocks(HTMLParser):
     def _mark(self, tag: str, attrs: list) -> int:
         around = self.open[-1][1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        words = set(re.findall("[a-z]+", names.lower())) if names else set()
-        if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
-            return -1
-        if tag in HEADS or words & HEADS:
-            return around or -1
-        if around >= 0 and (tag in CONTENT_TAGS or words & CONTENT_WORDS):
-            return 1
+        words = set(re.findall("[a-z]+", names.lower())) if names and tag not in WHOLE_PAGE else set()
+        if self.number not in self.wrappers:
+            if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
+                return -1
+            if tag in HEADS or words & HEADS:
+                return around or -1
+        if tag in CONTENT_TAGS or words & CONTENT_WORDS:
+            if around >= 0:
+                return 1
+            self.inner.add(self.number)
         return around
 
     def end_block(self) -> None:
@@ -122,12 +128,36 @@ class _Blocks(HTMLParser):
 
 
 def blocks_of(html: str | None) -> list[Block]:
-    """The text blocks of ``html`` in page order, with references decoded and white space joined."""
-    parser = _Blocks()
-    parser.feed((html or "").replace("<![", "<! ["))  # browsers take these sections for comments as well
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    """The text blocks of ``html`` in page order, with references decoded and white space joined.
+
+    A container marked as boilerplate may wrap the article itself, as a form or
+    a layout's class around the page does. It then loses its mark.
+    """
+    def parse(wrappers: frozenset[int]) -> _Blocks:
+        parser = _Blocks(wrappers)
+        parser.feed((html or "").replace("<![", "<! ["))  # browsers take these sections for comments as well
+        parser.close()
+        parser.end_block()
+        return parser
+
+    parser = parse(frozenset())
+    wrappers = _wrappers(parser.blocks, parser.inner) if parser.inner else frozenset()
+    return parse(wrappers).blocks if wrappers else parser.blocks
+
+
+def _wrappers(blocks: list[Block], inner: set[int]) -> frozenset[int]:
+    """The containers around the one of ``inner`` that has more text than all marked content and a third of the page's."""
+    size, around, marked, total = defaultdict(float), {}, 0.0, 0.0
+    for block in blocks:
+        own = len(block.text) * (1 - block.features[1])  # without links
+        total += own
+        marked += own * (block.mark > 0)
+        for at, number in enumerate(block.place):
+            if number in inner:
+                size[number] += own
+                around[number] = block.place[:at]
+    article = max(size, key=size.get, default=None)
+    return frozenset(around[article]) if article and size[article] > max(marked, total / 3) else frozenset()
 
 
 def smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:

@@ -97,6 +97,14 @@ def test_main_text_of_odd_pages(spark):
     assert texts == {1: "Title & more\nFirst para.\nSecond one.", 2: "", 3: "", 4: texts[4]}
 
 
+@pytest.mark.parametrize("around", ['<body class="single has-sidebar">{}</body>', '<main class="with-sidebar">{}</main>',
+                                    "<form>{}</form>", '<div class="with-sidebar"><div>{}</div></div>'])
+def test_main_text_inside_a_marked_container(around):
+    text = "The river rose over night and the lower bridge was closed. " * 4
+    page = around.format(f"<nav><a>Home</a></nav><article><p>{text}</p><p>{text}</p></article><footer>Imprint</footer>")
+    assert main_text.main_text(page, main_text.PLAIN_WEIGHTS) == "\n".join([text.strip()] * 2)
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"menu\n\nown {i}\nown {i}") for i in range(5)] + [(9, None, "menu"), (10, "a", None), (11, "a", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("n_lines", F.lit("x"))
