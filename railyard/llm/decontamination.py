@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railyard.llm.storage import stored
 from railyard.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -68,7 +69,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     """Find the word windows of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     A window is ``window`` consecutive words of an item, or all words of a
-    shorter one. Returns per document ``doc_id``, ``n_words``, ``hits`` (runs
+    shorter one. Returns per row of ``docs`` ``doc_id``, ``n_words``, ``hits`` (runs
     of words inside occurrences, as start and end) and ``items`` (ids, as text,
     of the items found). Null and empty texts have no words, and items
     without words or without an id find nothing. Other columns are ignored.
@@ -80,6 +81,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
         "item is not null and text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BENCHMARK_BYTES))
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    if blocks > 1:  # ids may repeat or be null, so the blocks' results meet by row
+        rows = stored(rows, "documents")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     found = None
     for block in range(blocks):
@@ -90,23 +94,23 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
             searches = searches_for(texts.value, window)
             for batch in batches:
                 rows = []
-                for doc, text in zip(batch["doc_id"], batch["text"]):
+                for row, doc, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                     words, hits, seen = words_of(text), [], set()
                     for one in searches:
                         for start, ids in one.find(words):
                             seen |= ids
                             hits.append((start, start + one.length))
-                    rows.append((doc, len(words), joined(hits), sorted(seen)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "hits", "items"])
+                    rows.append((row, doc, len(words), joined(hits), sorted(seen)))
+                yield pd.DataFrame(rows, columns=["row", "doc_id", "n_words", "hits", "items"])
 
-        part = docs.select("doc_id", "text").mapInPandas(
-            search, f"doc_id {doc_id}, n_words long, hits array<struct<start:long,end:long>>, items array<string>")
+        part = rows.mapInPandas(search, f"row long, doc_id {doc_id}, n_words long, "
+                                        "hits array<struct<start:long,end:long>>, items array<string>")
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
-        return found
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        return found.drop("row")
+    return found.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).drop("row")
 
 
 def joined(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -53,6 +53,17 @@ def test_decontamination_odd_rows(spark, monkeypatch):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 3, 5}
 
 
+def test_decontamination_of_repeated_ids(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "short item"), (1, "other words"), (None, "short item"), (None, "x")],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(8, "Short item!"), (9, "no such text")], "item_id long, text string")
+    for size in (decontamination.BENCHMARK_BYTES, 12):  # in one block and in several
+        monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", size)
+        found = decontamination.find_benchmark(docs, bench).collect()
+        assert sorted((r.doc_id or 0, r.n_words, r["items"]) for r in found) == [
+            (0, 1, []), (0, 2, ["8"]), (1, 2, []), (1, 2, ["8"])]
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
