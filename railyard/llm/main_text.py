@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,10 +33,13 @@ BOILERPLATE_WORDS = set("ad ads advert advertisement advertising alert banner br
                         "replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar "
                         "widget".split())
 CONTENT_WORDS = set("article content entry main post story".split())
+# Which open elements an opening one ends, and where the search for them stops.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
 WHOLE_PAGE = {"html", "body", "main"}  # their names describe the page's layout, not their purpose
 HEADS = {"header", "masthead"}  # boilerplate outside an article, its title inside
 
-MARK, MOST_TEXT = 4.0, 3.0  # evidence, as log odds, of a container's purpose, and at most of a block's own text
+MARK, MOST_TEXT = 3.0, 3.0  # evidence, as log odds, of a container's purpose, and at most of a block's own text
 NEIGHBOURS, SIBLINGS = 0.6, 0.3  # costs of parting adjacent blocks, and the nearest blocks of one container
 SAMPLE_PAGES = 4000  # pages whose marked blocks teach the classifier
 # The weights used where no page has marked blocks: constant, log length, share of links, sentence end, heading.
@@ -46,7 +49,9 @@ PLAIN_WEIGHTS = [-2.0, 0.6, -4.0, 1.0, 1.0]
 class Block(NamedTuple):
     text: str
     mark: int  # 1 in a container for content, -1 in one for boilerplate, else 0
-    place: tuple  # numbers of the containers around it
+    home: int  # number of the container it stands in
+    depth: int  # containers around it
+    shared: int  # of these, those that also hold the block before
     features: list[float]
 
 
@@ -59,6 +64,9 @@ class _Blocks(HTMLParser):
         self.inner: set[int] = set()  # containers for content inside boilerplate
         self.blocks: list[Block] = []
         self.open = [("", 0, 0)]  # tag, mark, number
+        self.n_open = Counter()  # by tag
+        self.around = [0]  # by number, the container around each
+        self.shared = 0
         self.number, self.unseen, self.heading, self.links = 0, "", 0, 0
         self.parts: list[str] = []
         self.linked = 0
@@ -74,7 +82,11 @@ class _Blocks(HTMLParser):
             self.links = 1
         elif tag in CONTAINERS:
             self.end_block()
+            if tag in ENDED_BY:
+                self._close(*ENDED_BY[tag])
             self.number += 1
+            self.n_open[tag] += 1
+            self.around.append(self.open[-1][2])
             self.open.append((tag, self._mark(tag, attrs), self.number))
         elif tag in BREAKS:
             self.end_block()
@@ -93,10 +105,20 @@ class _Blocks(HTMLParser):
             self.end_block()
         elif tag in CONTAINERS:
             self.end_block()
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
+            self._close({tag}, ())
+
+    def _close(self, tags: set[str], within: Collection[str]) -> None:
+        """End the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
+        if not any(self.n_open[tag] for tag in tags):
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at][0] in tags:
+                self.n_open.subtract(x[0] for x in self.open[at:])
+                del self.open[at:]
+                self.shared = min(self.shared, at)
+                break
+            if self.open[at][0] in within:
+                break
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -106,13 +128,15 @@ class _Blocks(HTMLParser):
     def _mark(self, tag: str, attrs: list) -> int:
         around = self.open[-1][1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        words = set(re.findall("[a-z]+", names.lower())) if names and tag not in WHOLE_PAGE else set()
+        names = [set(re.findall("[a-z]+", name)) for name in names.lower().split()] if tag not in WHOLE_PAGE else []
+        # "entry-content share-enabled" holds content, "entry-comments" does not.
+        content = tag in CONTENT_TAGS or any(name & CONTENT_WORDS and not name & BOILERPLATE_WORDS for name in names)
         if self.number not in self.wrappers:
-            if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
+            if tag in BOILERPLATE_TAGS or not content and any(name & BOILERPLATE_WORDS for name in names):
                 return -1
-            if tag in HEADS or words & HEADS:
+            if tag in HEADS or any(name & HEADS for name in names):
                 return around or -1
-        if tag in CONTENT_TAGS or words & CONTENT_WORDS:
+        if content:
             if around >= 0:
                 return 1
             self.inner.add(self.number)
@@ -123,7 +147,9 @@ class _Blocks(HTMLParser):
         if text:
             features = [np.log1p(len(text)), min(1.0, self.linked / len(text)), float(text[-1] in ".!?:\"”»…"),
                         float(self.heading)]
-            self.blocks.append(Block(text, self.open[-1][1], tuple(x[2] for x in self.open), features))
+            _, mark, home = self.open[-1]
+            self.blocks.append(Block(text, mark, home, len(self.open), self.shared, features))
+            self.shared = len(self.open)
         self.parts, self.linked, self.heading, self.links = [], 0, 0, 0
 
 
@@ -141,37 +167,39 @@ def blocks_of(html: str | None) -> list[Block]:
         return parser
 
     parser = parse(frozenset())
-    wrappers = _wrappers(parser.blocks, parser.inner) if parser.inner else frozenset()
+    wrappers = _wrappers(parser) if parser.inner else frozenset()
     return parse(wrappers).blocks if wrappers else parser.blocks
 
 
-def _wrappers(blocks: list[Block], inner: set[int]) -> frozenset[int]:
-    """The containers around the one of ``inner`` that has more text than all marked content and a third of the page's."""
-    size, around, marked, total = defaultdict(float), {}, 0.0, 0.0
-    for block in blocks:
+def _wrappers(parser: _Blocks) -> frozenset[int]:
+    """The containers around the inner one that has more text than all marked content and a third of the page's."""
+    size, marked, total = [0.0] * len(parser.around), 0.0, 0.0
+    for block in parser.blocks:
         own = len(block.text) * (1 - block.features[1])  # without links
         total += own
         marked += own * (block.mark > 0)
-        for at, number in enumerate(block.place):
-            if number in inner:
-                size[number] += own
-                around[number] = block.place[:at]
-    article = max(size, key=size.get, default=None)
-    return frozenset(around[article]) if article and size[article] > max(marked, total / 3) else frozenset()
+        size[block.home] += own
+    for number in range(len(size) - 1, 0, -1):  # what stands inside has a higher number
+        size[parser.around[number]] += size[number]
+    article = max(sorted(parser.inner), key=size.__getitem__)
+    if size[article] <= max(marked, total / 3):
+        return frozenset()
+    wrappers = []
+    while article:
+        article = parser.around[article]
+        wrappers.append(article)
+    return frozenset(wrappers)
 
 
 def smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Edges between adjacent blocks, the weaker the further apart in the tree, and between nearest siblings."""
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        home = block.place[-1]
         if i:
-            before = blocks[i - 1].place
-            shared = sum(a == b for a, b in zip(before, block.place))
-            edges.append((i - 1, i, NEIGHBOURS / (1 + len(before) + len(block.place) - 2 * shared)))
-        if last.get(home, i - 1) != i - 1:
-            edges.append((last[home], i, SIBLINGS))
-        last[home] = i
+            edges.append((i - 1, i, NEIGHBOURS / (1 + blocks[i - 1].depth + block.depth - 2 * block.shared)))
+        if last.get(block.home, i - 1) != i - 1:
+            edges.append((last[block.home], i, SIBLINGS))
+        last[block.home] = i
     return edges
 
 

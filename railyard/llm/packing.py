@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -17,6 +18,16 @@ from railyard.sources.tables import read_table
 END_ID = b"\0\0\0\0"  # token 0 ends each document
 PIECES_PER_TASK = 100_000
 WORDS_CACHED = 500_000
+# What a tokenizer must do to texts for ``WordEncoder`` to take them word by word.
+BY_WORD = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+            "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "post_processor": None,
+}
 
 
 class _Known(dict):
@@ -36,10 +47,12 @@ class _Known(dict):
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit bytes, with the ids of seen words kept.
 
-    The tokenizer never joins characters across a space or line break, so a
-    text's ids are the ids of its words one after another. It ignores case and
-    gives a full stop or comma after a letter its own token, so such forms of
-    an ASCII word share one entry of ``stems``.
+    A tokenizer with the rules ``BY_WORD`` never joins characters across a
+    space or line break, so a text's ids are the ids of its words one after
+    another. It ignores case and gives a full stop or comma after a letter its
+    own token, so such forms of an ASCII word share one entry of ``stems``.
+    Case counts in special tokens, which all begin with ``<``. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -47,23 +60,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        rules = json.loads(tokenizer_json)
+        self.by_word = all(rules.get(part) == rule for part, rule in BY_WORD.items()) and all(
+            token["content"][0] == "<" and " " not in token["content"] and "\n" not in token["content"]
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"]) for token in rules["added_tokens"])
         self.words = _Known(self._word)
         self.stems = _Known(self._stem)
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self._ids(text)
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _word(self, word: str) -> bytes:
-        stem = word.lower() if word.isascii() else word
-        if stem[-1] in ".," and stem[-2:-1].isalpha():
+        stem = word.lower() if word.isascii() and "<" not in word else word
+        # In lower case a letter may end in a mark that is none, and joins what follows.
+        if stem[-1] in ".," and stem[-2:-1].lower()[-1:].isalpha():
             return self.stems[stem[:-1]] + self.stems[stem[-1]]
         return self.stems[stem]
 
     def _stem(self, stem: str) -> bytes:
         if stem.isascii() and stem.isalpha():  # lower-case letters need no normalising or splitting
             ids = [token.id for token in self.model.tokenize(stem)]
-        else:
-            ids = self.tokenizer.encode(stem, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return self._ids(stem)
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
 

@@ -2,67 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.copies import first_of_copies
 from railyard.llm.storage import stored
 from railyard.sources.tables import read_table
 
-BANDS, BAND_LINES = 5, 4  # a page's sketch: bands of sampled lines
-START_CHARS = 24  # of a line, by which the sketch knows it, so that most edits inside leave it the same
+BANDS, BAND_LINES = 16, 3  # a page's sketch, which only names the pages to compare
+COPY_LINES = 0.8  # share of their distinct lines that copies have in common
 
 
 def _line_keys(lines: Column) -> Column:
-    """One number per line, blank at its ends or not; blank lines have none."""
-    return F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of ``value``, which is computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    """One number per distinct line, blank at its ends or not; blank lines have none."""
+    keys = F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
+    return F.coalesce(F.array_compact(F.array_distinct(keys)), F.array().cast("array<bigint>"))
 
 
 def _bands(host: Column, lines: Column) -> Column:
-    """Hashes of a page's sampled lines; pages of one host that share most of their text share one of them.
+    """Hashes of a page's sampled lines; two pages of one host with most lines in common share at least one."""
+    sample = lambda i: F.array_min(F.transform(lines, lambda x: F.xxhash64(x, i)))
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+        host, band, *[sample(band * BAND_LINES + row) for row in range(BAND_LINES)]))
 
-    A line is sampled with a chance equal to its share of the page's text, so
-    pages that have only short lines in common rarely share a band.
-    """
-    known = F.transform(F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != ""), lambda x: F.struct(
-        F.xxhash64(F.substring(x, 1, START_CHARS)).alias("key"), F.length(x).alias("size")))
 
-    def sample(known: Column, i: Column) -> Column:
-        chance = lambda x: (F.shiftrightunsigned(F.xxhash64(x["key"], i), 11) + 1) / F.lit(2.0 ** 53)
-        return F.array_max(F.transform(known, lambda x: F.struct(
-            (F.log(chance(x)) / x["size"]).alias("rank"), x["key"].alias("key"))))["key"]
+def _counted_pages(pages: DataFrame) -> DataFrame:
+    """``host`` and distinct ``lines``, as numbers, of one page from each group of copies.
 
-    samples = _with(known, lambda known: F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS * BAND_LINES - 1)), lambda i: sample(known, i)))
-    return _with(samples, lambda samples: F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
-        host, band, F.slice(samples, band * BAND_LINES + 1, BAND_LINES))))
-
-
-def _counted_pages(pages: DataFrame, lines: Column) -> DataFrame:
-    """``host`` and distinct ``lines``, as numbers, of one page from each group of copies."""
-    keys = F.array_compact(F.array_distinct(_line_keys(lines)))
-    texts = pages.select("host", F.coalesce(keys, F.array().cast("array<bigint>")).alias("lines"),
-                         F.coalesce(lines, F.array().cast("array<string>")).alias("text"))
-    texts = texts.select("host", "lines", F.xxhash64("host", "lines").alias("id"),
-                         _bands(F.col("host"), F.col("text")).alias("bands"))
-    texts = stored(texts.groupBy("id").agg(*[F.first(c).alias(c) for c in ("host", "lines", "bands")]), "page-lines")
-    return texts.join(first_of_copies(texts.select("id", "bands")), "id", "left_semi").select("host", "lines")
+    Equal sets of lines are one text. Another text is a copy if one with more
+    equal pages, or as many and a smaller id, shares a band and enough lines
+    with it. Each band's texts meet only the first of them.
+    """
+    texts = pages.withColumn("id", F.xxhash64("host", F.array_sort("lines"))).groupBy("id").agg(
+        F.first("host").alias("host"), F.first("lines").alias("lines"), F.count("*").alias("n"))
+    texts = stored(texts.withColumn("bands", _bands(F.col("host"), F.col("lines"))), "page-lines")
+    rank = F.struct((-F.col("n")).alias("n"), "id").alias("rank")
+    bands = texts.select(rank, F.explode("bands").alias("band"))
+    first = bands.groupBy("band").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = bands.join(first.select("band", "first"), "band").where("rank != first").select(
+        F.col("rank.id").alias("id"), F.col("first.id").alias("first")).distinct()
+    ours, theirs = texts.select("id", "lines"), texts.select(F.col("id").alias("first"), F.col("lines").alias("others"))
+    copies = pairs.join(ours, "id").join(theirs, "first").where(
+        F.size(F.array_intersect("lines", "others")) >= COPY_LINES * F.greatest(F.size("lines"), F.size("others")))
+    return texts.join(copies.select("id").distinct(), "id", "left_anti").select("host", "lines")
 
 
 def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01,
                           min_pages: int = 3) -> DataFrame:
     """Drop the lines that at least ``max_ratio`` of their host's pages contain.
 
-    A line counts once per page, and pages that are copies of each other, with
-    or without small edits, count as one page: a text does not become
-    boilerplate by being copied. Lines on fewer than ``min_pages`` pages stay,
+    A line counts once per page, and pages that have at least ``COPY_LINES`` of
+    their lines in common count as one page: a text does not become boilerplate
+    by being copied. Lines on fewer than ``min_pages`` pages stay,
     so small hosts keep their own text. Blank lines are never dropped. Pages
     without a host form one host; a null text stays null and an empty one
     empty. A page that consists of boilerplate alone keeps an empty text.
@@ -79,7 +69,7 @@ def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "t
     page = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("n_lines", "n_dropped")])
     pages = pages.select(page.alias("page"), F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"))
     lines = F.split(F.col("page")[text], "\n", -1)
-    counted = stored(_counted_pages(pages, lines), "counted-pages")
+    counted = stored(_counted_pages(pages.select("host", _line_keys(lines).alias("lines"))), "counted-pages")
     totals = counted.groupBy("host").agg(F.count("*").alias("n_pages"))
     counts = counted.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(
         F.count("*").alias("n")).where(F.col("n") >= min_pages)

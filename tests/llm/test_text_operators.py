@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import random
 
@@ -79,6 +80,24 @@ def test_packing_round_trip(spark):
     assert len(whole) == 2 and packing.pack_documents(docs.where("false"), TOKENIZER).count() == 0
 
 
+def test_word_ids_are_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        rules = f.read()
+    tokenizer, encoder = Tokenizer.from_str(rules), packing.WordEncoder(rules)
+    draw = random.Random(2)
+    parts = ["İ", "VALİLİĞİ.", "e\u0301", "\u0307", "é", "É", "ß", "Σ", "ς", "ab", "AB", "I", "x", "ᾈ", "ŉ", "ǰ", "1", "²", "'s",
+             "'LL", "'", ".", ",", "..", "-", "<", ">", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", " ", " ", " ",
+             "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2028", "\u200b", "😀", "汉", "ा", "क", "א", "\ud7a3", "\u1100", "\u1161"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert memoryview(encoder.encode(text)).cast("I").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    other = packing.WordEncoder(json.dumps(json.loads(rules) | {"normalizer": {"type": "NFC"}}))
+    assert encoder.by_word and not other.by_word
+    assert memoryview(other.encode("Ab, c")).cast("I").tolist() == other.tokenizer.encode("Ab, c").ids
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert packing.best_fit([7, 6, 4, 3, 1], 10) == [(0, 0), (1, 0), (1, 6), (0, 7), (2, 0)]
 
@@ -116,6 +135,23 @@ def test_main_text_inside_a_marked_container(around):
     assert main_text.main_text(page, main_text.PLAIN_WEIGHTS) == "\n".join([text.strip()] * 2)
 
 
+@pytest.mark.parametrize("opening", ['<article class="post tag-social">', '<article class="hentry comments-open">',
+                                     '<div class="entry-content share-enabled">'])
+def test_main_text_of_containers_with_mixed_names(opening):
+    text = "The river rose over night and the lower bridge was closed."
+    page = f"<nav><a>Home</a></nav>{opening}<p>{text}</p><p>{text}</p></{opening[1:].split()[0]}><div class=post-comments>Nice!</div>"
+    assert main_text.main_text(page, main_text.PLAIN_WEIGHTS) == f"{text}\n{text}"
+
+
+def test_open_cells_and_items_do_not_nest():
+    closed = "<table><tr><td>one</td><td>two<ul><li>a</li><li>b</li></ul></td></tr><tr><td>three</td></tr></table>"
+    opened = "<table><tr><td>one<td>two<ul><li>a<li>b</ul><tr><td>three</table>"
+    shape = lambda html: [(b.text, b.depth, b.shared) for b in main_text.blocks_of(html)]
+    assert shape(opened) == shape(closed)
+    for cell in ("<tr><td>x", "<li>x", "<dt>x<dd>y", "<div>x</section>"):
+        assert len(main_text.blocks_of(cell * 20_000)) >= 20_000
+
+
 def test_site_lines(spark):
     rows = [(i, "a", f"menu\n\nown {i}\nown {i}") for i in range(5)] + [(9, None, "menu"), (10, "a", None), (11, "a", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("n_lines", F.lit("x"))
@@ -135,6 +171,32 @@ def test_copied_text_is_no_boilerplate(spark):
     assert found == {i: text.removeprefix("menu\n") for i, text in rows}
 
 
+def test_notice_on_part_of_a_host(spark):
+    rows = [(i, f"own text of page {i}" + "\nWe use cookies to make this site work for you. Accept?" * (i % 11 == 0))
+            for i in range(1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    found = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(docs).collect()}
+    assert found == {i: text.split("\n")[0] for i, text in rows}
+
+
+def test_dropped_lines_equal_a_count_of_texts(spark):
+    draw = random.Random(8)
+    stock = [f"stock {i}" for i in range(12)]
+    rows = []
+    for host in ("a", "b", None):
+        for text in range(draw.randint(20, 60)):  # each text has one to six pages, equal or with a line added
+            lines = [f"{host} {text} {i}" for i in range(8)] + draw.sample(stock, draw.randint(0, 2))
+            rows += [(host, text, "\n".join(lines + [f"page {len(rows)} {k}"] * (k % 2))) for k in range(draw.choice([1, 1, 1, 6]))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, source string, n long, text string")
+    found = {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(docs, max_ratio=0.1).collect()}
+    for host in ("a", "b", None):
+        texts = {n: set(t.split("\n")) for h, n, t in reversed(rows) if h == host}
+        common = {line for line in stock if sum(line in t for t in texts.values()) >= max(3, 0.1 * len(texts))}
+        for i, (h, _, text) in enumerate(rows):
+            if h == host:
+                assert found[i] == "\n".join(line for line in text.split("\n") if line not in common)
+
+
 def test_lines_on_few_pages_of_a_large_host(spark):
     rows = [(i, f"own text of page {i}" + "\nshare this page" * (i % 50 == 0)) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
