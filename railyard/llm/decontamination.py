@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.storage import stored
+from railyard.llm.storage import numbered, stored
 from railyard.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -71,24 +71,27 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     A window is ``window`` consecutive words of an item, or all words of a
     shorter one. Returns per row of ``docs`` ``doc_id``, ``n_words``, ``hits`` (runs
     of words inside occurrences, as start and end) and ``items`` (ids, as text,
-    of the items found). Null and empty texts have no words, and items
-    without words or without an id find nothing. Other columns are ignored.
+    of the items found; a null for those without one). Null and empty texts
+    have no words and are never found. Other columns are ignored.
 
     Test texts are searched for in blocks of ``BENCHMARK_BYTES``, so their
     number has no bound; each block reads the documents once.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where(
-        "item is not null and text is not null")
+    return _find(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), benchmark, window).drop("row")
+
+
+def _find(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``find_benchmark`` with the column row, which numbers the rows."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // BENCHMARK_BYTES))
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     if blocks > 1:  # ids may repeat or be null, so the blocks' results meet by row
         rows = stored(rows, "documents")
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
     found = None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        texts = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in some])
+        texts = rows.sparkSession.sparkContext.broadcast([tuple(row) for row in some])
 
         def search(batches: Iterator[pd.DataFrame], texts=texts) -> Iterator[pd.DataFrame]:
             searches = searches_for(texts.value, window)
@@ -100,17 +103,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
                         for start, ids in one.find(words):
                             seen |= ids
                             hits.append((start, start + one.length))
-                    rows.append((row, doc, len(words), joined(hits), sorted(seen)))
+                    rows.append((row, doc, len(words), joined(hits), sorted(seen, key=str)))
                 yield pd.DataFrame(rows, columns=["row", "doc_id", "n_words", "hits", "items"])
 
         part = rows.mapInPandas(search, f"row long, doc_id {doc_id}, n_words long, "
                                         "hits array<struct<start:long,end:long>>, items array<string>")
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
-        return found.drop("row")
+        return found
     return found.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).drop("row")
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
 
 def joined(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -133,9 +136,10 @@ def words_hit(hits: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which a window of ``benchmark`` occurs."""
-    hit = find_benchmark(docs, benchmark).where(F.size("items") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    """``docs`` without the rows in whose text a window of ``benchmark`` occurs."""
+    rows = numbered(docs)
+    hit = _find(rows.select("row", "doc.doc_id", "doc.text"), benchmark).where(F.size("items") > 0).select("row")
+    return rows.join(hit, "row", "left_anti").select("doc.*")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.llm.storage import stored
+from railyard.llm.storage import numbered, stored
 from railyard.sources.tables import read_table
 
 # Kinds of characters whose shares of a text describe its form.
@@ -62,7 +63,8 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
+            carried: Sequence[str] = ()) -> DataFrame:
     """Score ``docs`` (doc_id, text, a host and a path column) by their text and by their site.
 
     A logistic classifier, fitted on all of ``labels`` (doc_id, quality 0 or
@@ -72,14 +74,14 @@ def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     the groups themselves. A document's own chance is left out of its site's
     mean. The site then takes the place of the general mean as the prior.
 
-    Returns ``doc_id``, ``text_score``, ``site_score``, ``score`` (all from 0
+    Returns the columns ``carried``, ``doc_id``, ``text_score``, ``site_score``, ``score`` (all from 0
     to 1) and ``accepted`` (score >= 0.5). A text without a visible character
     scores 0. Rows without a host, or without a path, form one host or path.
     Without labels of both classes every text scores the share of good labels.
     """
     key = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
     forms = stored(docs.select(
-        "doc_id", key(host).alias("host"), key(path).alias("path"), form_features("text").alias("form"),
+        *carried, "doc_id", key(host).alias("host"), key(path).alias("path"), form_features("text").alias("form"),
         F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("visible")), "quality")
     labelled = forms.where("visible").join(labels.where("quality is not null").select(
         "doc_id", F.col("quality").cast("double").alias("label")), "doc_id").select(
@@ -112,10 +114,20 @@ def quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     score = 1 / (1 + F.exp(-(_logit(F.col("p")) + _logit(site) - _logit(F.lit(prior.mean)))))
     score = F.when(F.col("visible"), score).otherwise(0.0)
     return scored.join(sites, ["host", "path"], "left").select(
-        "doc_id", F.when(F.col("visible"), F.col("p")).otherwise(0.0).alias("text_score"), site.alias("site_score"),
+        *carried, "doc_id", F.when(F.col("visible"), F.col("p")).otherwise(0.0).alias("text_score"), site.alias("site_score"),
         score.alias("score"), (score >= 0.5).alias("accepted"))
 
 
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, source, lang) that ``quality`` accepts, with all columns.
+
+    Each row is judged by itself, also where ids repeat or are null.
+    """
+    rows = numbered(docs)
+    accepted = quality(rows.select("row", "doc.doc_id", "doc.text", "doc.source", "doc.lang"), labels, carried=["row"])
+    return rows.join(accepted.where("accepted").select("row"), "row", "left_semi").select("doc.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, with its source as host and its language section as path."""
     return quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
