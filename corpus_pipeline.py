@@ -16,8 +16,7 @@ from railyard.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, blank ones included."""
-    good = site_quality.quality(docs, read_table(spark, sf_dir, "labels")).where("accepted").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    return site_quality.drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_test_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold passages of the benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")).select(docs.columns)
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

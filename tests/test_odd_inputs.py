@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -31,7 +32,9 @@ def test_exactly_one_json_object(spark):
 
 def test_live_view_without_a_full_hour(spark, sf001, tmp_path):
     folder = str(tmp_path / "short")
-    shutil.copytree(sf001, folder, ignore=shutil.ignore_patterns("vehicle_positions*"))
+    os.mkdir(folder)  # a copy of the folder itself could be read-only
+    for name in ("stops", "zones"):
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
     rows = spark.read.parquet(f"{sf001}/vehicle_positions.parquet")
     hour = rows.agg(F.date_trunc("hour", F.min("batch_ts"))).first()[0]
     within = rows.where(F.date_trunc("hour", "batch_ts") == F.lit(hour)).where(F.minute("batch_ts") > 0)
