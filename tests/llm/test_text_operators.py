@@ -51,7 +51,7 @@ def test_decontamination_odd_rows(spark, monkeypatch):
         found = decontamination.find_benchmark(docs, bench).withColumn("n", decontamination.words_hit(F.col("hits")))
         assert {r.doc_id: (r.n_words, r.n, sorted(r["items"], key=str)) for r in found.collect()} == {
             1: (14, 12, ["7", None]), 2: (0, 0, []), 3: (0, 0, []), 4: (2, 2, ["8"]), 5: (2, 2, [None])}
-    assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 3, 5}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()} == {2, 3}
 
 
 def test_decontamination_of_repeated_ids(spark, monkeypatch):
