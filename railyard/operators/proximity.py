@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.geometry import planar_distance
@@ -131,14 +131,49 @@ def proximity_pairs(r_rows: DataFrame, p_rows: DataFrame, radius: float = RADIUS
     )
 
 
-def proximity_counts(r_points: DataFrame, p_points: DataFrame, **kwargs) -> DataFrame:
+def proximity_counts(r_points: DataFrame, p_points: DataFrame, radius: float = RADIUS,
+                     horizon_s: int = HORIZON_S) -> DataFrame:
     """Counting neighbours per (seq, lon, lat) of ``r_points`` that has any.
 
     ``r_points`` must be distinct on (seq, lon, lat); ``p_points`` rows count
     ``weight`` times (their multiplicity as stored rows).
+
+    A sweep over time instead of a join of rows: at each place where positions
+    arrive, every near candidate opens when it arrives and closes when it is
+    too old to count. A running sum gives the number open at each arrival, and
+    the same sum over the position's own train is taken away. Positions that
+    share a place, as all those filled from one stop do, are thus never
+    paired. Sums run within a place and arrival bucket.
     """
-    return (
-        proximity_pairs(r_points, p_points, **kwargs)
-        .groupBy("seq", "lon", "lat")
-        .agg(F.sum("near_weight").alias("proximity_count"))
-    )
+    second = 1_000_000
+    bucket = lambda us: F.floor(us / F.lit(BUCKET_S * second))
+    reach = radius + _EPS
+    asks = r_points.select("seq", "train_id", "lon", "lat", F.unix_micros("batch_ts").alias("at")).withColumn(
+        "_tb", bucket(F.col("at")))
+    cells = lambda axis: F.sequence(F.floor((F.col(axis) - reach) / CELL), F.floor((F.col(axis) + reach) / CELL))
+    places = asks.select("lon", "lat", "_tb").distinct().withColumn("_cx", F.explode(cells("lon"))).withColumn(
+        "_cy", F.explode(cells("lat")))
+    newest = newest_arrival_us(r_points) or 0
+    stored = p_points.select(
+        F.col("seq").alias("near_seq"), "train_id", F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"),
+        F.unix_micros("batch_ts").alias("opens"),
+        (F.unix_micros("event_timestamp") + horizon_s * second).alias("closes"),
+        (F.col("weight") if "weight" in p_points.columns else F.lit(1)).cast("long").alias("weight"))
+    # A candidate is copied to the buckets in which it is open; a clock far ahead reaches the newest arrival at most.
+    last = bucket(F.least(F.col("closes") - 1, F.lit(newest)))
+    stored = stored.where((F.col("closes") > F.col("opens")) & (F.col("opens") <= newest)).withColumns({
+        "_tb": F.explode(F.sequence(bucket(F.col("opens")), last)),
+        "_cx": F.floor(F.col("near_lon") / CELL), "_cy": F.floor(F.col("near_lat") / CELL)})
+    near = stored.join(places, JOIN_KEYS).where(
+        planar_distance(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat")) <= F.lit(radius))
+    # Closings sort before the arrivals of the same moment, openings by their own number.
+    opening = F.struct(F.col("opens").alias("at"), F.col("near_seq").alias("seq"), F.col("weight").alias("change"))
+    closing = F.struct(F.col("closes").alias("at"), F.lit(None).alias("seq"), (-F.col("weight")).alias("change"))
+    changes = near.select("lon", "lat", "_tb", "train_id", F.inline(F.array(opening, closing)))
+    events = asks.select("*", F.lit(0).cast("long").alias("change"), F.lit(True).alias("asks")).unionByName(
+        changes.withColumn("asks", F.lit(False)))
+    place = ["lon", "lat", "_tb"]
+    open_now = F.sum("change").over(Window.partitionBy(*place).orderBy("at", "seq"))
+    own = F.sum("change").over(Window.partitionBy(*place, "train_id").orderBy("at", "seq"))
+    return events.withColumn("proximity_count", open_now - own).where("asks and proximity_count > 0").select(
+        "seq", "lon", "lat", "proximity_count")

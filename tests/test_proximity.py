@@ -1,16 +1,45 @@
-"""The proximity join gives the same counts however finely its keys are split."""
+"""Neighbour counts from the sweep over time equal a count of joined pairs."""
 
 from __future__ import annotations
 
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
 from railyard.operators.enrich import kept_positions
-from railyard.operators.proximity import proximity_counts
+from railyard.operators.proximity import proximity_counts, proximity_pairs
 from railyard.operators.scoring import collapse
 from railyard.sources.tables import read_table
 
 
-def test_split_keys_keep_counts(spark, sf01):
-    points = collapse(kept_positions(read_table(spark, sf01, "vehicle_positions"), read_table(spark, sf01, "stops")))
-    plain = {(r.seq, r.lon, r.lat): r.proximity_count for r in proximity_counts(points, points).collect()}
-    split = {(r.seq, r.lon, r.lat): r.proximity_count
-             for r in proximity_counts(points, points, sub_key_rows=3).collect()}
-    assert plain and split == plain
+def _by_place(counts):
+    return {(r.seq, r.lon, r.lat): r.proximity_count for r in counts.collect()}
+
+
+def _joined(points, **options):
+    return proximity_pairs(points, points, **options).groupBy("seq", "lon", "lat").agg(
+        F.sum("near_weight").alias("proximity_count"))
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_sweep_equals_joined_pairs(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    points = collapse(kept_positions(
+        read_table(spark, folder, "vehicle_positions"), read_table(spark, folder, "stops"))).cache()
+    swept = _by_place(proximity_counts(points, points))
+    assert swept and swept == _by_place(_joined(points)) == _by_place(_joined(points, sub_key_rows=3))
+
+
+def test_sweep_on_crowded_places_and_ties(spark):
+    draw = random.Random(6)
+    rows = []
+    for seq in range(400):
+        batch = 1_000_000 + seq // 8 * 40
+        age = draw.choice([0, 0, 40, 80, 119, 120, 121, -60, -100_000])
+        place = draw.choice([(-73.98, 40.75)] * 5 + [(-73.98, 40.7527), (-73.9773, 40.75), (-73.9, 40.7)])
+        rows.append((seq, batch, draw.choice("ABCDE"), *place, batch - age, draw.choice([1, 1, 2])))
+    points = spark.createDataFrame(rows, "seq long, b long, train_id string, lon double, lat double, e long, weight long").select(
+        "seq", F.timestamp_seconds("b").alias("batch_ts"), "train_id", "lon", "lat",
+        F.timestamp_seconds("e").alias("event_timestamp"), "weight")
+    assert _by_place(proximity_counts(points, points)) == _by_place(_joined(points))
