@@ -151,7 +151,9 @@ def proximity_counts(r_points: DataFrame, p_points: DataFrame, radius: float = R
     asks = r_points.select("seq", "train_id", "lon", "lat", F.unix_micros("batch_ts").alias("at")).withColumn(
         "_tb", bucket(F.col("at")))
     cells = lambda axis: F.sequence(F.floor((F.col(axis) - reach) / CELL), F.floor((F.col(axis) + reach) / CELL))
-    places = asks.select("lon", "lat", "_tb").distinct().withColumn("_cx", F.explode(cells("lon"))).withColumn(
+    places = asks.groupBy("lon", "lat", "_tb").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min("train_id").alias("low"),
+        F.max("train_id").alias("high")).withColumn("_cx", F.explode(cells("lon"))).withColumn(
         "_cy", F.explode(cells("lat")))
     newest = newest_arrival_us(r_points) or 0
     stored = p_points.select(
@@ -164,12 +166,16 @@ def proximity_counts(r_points: DataFrame, p_points: DataFrame, radius: float = R
     stored = stored.where((F.col("closes") > F.col("opens")) & (F.col("opens") <= newest)).withColumns({
         "_tb": F.explode(F.sequence(bucket(F.col("opens")), last)),
         "_cx": F.floor(F.col("near_lon") / CELL), "_cy": F.floor(F.col("near_lat") / CELL)})
-    near = stored.join(places, JOIN_KEYS).where(
-        planar_distance(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat")) <= F.lit(radius))
+    # Candidates that are open at no arrival of the place, or the train's own, would change nothing.
+    felt = (F.col("opens") <= F.col("last")) & (F.col("closes") > F.col("first")) & (
+        (F.col("low") != F.col("train_id")) | (F.col("high") != F.col("train_id")))
+    near = stored.join(places, JOIN_KEYS).where(felt & (
+        planar_distance(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat")) <= F.lit(radius)))
     # Closings sort before the arrivals of the same moment, openings by their own number.
     opening = F.struct(F.col("opens").alias("at"), F.col("near_seq").alias("seq"), F.col("weight").alias("change"))
     closing = F.struct(F.col("closes").alias("at"), F.lit(None).alias("seq"), (-F.col("weight")).alias("change"))
-    changes = near.select("lon", "lat", "_tb", "train_id", F.inline(F.array(opening, closing)))
+    felt_changes = F.when(F.col("closes") <= F.col("last"), F.array(opening, closing)).otherwise(F.array(opening))
+    changes = near.select("lon", "lat", "_tb", "train_id", F.inline(felt_changes))
     events = asks.select("*", F.lit(0).cast("long").alias("change"), F.lit(True).alias("asks")).unionByName(
         changes.withColumn("asks", F.lit(False)))
     place = ["lon", "lat", "_tb"]
