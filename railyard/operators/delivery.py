@@ -10,6 +10,7 @@ key so order is total.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +40,35 @@ def with_refusal(times: DataFrame, outages: DataFrame) -> DataFrame:
 class FailoverSink:
     """foreachBatch body delivering every row once, in arrival order, across outages.
 
-    ``write`` gets the rows and the number of the micro-batch they arrived in.
-    It must replace an earlier write of the same number, so that a micro-batch
-    repeated after a crash is stored once. Any error it raises counts as an
-    outage.
+    ``write`` gets rows and a number. It must replace an earlier write of the
+    same number, so that a write repeated after a crash is stored once. Any
+    error it raises counts as an outage; its text is kept in ``status``.
+
+    The whole backlog goes out in one ordered write, under the number of its
+    first micro-batch. After a failed write the sink opens its circuit: for
+    ``pause_s`` seconds, doubled with each further failure up to
+    ``most_pause_s``, micro-batches are spooled without a try. The next one
+    after that tries again, and a success closes the circuit. All of this is
+    stored, so a restarted stream goes on where it stopped.
     """
 
+    STATUS = "mb long, backlog_rows long, failures int, retry_at double, error string"
+
     def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame, int], None],
-                 order: tuple[str, ...] = ("batch_ts", "seq")):
+                 order: tuple[str, ...] = ("batch_ts", "seq"), pause_s: float = 0, most_pause_s: float = 60,
+                 clock: Callable[[], float] = time.time):
         self.spark = spark
         self.write = write
         self.order = list(order)
+        self.pause_s, self.most_pause_s, self.clock = pause_s, most_pause_s, clock
         self.backlog_path = f"{state_dir.rstrip('/')}/backlog"
         self.acks_path = f"{state_dir.rstrip('/')}/acks"
-        self.depth_path = f"{state_dir.rstrip('/')}/depth"
+        self.status_path = f"{state_dir.rstrip('/')}/status"
+        last = self._read(self.status_path)
+        last = None if last is None else last.orderBy(F.col("mb").desc()).first()
+        self.failures, self.retry_at = (last["failures"], last["retry_at"]) if last else (0, 0.0)
+        pending = self.pending()
+        self.waiting = {} if pending is None else {r["mb"]: r["count"] for r in pending.groupBy("mb").count().collect()}
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -63,40 +79,47 @@ class FailoverSink:
     def pending(self) -> DataFrame | None:
         """Spooled micro-batches not yet acknowledged as delivered."""
         backlog = self._read(self.backlog_path)
-        if backlog is None:
-            return None
         acks = self._read(self.acks_path)
-        if acks is not None:
-            backlog = backlog.join(acks.select("spooled_mb").distinct(), backlog["mb"] == acks["spooled_mb"],
-                                   "left_anti")
-        return backlog
+        if backlog is None or acks is None:
+            return backlog
+        return backlog.join(acks.select("spooled_mb").distinct(), backlog["mb"] == acks["spooled_mb"], "left_anti")
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        if self.waiting:
+            first = min(self.waiting)
+            self.write(self.pending().drop("mb").repartitionByRange(*self.order).sortWithinPartitions(*self.order), first)
+            self.spark.createDataFrame([(mb, batch_id) for mb in self.waiting], "spooled_mb long, delivered_by long") \
+                .write.mode("append").parquet(self.acks_path)
+            self.waiting = {}
+        self.write(batch.sortWithinPartitions(*self.order), batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
+            rows, error = batch.count(), None
+            if not rows:
                 return
-            pending = self.pending()
-            try:
-                if pending is not None and not pending.isEmpty():
-                    spooled = [r.mb for r in pending.select("mb").distinct().orderBy("mb").collect()]
-                    for mb in spooled:
-                        self.write(pending.where(F.col("mb") == mb).drop("mb").sortWithinPartitions(*self.order), mb)
-                        self.spark.createDataFrame([(mb, batch_id)], "spooled_mb long, delivered_by long") \
-                            .write.mode("append").parquet(self.acks_path)
-                self.write(batch.sortWithinPartitions(*self.order), batch_id)
-            except Exception:  # whatever the store raised, the rows wait in the backlog
+            delivered = False
+            if self.clock() >= self.retry_at:
+                try:
+                    self._deliver(batch, batch_id)
+                    delivered, self.failures, self.retry_at = True, 0, 0.0
+                except Exception as e:  # whatever the store raised, the rows wait in the backlog
+                    error = f"{type(e).__name__}: {e}"
+                    self.failures += 1
+                    self.retry_at = self.clock() + min(self.most_pause_s, self.pause_s * 2 ** (self.failures - 1))
+            if not delivered:
                 batch.write.mode("overwrite").parquet(f"{self.backlog_path}/mb={batch_id}")
-            depth = self.pending()
-            n = 0 if depth is None else depth.count()
-            self.spark.createDataFrame([(batch_id, n)], "mb long, backlog_rows long").write.mode("overwrite") \
-                .parquet(f"{self.depth_path}/mb={batch_id}")
+                self.waiting[batch_id] = rows
+            status = (batch_id, sum(self.waiting.values()), self.failures, self.retry_at, error)
+            self.spark.createDataFrame([status], self.STATUS).coalesce(1).write.mode("overwrite").parquet(
+                f"{self.status_path}/of={batch_id}")
         finally:
             batch.unpersist()
 
-    def depth(self) -> DataFrame:
-        """Backlog rows waiting after each micro-batch."""
-        return self.spark.read.parquet(self.depth_path)
+    def status(self) -> DataFrame:
+        """After each micro-batch: backlog rows, failed writes in a row, when the next is tried, and the error if one was raised."""
+        return self.spark.read.parquet(self.status_path).drop("of")
 
 
 class BacklogReplayer:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railyard.operators.enrich import kept_positions
 from railyard.operators.proximity import HORIZON_S, proximity_counts
-from railyard.operators.views import retained
+from railyard.operators.views import SECOND_US, retained
 from railyard.operators.zones import ZoneSet
 from railyard.session import materialize
 
@@ -20,6 +20,12 @@ BASE_POINTS = 10
 POINTS_PER_NEIGHBOUR = 50
 CROWDED_AT = 2
 
+# Types of the scored columns besides seq.
+SCORED_TYPES = (
+    "batch_ts timestamp, train_id string, route_id string, lon double, lat double, current_status string, "
+    "current_stop_id string, event_timestamp timestamp, multiplier int, proximity_count long, current_score long, "
+    "in_zone boolean, potato_status string, processed_at timestamp"
+)
 SCORED_COLUMNS = (
     "seq", "batch_ts", "train_id", "route_id", "lon", "lat", "current_status", "current_stop_id",
     "event_timestamp", "multiplier", "proximity_count", "current_score", "in_zone",
@@ -96,10 +102,10 @@ def score_retained(kept: DataFrame, zones: ZoneSet) -> DataFrame:
     proximity horizon before the earliest retained arrival can count.
     """
     rows = retained(kept)
-    first = rows.agg(F.min("batch_ts")).first()[0]
+    first = rows.agg(F.min(F.unix_micros("batch_ts"))).first()[0]
     points = materialize(collapse(rows))
     near = kept if first is None else kept.where(
-        F.col("event_timestamp") > F.lit(first) - F.expr(f"INTERVAL {HORIZON_S} SECONDS"))
+        F.unix_micros("event_timestamp") > F.lit(first - HORIZON_S * SECOND_US))
     return score_points(points, collapse(near), zones)
 
 

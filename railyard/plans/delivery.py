@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators.delivery import BacklogReplayer, with_refusal
-from railyard.operators.graph import RoundTables
+from railyard.operators.delivery import BacklogReplayer, FailoverSink, with_refusal
 from railyard.operators.messages import allow_repeated_keys, json_object
 from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value, with_running_sum
 from railyard.session import materialize, run_dir
@@ -19,42 +18,59 @@ def micro_batches(spark: SparkSession, folder: str) -> DataFrame:
     return batches.join(with_refusal(batches, read_table(spark, folder, "sink_outages")), "batch_ts")
 
 
+def outage_bounds(outages: DataFrame) -> list[int]:
+    """Moments (epoch microseconds) at which the store goes down and comes back, in turn; overlapping outages are one."""
+    spans = outages.select(F.unix_micros("starts_at").alias("lo"), F.coalesce(
+        F.unix_micros("ends_at"), F.lit(2**63 - 1)).alias("hi")).where("lo < hi").orderBy("lo").collect()
+    bounds: list[int] = []
+    for lo, hi in spans:
+        if bounds and lo <= bounds[-1]:
+            bounds[-1] = max(bounds[-1], hi)
+        else:
+            bounds += [lo, hi]
+    return bounds
+
+
 def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """When each position is delivered and its place in delivery order.
 
-    A refused micro-batch is spooled whole; the next accepted one drains the
-    backlog oldest first and then writes itself, so a row is delivered by the
-    first accepted micro-batch at or after its own, and delivery order is
-    arrival order.
-
-    All micro-batches are handled in a few ordered writes. The run folder keeps
-    ``backlog`` (spooled rows), ``store`` (delivered rows), ``acks`` (spooled
-    micro-batches marked delivered once the store was written) and ``depth``
-    (backlog rows after each micro-batch). The result is read from the store
-    and from what still waits in the backlog.
+    The positions go through a ``FailoverSink`` in arrival order, to a store
+    that refuses writes while it is down. What arrives between two changes of
+    the store's state forms one call. The result is read from the store and
+    from what still waits in the backlog.
     """
-    tables = RoundTables(spark, "failover_delivery")
-    chunk = hour_chunk_of_ts(F.col("batch_ts"))
-    b = micro_batches(spark, folder).withColumn("_ok", F.when(~F.col("failed"), F.col("batch_ts"))) \
-        .withColumn("_k", F.lit(0))
-    b = materialize(with_next_value(b, ["_k"], ["batch_ts"], chunk, "_ok", "delivered_at").select(
-        "batch_ts", "rows", "failed", "delivered_at"))
-    rows = read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts").join(
-        b.select("batch_ts", "failed", "delivered_at"), "batch_ts")
-    backlog = tables.save(rows.where("failed").drop("failed"), "backlog", 0)
-    drained = backlog.where("delivered_at is not null")
-    store = tables.save(global_running_sum(
-        rows.where("not failed").drop("failed").unionByName(drained), ["batch_ts", "seq"], F.lit(1), "delivery_rank"),
-        "store", 0)
-    acks = tables.save(drained.select("batch_ts", "delivered_at").distinct(), "acks", 0)
-    waiting = b.withColumn("_drain", F.coalesce(F.unix_micros("delivered_at"), F.lit(-1))).withColumn(
-        "_spooled", F.when(F.col("failed"), F.col("rows")).otherwise(0))
-    depth = with_running_sum(waiting, ["_drain"], ["batch_ts"], chunk, "_spooled", "_waiting")
-    tables.save(depth.select("batch_ts", F.when(F.col("failed"), F.col("_waiting")).otherwise(0).alias("backlog_rows")),
-                "depth", 0)
-    left = backlog.join(acks.select("batch_ts"), "batch_ts", "left_anti").withColumn("delivery_rank", F.lit(None))
+    state = run_dir(spark, "failover_delivery")
+    bounds = outage_bounds(read_table(spark, folder, "sink_outages"))
+    at = F.unix_micros("batch_ts")
+    passed = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= at))
+    read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts", passed.alias("part")).write.partitionBy(
+        "part").parquet(f"{state}/arrivals")
+    arrivals = spark.read.schema("seq long, batch_ts timestamp, part int").parquet(f"{state}/arrivals")
+    parts = {r["part"]: r["first"] for r in arrivals.groupBy("part").agg(F.min(at).alias("first")).collect()}
+    now = {}
+
+    def store(rows: DataFrame, number: int) -> None:
+        if now["part"] % 2:
+            raise ConnectionError("the store is down")
+        # Waiting rows leave with the first write that succeeds, all others when they arrive.
+        delivered_at = F.greatest("batch_ts", F.timestamp_micros(F.lit(now["first"])))
+        rows.withColumn("delivered_at", delivered_at).write.mode("overwrite").parquet(f"{state}/store/number={number}")
+
+    sink = FailoverSink(spark, state, store)
+    for part, first in sorted(parts.items()):
+        now.update(part=part, first=first)
+        sink(arrivals.where(F.col("part") == part).drop("part"), part)
+    columns = "seq long, batch_ts timestamp, delivered_at timestamp"
+    delivered = spark.createDataFrame([], columns)
+    if any(part % 2 == 0 for part in parts):
+        delivered = spark.read.schema(columns).parquet(f"{state}/store")
+    ranked = global_running_sum(delivered, ["delivered_at", "batch_ts", "seq"], F.lit(1), "delivery_rank")
+    left = sink.pending()
     columns = ["seq", "batch_ts", "delivered_at", F.col("delivery_rank").cast("long").alias("delivery_rank")]
-    return store.select(columns).unionByName(left.select(columns))
+    if left is None:
+        return ranked.select(columns)
+    none = {"delivered_at": F.lit(None).cast("timestamp"), "delivery_rank": F.lit(None)}
+    return ranked.select(columns).unionByName(left.withColumns(none).select(columns))
 
 
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:

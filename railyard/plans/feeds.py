@@ -23,11 +23,17 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
 def realtime_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle events decoded from usable downloads, each with its JSON topic message.
 
-    All four feeds land in one result (duplicates kept). The messages are
-    published as text files in the run's folder; a service gives
+    All four feeds land in one result (duplicates kept). Each download is
+    decoded once; the run's folder keeps ``quarantine`` (downloads that cannot
+    be used, with the reason) and ``cycles`` (updates per polling cycle). The
+    messages are published as text files; a service gives
     ``railyard.sources.topics.publish`` the servers of its topic instead.
     """
-    events = feeds.vehicle_events(feeds.usable_entities(_classified(spark, folder)))
+    tables = RoundTables(spark, "realtime_feed_ingest")
+    snapshots = tables.save(_classified(spark, folder), "snapshots", 0)
+    tables.save(_rejected(snapshots), "quarantine", 0)
+    tables.save(_cycle_counts(snapshots), "cycles", 0)
+    events = feeds.vehicle_events(feeds.usable_entities(snapshots))
     events = written(events.select(
         "snapshot_id", F.col("entity_index").cast("int").alias("entity_index"), "train_id", "route_id",
         "latitude", "longitude", "current_status", "current_stop_id", "event_epoch",
@@ -36,10 +42,14 @@ def realtime_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return events
 
 
+def _rejected(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select(
+        "snapshot_id", "feed", "cycle", "status_code", "reason")
+
+
 def snapshot_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads that cannot be used, with the reason."""
-    return _classified(spark, folder).where(F.col("reason").isNotNull()).select(
-        "snapshot_id", "feed", "cycle", "status_code", "reason")
+    return _rejected(_classified(spark, folder))
 
 
 def snapshot_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,18 +62,21 @@ def snapshot_entities(spark: SparkSession, folder: str) -> DataFrame:
         kind.alias("kind"), F.col("e.trip_id").alias("trip_id"), F.col("e.route_id").alias("route_id"), "feed_ts")
 
 
-def ingest_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Vehicle updates per polling cycle, with downloads attempted and usable."""
-    c = _classified(spark, folder)
+def _cycle_counts(classified: DataFrame) -> DataFrame:
     usable = F.col("reason").isNull()
     vehicles = F.when(usable, F.size(F.filter("entities", lambda e: e["has_vehicle"]))).otherwise(0)
-    return c.groupBy("cycle").agg(
+    return classified.groupBy("cycle").agg(
         F.count(F.lit(1)).cast("int").alias("feeds_total"),
         F.sum(usable.cast("int")).cast("int").alias("feeds_ok"),
         F.sum(vehicles).cast("long").alias("vehicle_updates"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
 
 
+def ingest_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle updates per polling cycle, with downloads attempted and usable."""
+    return _cycle_counts(_classified(spark, folder))
+
+
 def feed_to_live_map(spark: SparkSession, folder: str) -> DataFrame:
     """Archived realtime downloads turned into the live map: each train's latest retained position.
 
@@ -86,7 +99,7 @@ def feed_to_live_map(spark: SparkSession, folder: str) -> DataFrame:
     accepted = arrived.where(~F.col("failed"))
     now = views.newest_batch(accepted)
     backlog = tables.save(arrived.where("failed"), "backlog", 0)
-    delivered = accepted if now is None else accepted.unionByName(backlog.where(F.col("batch_ts") < F.lit(now)))
+    delivered = accepted if now is None else accepted.unionByName(backlog.where(F.unix_micros("batch_ts") < F.lit(now)))
     fact = tables.save(delivered.repartitionByRange("batch_ts", "seq").sortWithinPartitions("batch_ts", "seq"), "fact", 0)
     served = tables.save(views.retained(fact, now), "fact", 1)
     tables.drop_before("fact", 1)

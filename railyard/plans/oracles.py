@@ -334,6 +334,14 @@ FACT_RETENTION_SQL = f"""{_SCORED}
 SELECT * FROM scored WHERE event_timestamp >= (SELECT max(batch_ts) FROM scored) - INTERVAL 600 SECOND
 """
 
+POSITION_ARCHIVE_SQL = f"""{_SCORED}
+SELECT to_timestamp(floor(epoch(event_timestamp) / 3600) * 3600) AS hour_start, count(*) AS rows,
+       count(DISTINCT train_id) AS trains, CAST(sum(current_score) AS BIGINT) AS score_sum,
+       min(event_timestamp) AS first_event, max(event_timestamp) AS last_event
+FROM scored WHERE event_timestamp < (SELECT max(batch_ts) FROM scored) - INTERVAL 600 SECOND
+GROUP BY 1
+"""
+
 UNSCORED_POSITIONS_SQL = f"""
 SELECT seq, train_id, route_id, lon, lat, current_status, current_stop_id, event_timestamp,
        'SAFE' AS potato_status, 0 AS current_score, false AS in_zone, batch_ts AS processed_at
@@ -684,6 +692,7 @@ ORACLES = {
     "live_tracker": LIVE_TRACKER_SQL,
     "leaderboard": LEADERBOARD_SQL,
     "fact_retention": FACT_RETENTION_SQL,
+    "position_archive": POSITION_ARCHIVE_SQL,
     "unscored_positions": UNSCORED_POSITIONS_SQL,
     "position_grid_counts": POSITION_GRID_COUNTS_SQL,
     "crowding_hotspots": CROWDING_HOTSPOTS_SQL,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from railyard.operators import enrich, scoring, views
+from railyard.operators.fact_store import FactStore
 from railyard.operators.proximity import proximity_pairs as _pairs
 from railyard.operators.zones import ZoneSet, zone_geometry_report
-from railyard.session import materialize
+from railyard.session import materialize, run_dir, written
 from railyard.sources.tables import read_table
 
 
@@ -44,8 +47,11 @@ def unscored_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Positions that break the fact table's column rules, with the first broken rule."""
-    return enrich.staging_rejects(read_table(spark, folder, "vehicle_positions"))
+    """Positions that break the fact table's column rules, with the first broken rule.
+
+    They are written to a quarantine table in the run's folder and read from there.
+    """
+    return written(enrich.staging_rejects(read_table(spark, folder, "vehicle_positions")), "quarantined-positions")
 
 
 def zone_geometry_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +73,50 @@ def proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "lon", "lat", "near_seq", "near_lon", "near_lat", "near_train_id", "distance").distinct()
 
 
+def _pruned_store(spark: SparkSession, folder: str, job: str) -> tuple[FactStore, int | None, str]:
+    """All scored rows stored, then archived and deleted once expired at the newest arrival.
+
+    Returns the store, that arrival, and the folder of the archive.
+    """
+    base = run_dir(spark, job)
+    scored = position_scoring(spark, folder)
+    store = FactStore(spark, f"{base}/fact", f"seq {scored.schema['seq'].dataType.simpleString()}, {scoring.SCORED_TYPES}")
+    store.write(scored, 0)
+    stored = store.read()
+    now = None if stored is None else views.newest_batch(stored)
+    if now is not None:
+        store.expire(now, f"{base}/archive")
+    return store, now, f"{base}/archive"
+
+
 def fact_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored rows still in the fact table after the last micro-batch's pruning."""
-    return scoring.score_retained(kept_rows(spark, folder), ZoneSet(read_table(spark, folder, "zones")))
+    """What is left in the stored fact table after the last micro-batch's pruning."""
+    store, now, _ = _pruned_store(spark, folder, "fact_retention")
+    left = None if now is None else store.read(now - views.RETENTION_S * views.SECOND_US)
+    if left is None:
+        return spark.createDataFrame([], store.schema).select(*scoring.SCORED_COLUMNS)
+    return left.select(*scoring.SCORED_COLUMNS)
+
+
+def position_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What the permanent archive of expired positions holds, per hour of their event time."""
+    store, now, archive = _pruned_store(spark, folder, "position_archive")
+    try:
+        held = spark.read.schema(f"{store.schema}, event_hour long").parquet(archive)
+    except AnalysisException:  # nothing has expired yet
+        held = spark.createDataFrame([], f"{store.schema}, event_hour long")
+    return held.groupBy(F.timestamp_seconds("event_hour").alias("hour_start")).agg(
+        F.count("*").alias("rows"), F.countDistinct("train_id").alias("trains"), F.sum("current_score").alias("score_sum"),
+        F.min("event_timestamp").alias("first_event"), F.max("event_timestamp").alias("last_event"))
 
 
 def live_tracker(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest retained scored position of each train."""
-    return views.latest_per_key(fact_retention(spark, folder), "train_id", views.LIVE_COLUMNS)
+    """Latest retained scored position of each train.
+
+    Only rows that retention leaves are scored, since no other can be shown.
+    """
+    left = scoring.score_retained(kept_rows(spark, folder), ZoneSet(read_table(spark, folder, "zones")))
+    return views.latest_per_key(left, "train_id", views.LIVE_COLUMNS)
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:

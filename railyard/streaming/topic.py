@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railyard.operators import enrich, messages
 from railyard.operators.scoring import SCORED_COLUMNS
-from railyard.streaming.scoring import PositionStreamJob, _read_or_none
+from railyard.streaming.scoring import PositionStreamJob
 
 MESSAGE_SCHEMA = "msg_offset long, topic_partition int, received_at timestamp, value binary"
 
@@ -74,11 +74,12 @@ class TopicStreamJob(PositionStreamJob):
         ).write.mode("overwrite").parquet(f"{self.quarantine_path}/mb={self._batch_id}")
         positions = messages.as_positions(decoded.where(F.col("reason").isNull()))
         # A copy of a message stored by an earlier micro-batch carries the same broker time.
-        fact = _read_or_none(self.spark, self.fact_path)
+        fact = self.store.read()
         if fact is not None:
-            span = positions.agg(F.min("batch_ts").alias("lo"), F.max("batch_ts").alias("hi")).first()
+            arrival = F.unix_micros("batch_ts")
+            span = positions.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
             if span["lo"] is not None:
-                stored = fact.where((F.col("mb") < self._batch_id) & F.col("batch_ts").between(span["lo"], span["hi"]))
+                stored = fact.where((F.col("mb") < self._batch_id) & arrival.between(span["lo"], span["hi"]))
                 positions = positions.join(stored.select("seq").distinct(), "seq", "left_anti")
         return enrich.kept_positions(positions, self.stops)
 

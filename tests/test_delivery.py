@@ -39,10 +39,37 @@ def test_outage_spools_and_drains_in_order(spark, sf001):
     # Micro-batches 2 and 3 arrive with the drain at micro-batch 4, before micro-batch 4 itself.
     order = [r.seq for r in delivered.orderBy("write_no", "seq").collect()]
     assert order == sorted(order)
-    depths = {r.mb: r.backlog_rows for r in sink.depth().collect()}
+    depths = {r.mb: r.backlog_rows for r in sink.status().collect()}
     assert depths[0] == 0 and depths[1] > 0 and depths[2] > depths[1] and depths[3] == 0 and depths[4] == 0
 
 
+def test_long_outage_is_tried_rarely_and_drained_at_once(spark, tmp_path):
+    # A made-up store that is down for 20 of 24 micro-batches, one of which arrives each second.
+    clock, tried, out = [0.0], [], str(tmp_path / "store")
+
+    def store(df, number):
+        tried.append((clock[0], number))
+        if 2 <= clock[0] < 22:
+            raise ConnectionError("store refused the write")
+        df.write.mode("overwrite").parquet(f"{out}/number={number}")
+
+    def sink():
+        return FailoverSink(spark, str(tmp_path / "state"), store, order=("seq",), pause_s=1, most_pause_s=4,
+                            clock=lambda: clock[0])
+
+    delivery = sink()
+    for mb in range(26):
+        clock[0] = float(mb)
+        if mb == 10:
+            delivery = sink()  # a restart
+        delivery(spark.range(mb * 10, mb * 10 + 10).withColumnRenamed("id", "seq"), mb)
+    failed = [at for at, _ in tried if 2 <= at < 22]
+    assert failed == [2, 3, 5, 9, 13, 17, 21]
+    assert [number for at, number in tried if at >= 22] == [2, 25]  # one write for everything that waited
+    assert sorted(r.seq for r in spark.read.parquet(out).collect()) == list(range(260))
+    assert delivery.status().where("error like '%refused%'").count() == len(failed)
+
+
 def test_backlog_replay_resumes_after_failure(spark, sf001):
     from railyard.operators.delivery import BacklogReplayer
     from railyard.plans.delivery import replay_order

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from helpers import ORIGIN, ZONE_ONE, positions, stops, zones
 
 from railyard.operators import views
@@ -53,6 +55,21 @@ def test_retention_keeps_exactly_ten_minutes(spark):
     assert kept == [1, 2, 3, 4, 5, 6, 9]
 
 
+def test_retention_in_an_hour_that_the_clock_repeats(spark, monkeypatch):
+    # In New York 2026-11-01 has 1:30 twice; the second is 06:30 UTC.
+    from pyspark.sql import functions as F
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        rows = spark.createDataFrame([(1, 1793514000), (2, 1793514600), (3, 1793515200)], "seq int, s long").select(
+            "seq", F.timestamp_seconds("s").alias("batch_ts"), F.timestamp_seconds("s").alias("event_timestamp"))
+        assert sorted(r.seq for r in views.retained(rows).collect()) == [2, 3]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_stop_fallback_per_axis(spark):
     rows = [
         (1, 0, "A", "R", 0.0, 0.0, "STOPPED_AT", "S1", 0),      # both axes from the stop
