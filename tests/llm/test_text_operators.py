@@ -31,13 +31,20 @@ def test_chat_round_trip(spark):
 def test_window_search_equals_brute_force():
     rng = random.Random(3)
     for _ in range(200):
-        words = [rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randint(0, 60))]
-        search = decontamination.WindowSearch(rng.randint(1, 5))
-        windows = {tuple(rng.choice([b"a", b"b", b"c"]) for _ in range(search.length)) for _ in range(4)}
-        for window in windows:
-            search.add(window, "x")
-        expected = [i for i in range(len(words) - search.length + 1) if tuple(words[i:i + search.length]) in windows]
-        assert [start for start, _ in search.find(words)] == expected
+        words = [rng.choice("abc") for _ in range(rng.randint(0, 60))]
+        length = rng.randint(1, 5)
+        items = [(str(i), "".join(f"{rng.choice('abc')} " for _ in range(rng.choice([0, 2, length, length + 2])))) for i in range(4)]
+        hit, found = set(), set()
+        for item, text in items:
+            size = min(length, len(text.split()))
+            for at in range(len(text.split()) - size + 1 if size else 0):
+                window = text.split()[at:at + size]
+                places = [i for i in range(len(words) - size + 1) if words[i:i + size] == window]
+                hit |= {i + k for i in places for k in range(size)}
+                found |= {item} if places else set()
+        n_words, hits, ids = decontamination.TestTexts(items, length).find(" ".join(words))
+        assert n_words == len(words) and ids == sorted(found)
+        assert {i for start, end in hits for i in range(start, end)} == hit
 
 
 def test_decontamination_odd_rows(spark, monkeypatch):
