@@ -52,8 +52,6 @@ class FailoverSink:
     stored, so a restarted stream goes on where it stopped.
     """
 
-    STATUS = "mb long, backlog_rows long, failures int, retry_at double, error string"
-
     def __init__(self, spark: SparkSession, state_dir: str, write: Callable[[DataFrame, int], None],
                  order: tuple[str, ...] = ("batch_ts", "seq"), pause_s: float = 0, most_pause_s: float = 60,
                  clock: Callable[[], float] = time.time):
@@ -88,8 +86,9 @@ class FailoverSink:
         if self.waiting:
             first = min(self.waiting)
             self.write(self.pending().drop("mb").repartitionByRange(*self.order).sortWithinPartitions(*self.order), first)
-            self.spark.createDataFrame([(mb, batch_id) for mb in self.waiting], "spooled_mb long, delivered_by long") \
-                .write.mode("append").parquet(self.acks_path)
+            acks = F.explode(F.lit(list(self.waiting)).cast("array<bigint>")).alias("spooled_mb")
+            self.spark.range(0, 1, 1, 1).select(acks, F.lit(batch_id).cast("long").alias("delivered_by")).write.mode(
+                "append").parquet(self.acks_path)
             self.waiting = {}
         self.write(batch.sortWithinPartitions(*self.order), batch_id)
 
@@ -111,9 +110,10 @@ class FailoverSink:
             if not delivered:
                 batch.write.mode("overwrite").parquet(f"{self.backlog_path}/mb={batch_id}")
                 self.waiting[batch_id] = rows
-            status = (batch_id, sum(self.waiting.values()), self.failures, self.retry_at, error)
-            self.spark.createDataFrame([status], self.STATUS).coalesce(1).write.mode("overwrite").parquet(
-                f"{self.status_path}/of={batch_id}")
+            self.spark.range(0, 1, 1, 1).select(
+                F.lit(batch_id).cast("long").alias("mb"), F.lit(sum(self.waiting.values())).cast("long").alias("backlog_rows"),
+                F.lit(self.failures).alias("failures"), F.lit(float(self.retry_at)).alias("retry_at"),
+                F.lit(error).cast("string").alias("error")).write.mode("overwrite").parquet(f"{self.status_path}/of={batch_id}")
         finally:
             batch.unpersist()
 

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators.delivery import BacklogReplayer, FailoverSink, with_refusal
+from railyard.operators.delivery import BacklogReplayer, FailoverSink
 from railyard.operators.messages import allow_repeated_keys, json_object
-from railyard.operators.ordered import global_running_sum, hour_chunk_of_ts, with_next_value, with_running_sum
-from railyard.session import materialize, run_dir
+from railyard.operators.ordered import global_running_sum
+from railyard.session import run_dir
 from railyard.sources.tables import read_table
 
 
-def micro_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct arrival times with row counts and whether the sink refused them."""
-    batches = read_table(spark, folder, "vehicle_positions").groupBy("batch_ts").agg(F.count(F.lit(1)).alias("rows"))
-    return batches.join(with_refusal(batches, read_table(spark, folder, "sink_outages")), "batch_ts")
+FOREVER = 2**63 - 1  # in place of the end of an outage that still lasts
 
 
 def outage_bounds(outages: DataFrame) -> list[int]:
     """Moments (epoch microseconds) at which the store goes down and comes back, in turn; overlapping outages are one."""
     spans = outages.select(F.unix_micros("starts_at").alias("lo"), F.coalesce(
-        F.unix_micros("ends_at"), F.lit(2**63 - 1)).alias("hi")).where("lo < hi").orderBy("lo").collect()
+        F.unix_micros("ends_at"), F.lit(FOREVER)).alias("hi")).where("lo < hi").orderBy("lo").collect()
     bounds: list[int] = []
     for lo, hi in spans:
         if bounds and lo <= bounds[-1]:
@@ -43,7 +42,7 @@ def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
     bounds = outage_bounds(read_table(spark, folder, "sink_outages"))
     at = F.unix_micros("batch_ts")
     passed = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= at))
-    read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts", passed.alias("part")).write.partitionBy(
+    read_table(spark, folder, "vehicle_positions").select("seq", "batch_ts", passed.alias("part")).hint("rebalance", "part").write.partitionBy(
         "part").parquet(f"{state}/arrivals")
     arrivals = spark.read.schema("seq long, batch_ts timestamp, part int").parquet(f"{state}/arrivals")
     parts = {r["part"]: r["first"] for r in arrivals.groupBy("part").agg(F.min(at).alias("first")).collect()}
@@ -76,44 +75,30 @@ def failover_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def outage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per outage: refused micro-batches, spooled rows, recovery time and longest wait.
 
-    Outage bounds are placed among the micro-batches in time order; counts are
-    differences of running totals, recovery is the next accepted micro-batch.
+    Starts and ends of outages cut time into parts, in each of which the store
+    is either up or down. One pass over the positions counts what arrived in
+    each part; the few parts are then put together for each outage.
     """
-    b = materialize(micro_batches(spark, folder))
-    outages = read_table(spark, folder, "sink_outages")
-    writes = b.select("batch_ts", F.lit(1).alias("kind"), F.lit(None).cast("int").alias("outage_id"),
-                      F.lit(False).alias("is_end"), "rows", F.lit(1).alias("batches"),
-                      F.col("batch_ts").alias("write_at"), F.when(~F.col("failed"), F.col("batch_ts")).alias("ok_at"))
-    bounds = None
-    for column, is_end in (("starts_at", False), ("ends_at", True)):
-        part = outages.where(F.col(column).isNotNull()).select(
-            F.col(column).alias("batch_ts"), F.lit(0).alias("kind"), "outage_id", F.lit(is_end).alias("is_end"),
-            F.lit(0).cast("long").alias("rows"), F.lit(0).alias("batches"),
-            F.lit(None).cast("timestamp").alias("write_at"), F.lit(None).cast("timestamp").alias("ok_at"))
-        bounds = part if bounds is None else bounds.unionByName(part)
-    d = writes.unionByName(bounds).withColumn("_all", F.lit(0))
-    order = ["batch_ts", "kind", "outage_id", "is_end"]
-    chunk = hour_chunk_of_ts(F.col("batch_ts"))
-    for value, out in (("rows", "rows_before"), ("batches", "batches_before")):
-        d = with_running_sum(d, ["_all"], order, chunk, value, out)
-    for value, out in (("write_at", "next_write"), ("ok_at", "next_ok")):
-        d = with_next_value(d, ["_all"], order, chunk, value, out)
-    total = b.agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("batches")).first()
-
-    def at(is_end: bool, column: str):
-        return F.max(F.when(F.col("is_end") == is_end, F.col(column)))
-
-    def within(column: str, everything: int | None):
-        inside = F.coalesce(at(True, column), F.lit(everything or 0)) - at(False, column)
-        return F.greatest(inside, F.lit(0)).cast("long")
-
-    out = d.where("kind = 0").groupBy("outage_id").agg(
-        within("batches_before", total["batches"]).alias("failed_batches"),
-        within("rows_before", total["rows"]).alias("spooled_rows"),
-        at(False, "next_write").alias("first_failed"), at(False, "next_ok").alias("recovered_at"))
-    wait = (F.unix_micros("recovered_at") - F.unix_micros("first_failed")).cast("double") / 1e6
-    return out.select("outage_id", "failed_batches", "spooled_rows", "recovered_at",
-                      F.when(F.col("failed_batches") > 0, wait).alias("max_wait_s"))
+    micros = lambda column: F.unix_micros(column).alias(column)
+    outages = read_table(spark, folder, "sink_outages").select("outage_id", micros("starts_at"), micros("ends_at")).collect()
+    spans = [(o["outage_id"], o["starts_at"], FOREVER if o["ends_at"] is None else o["ends_at"]) for o in outages]
+    bounds = sorted({at for _, *span in spans for at in span})
+    batches = read_table(spark, folder, "vehicle_positions").groupBy(F.unix_micros("batch_ts").alias("at")).agg(
+        F.count("*").alias("rows"))
+    part = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound <= F.col("at")))
+    found = {r["part"]: r for r in batches.groupBy(part.alias("part")).agg(
+        F.count("*").alias("batches"), F.sum("rows").alias("rows"), F.min("at").alias("first")).collect()}
+    up = {p for p in found if p == 0 or not any(lo <= bounds[p - 1] < hi for _, lo, hi in spans)}
+    report = []
+    for outage, lo, hi in spans:
+        begin, end = bisect_right(bounds, lo), bisect_right(bounds, hi)
+        inside = [found[p] for p in range(begin, end) if p in found]
+        recovered = min((r["first"] for p, r in found.items() if p >= begin and p in up), default=None)
+        wait = (recovered - inside[0]["first"]) / 1e6 if inside and recovered else None
+        report.append((outage, sum(r["batches"] for r in inside), sum(r["rows"] for r in inside), recovered, wait))
+    return spark.createDataFrame(
+        report, "outage_id int, failed_batches long, spooled_rows long, recovered_at long, max_wait_s double").withColumn(
+        "recovered_at", F.timestamp_micros("recovered_at"))
 
 
 def backlog_depth(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +126,8 @@ _STRINGS = ("train_id", "route_id", "current_status", "current_stop_id", "event_
 def parse_backlog_records(entries: DataFrame) -> DataFrame:
     """Parse spooled staging records; adds the staging columns and ``readable``."""
     allow_repeated_keys(entries)
-    v = json_object(F.col("record"))
+    entries = entries.withColumn("_v", json_object(F.col("record")))  # parsed once for all fields
+    v = F.col("_v")
     is_object = v.isNotNull()
 
     def typ(k):
@@ -159,7 +145,7 @@ def parse_backlog_records(entries: DataFrame) -> DataFrame:
     ts = F.when(text.rlike(ISO_TIME), F.col("event_timestamp").try_cast("timestamp"))
     d = d.withColumn("event_timestamp", ts)
     return d.withColumn("readable", F.col("_obj") & F.col("event_timestamp").isNotNull()
-                        & F.col("train_id").isNotNull()).drop("_obj")
+                        & F.col("train_id").isNotNull()).drop("_obj", "_v")
 
 
 def backlog_replay(spark: SparkSession, folder: str) -> DataFrame:

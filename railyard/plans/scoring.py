@@ -73,25 +73,24 @@ def proximity_pairs(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "lon", "lat", "near_seq", "near_lon", "near_lat", "near_train_id", "distance").distinct()
 
 
-def _pruned_store(spark: SparkSession, folder: str, job: str) -> tuple[FactStore, int | None, str]:
-    """All scored rows stored, then archived and deleted once expired at the newest arrival.
+def _pruned_store(spark: SparkSession, folder: str, base: str, archive: str | None = None) -> tuple[FactStore, int | None]:
+    """All scored rows stored under ``base``, then what has expired at the newest arrival archived, if asked for, and deleted.
 
-    Returns the store, that arrival, and the folder of the archive.
+    Returns the store and that arrival.
     """
-    base = run_dir(spark, job)
     scored = position_scoring(spark, folder)
     store = FactStore(spark, f"{base}/fact", f"seq {scored.schema['seq'].dataType.simpleString()}, {scoring.SCORED_TYPES}")
     store.write(scored, 0)
     stored = store.read()
     now = None if stored is None else views.newest_batch(stored)
     if now is not None:
-        store.expire(now, f"{base}/archive")
-    return store, now, f"{base}/archive"
+        store.expire(now, archive)
+    return store, now
 
 
 def fact_retention(spark: SparkSession, folder: str) -> DataFrame:
     """What is left in the stored fact table after the last micro-batch's pruning."""
-    store, now, _ = _pruned_store(spark, folder, "fact_retention")
+    store, now = _pruned_store(spark, folder, run_dir(spark, "fact_retention"))
     left = None if now is None else store.read(now - views.RETENTION_S * views.SECOND_US)
     if left is None:
         return spark.createDataFrame([], store.schema).select(*scoring.SCORED_COLUMNS)
@@ -100,7 +99,9 @@ def fact_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What the permanent archive of expired positions holds, per hour of their event time."""
-    store, now, archive = _pruned_store(spark, folder, "position_archive")
+    base = run_dir(spark, "position_archive")
+    archive = f"{base}/archive"
+    store, _ = _pruned_store(spark, folder, base, archive)
     try:
         held = spark.read.schema(f"{store.schema}, event_hour long").parquet(archive)
     except AnalysisException:  # nothing has expired yet
