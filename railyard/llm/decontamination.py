@@ -7,10 +7,12 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.storage import numbered, stored
+from railyard.llm.storage import stored
 from railyard.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -139,21 +141,13 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     Test texts are searched for in blocks of ``BENCHMARK_BYTES``, so their
     number has no bound; each block reads the documents once.
     """
-    return _find(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), benchmark, window).drop("row")
-
-
-def _find(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``find_benchmark`` with the column row, which numbers the rows."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-total // BENCHMARK_BYTES))
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    doc_id, found = docs.schema["doc_id"].dataType.simpleString(), None
+    blocks = _blocks(benchmark)
     if blocks > 1:  # ids may repeat or be null, so the blocks' results meet by row
         rows = stored(rows, "documents")
-    doc_id = rows.schema["doc_id"].dataType.simpleString()
-    found = None
     for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        texts = rows.sparkSession.sparkContext.broadcast(TestTexts([tuple(row) for row in some], window))
+        texts = _test_texts(benchmark, window, block, blocks)
 
         def search(batches: Iterator[pd.DataFrame], texts=texts) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -163,15 +157,28 @@ def _find(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) ->
 
         part = rows.mapInPandas(search, f"row long, doc_id {doc_id}, n_words long, "
                                         "hits array<struct<start:long,end:long>>, items array<string>")
-        if blocks > 1:  # only one block's tables are held at a time
-            part = stored(part, "found-windows")
-            texts.destroy()
+        if blocks == 1:
+            return part.drop("row")
+        part = stored(part, "found-windows")
+        texts.destroy()  # only one block's tables are held at a time
         found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
     return found.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
+        F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).drop("row")
+
+
+def _blocks(benchmark: DataFrame) -> int:
+    """How many parts the test texts are searched for in."""
+    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, -(-total // BENCHMARK_BYTES))
+
+
+def _test_texts(benchmark: DataFrame, window: int, block: int, blocks: int) -> Broadcast:
+    """One part of the test texts, for all tasks."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
+    some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+    return benchmark.sparkSession.sparkContext.broadcast(TestTexts([tuple(row) for row in some], window))
 
 
 def joined(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -195,9 +202,19 @@ def words_hit(hits: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows in whose text a window of ``benchmark`` occurs."""
-    rows = numbered(docs)
-    hit = _find(rows.select("row", "doc.doc_id", "doc.text"), benchmark).where(F.size("items") > 0).select("row")
-    return rows.join(hit, "row", "left_anti").select("doc.*")
+    blocks = _blocks(benchmark)
+    for block in range(blocks):
+        texts = _test_texts(benchmark, WINDOW_WORDS, block, blocks)
+
+        def clean(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not texts.value.find(text.as_py())[1] for text in batch["text"]], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+        if blocks > 1:
+            docs = stored(docs, "clean-documents")
+            texts.destroy()
+    return docs
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

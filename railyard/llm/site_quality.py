@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.llm.storage import numbered, stored
+from railyard.llm.storage import stored
 from railyard.sources.tables import read_table
 
 # Kinds of characters whose shares of a text describe its form.
@@ -123,9 +123,9 @@ def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each row is judged by itself, also where ids repeat or are null.
     """
-    rows = numbered(docs)
-    accepted = quality(rows.select("row", "doc.doc_id", "doc.text", "doc.source", "doc.lang"), labels, carried=["row"])
-    return rows.join(accepted.where("accepted").select("row"), "row", "left_semi").select("doc.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    scored = quality(rows.select("doc", "doc.doc_id", "doc.text", "doc.source", "doc.lang"), labels, carried=["doc"])
+    return scored.where("accepted").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
