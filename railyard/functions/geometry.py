@@ -77,11 +77,16 @@ def ring_edges(rings: Column) -> Column:
     )
 
 
-def _crosses(e: Column, px: Column, py: Column) -> Column:
-    """The horizontal ray from (px, py) to +x crosses edge ``e`` (half-open rule)."""
-    straddles = (e["y1"] > py) != (e["y2"] > py)
+def _crosses(e: Column, px: Column, py: Column, right: Column, top: Column) -> Column:
+    """Edge ``e`` is crossed once on the way from (px, py) straight to x = ``right``, then up to ``top``.
+
+    Both legs use the half-open rule: an end point on a leg's line counts as below or left of it.
+    """
     x_at = e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
-    return F.when(straddles, px < x_at).otherwise(F.lit(False))
+    y_at = e["y1"] + (right - e["x1"]) * (e["y2"] - e["y1"]) / (e["x2"] - e["x1"])
+    across = F.when((e["y1"] > py) != (e["y2"] > py), (px < x_at) & (x_at <= right)).otherwise(F.lit(False))
+    upward = F.when((e["x1"] > right) != (e["x2"] > right), (py < y_at) & (y_at <= top)).otherwise(F.lit(False))
+    return across != upward
 
 
 def _on_edge(e: Column, px: Column, py: Column) -> Column:
@@ -94,14 +99,29 @@ def _on_edge(e: Column, px: Column, py: Column) -> Column:
     )
 
 
-def strictly_contains(edges: Column, px: Column, py: Column) -> Column:
-    """Polygon (given by all its ring edges) contains the point strictly.
+def odd_crossings(edges: Column, px: Column, py: Column, right: Column, top: Column, odd: Column) -> Column:
+    """Even-odd rule over outer ring and holes together: inside the outer ring and outside every hole.
 
-    Even-odd ray casting over outer ring and holes together gives "inside the
-    outer ring and outside every hole"; a point on any edge or vertex is outside.
+    ``odd`` says whether the point (``right``, ``top``) is inside, so only edges
+    on the way there matter. With infinite ``right`` the way is a plain ray.
     """
-    crossings = F.size(F.filter(edges, lambda e: _crosses(e, px, py)))
-    return ((crossings % 2) == 1) & ~F.exists(edges, lambda e: _on_edge(e, px, py))
+    crossings = F.size(F.filter(edges, lambda e: _crosses(e, px, py, right, top)))
+    return ((crossings % 2) == 1) != odd
+
+
+def strictly_contains(edges: Column, px: Column, py: Column, right: Column, top: Column, odd: Column) -> Column:
+    """As ``odd_crossings``, but a point on any edge or vertex is outside."""
+    return odd_crossings(edges, px, py, right, top, odd) & ~F.exists(edges, lambda e: _on_edge(e, px, py))
+
+
+def meets_square(e: Column, x: Column, y: Column, half: float | Column) -> Column:
+    """Segment ``e`` has a point in the square around (x, y) that reaches ``half`` to each side."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    return (
+        (F.least(e["x1"], e["x2"]) <= x + half) & (F.greatest(e["x1"], e["x2"]) >= x - half)
+        & (F.least(e["y1"], e["y2"]) <= y + half) & (F.greatest(e["y1"], e["y2"]) >= y - half)
+        & (F.abs((x - e["x1"]) * dy - (y - e["y1"]) * dx) <= half * (F.abs(dx) + F.abs(dy)))
+    )
 
 
 def in_box(px: Column, py: Column, min_x: Column, min_y: Column, max_x: Column, max_y: Column) -> Column:
