@@ -15,6 +15,7 @@ from railyard.operators.enrich import MAX_ROUTE_ID, MAX_STATUS, MAX_STOP_ID, MAX
 
 STRING_FIELDS = ("train_id", "route_id", "current_status", "current_stop_id")
 NUMBER_FIELDS = ("latitude", "longitude")
+JSON_NUMBER = r"^\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\s*$"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -71,6 +72,34 @@ def decode_messages(messages: DataFrame, unique: bool = True) -> DataFrame:
     return parsed.withColumns(cols).drop("_text", "_v")
 
 
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """As ``decode_messages`` without dropping copies, but forgiving faults that leave the meaning clear.
+
+    An array of exactly one object stands for the object. A coordinate or time
+    may be a quoted number, a time may have a fraction, which is cut off, and a
+    missing or null coordinate is 0.0, which means absent.
+    """
+    allow_repeated_keys(messages)
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    parsed = messages.withColumn("_text", text).withColumn("_inner", F.regexp_extract(
+        "_text", r"(?s)^\s*\[(.*)\]\s*$", 1)).withColumn(
+        "_v", F.coalesce(json_object(F.col("_text")), json_object(F.col("_inner"))))
+    v = F.col("_v")
+    is_object = v.isNotNull()
+    cols = {"is_object": is_object}
+    for k in STRING_FIELDS:
+        cols[k] = F.when(is_object & (_type_of(v, k) == "STRING"), F.variant_get(v, f"$.{k}", "string"))
+    for k in (*NUMBER_FIELDS, "timestamp"):
+        kind, raw = _type_of(v, k), F.variant_get(v, f"$.{k}", "string")
+        cols[f"_{k}"] = F.when(is_object, F.when(_is_number(kind), raw).when(
+            kind == "STRING", F.nullif(F.regexp_extract(raw, JSON_NUMBER, 1), F.lit(""))).when(
+            kind.isNull() | (kind == "VOID"), F.lit("0.0" if k in NUMBER_FIELDS else None)))
+    found = parsed.withColumns(cols)
+    return found.withColumns({k: F.col(f"_{k}").try_cast("double") for k in NUMBER_FIELDS}).withColumn(
+        "event_epoch", F.col("_timestamp").try_cast("decimal(38,9)").try_cast("long")).drop(
+        "_text", "_inner", "_v", "_timestamp", *[f"_{k}" for k in NUMBER_FIELDS])
+
+
 def quarantine_reason() -> Column:
     """First rule a decoded message breaks, or null."""
     too_long = (

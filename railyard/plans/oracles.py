@@ -667,7 +667,65 @@ SELECT train_id, make_timestamp(m * 1000000), y + (y2 - y) * (m - t) / (t2 - t),
 FROM minutes
 """
 
+# Slow moves between dwells within one session, merged where they overlap or touch.
+DELAY_INCIDENTS_SQL = _DWELLS + f"""
+, sessions AS ({TRAIN_SESSIONS_SQL}),
+legs AS (
+  SELECT train_id, lag(current_stop_id) OVER w AS from_stop_id, current_stop_id AS to_stop_id,
+         lag(depart_epoch) OVER w AS depart, arrive_epoch AS arrive
+  FROM dwells WINDOW w AS (PARTITION BY train_id ORDER BY run_index)),
+timed AS (
+  SELECT *, arrive - depart AS travel_s,
+         quantile_disc(arrive - depart, 0.5) OVER (PARTITION BY from_stop_id, to_stop_id) AS median_s
+  FROM legs WHERE from_stop_id IS NOT NULL AND from_stop_id <> to_stop_id),
+slow AS (
+  SELECT t.* FROM timed t WHERE travel_s > 2 * median_s AND EXISTS (
+    SELECT 1 FROM sessions s WHERE s.train_id = t.train_id
+    AND epoch(s.session_start) <= t.depart AND epoch(s.session_end) >= t.arrive)),
+marked AS (
+  SELECT *, CASE WHEN depart <= max(arrive) OVER (
+    PARTITION BY from_stop_id, to_stop_id ORDER BY depart, arrive, train_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS start FROM slow),
+numbered AS (
+  SELECT *, sum(start) OVER (PARTITION BY from_stop_id, to_stop_id ORDER BY depart, arrive, train_id
+                             ROWS UNBOUNDED PRECEDING) AS incident FROM marked)
+SELECT from_stop_id, to_stop_id, to_timestamp(min(depart)) AS started, to_timestamp(max(arrive)) AS ended,
+       count(DISTINCT train_id) AS trains, CAST(sum(travel_s - median_s) AS BIGINT) AS lost_s
+FROM numbered GROUP BY from_stop_id, to_stop_id, incident
+"""
+
+# Each live train followed from its last dwell along its route's most frequent next stops.
+ARRIVAL_BOARD_SQL = f"""
+WITH RECURSIVE live AS ({LIVE_TRACKER_SQL}),
+stays AS ({_DWELLS} SELECT d.*, n.route_id FROM dwells d JOIN n USING (train_id, run_index) WHERE n.start = 1),
+legs AS (
+  SELECT lag(route_id) OVER w AS route_id, lag(current_stop_id) OVER w AS from_stop_id, current_stop_id AS to_stop_id,
+         arrive_epoch - lag(arrive_epoch) OVER w AS step_s
+  FROM stays WINDOW w AS (PARTITION BY train_id ORDER BY run_index)),
+steps AS (
+  SELECT route_id, from_stop_id, to_stop_id, CAST(quantile_disc(step_s, 0.5) AS BIGINT) AS step_s
+  FROM legs WHERE route_id IS NOT NULL AND from_stop_id <> to_stop_id GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY route_id, from_stop_id ORDER BY count(*) DESC, to_stop_id) = 1),
+path AS (
+  SELECT l.train_id, l.route_id, s.current_stop_id AS stop_id, s.arrive_epoch AS at, 0 AS pos, [s.current_stop_id] AS seen
+  FROM live l JOIN stays s USING (train_id) WHERE l.route_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l.train_id ORDER BY s.run_index DESC) = 1
+  UNION ALL
+  SELECT p.train_id, p.route_id, s.to_stop_id, p.at + s.step_s, p.pos + 1, list_append(p.seen, s.to_stop_id)
+  FROM path p JOIN steps s ON s.route_id = p.route_id AND s.from_stop_id = p.stop_id
+  WHERE NOT list_contains(p.seen, s.to_stop_id)),
+reached AS (
+  SELECT p.train_id, p.pos FROM path p JOIN live l ON l.train_id = p.train_id AND l.current_stop_id = p.stop_id)
+SELECT p.stop_id, CAST(row_number() OVER (PARTITION BY p.stop_id ORDER BY p.at, p.train_id) AS INTEGER) AS rank,
+       p.train_id, p.route_id, to_timestamp(p.at) AS expected_at
+FROM path p LEFT JOIN reached r USING (train_id)
+WHERE p.pos > 0 AND p.pos >= coalesce(r.pos, 0)
+QUALIFY row_number() OVER (PARTITION BY p.stop_id ORDER BY p.at, p.train_id) <= 3
+"""
+
 ORACLES = {
+    "delay_incidents": DELAY_INCIDENTS_SQL,
+    "arrival_board": ARRIVAL_BOARD_SQL,
     "route_delay_profile": ROUTE_DELAY_PROFILE_SQL,
     "train_positions_by_minute": TRAIN_POSITIONS_BY_MINUTE_SQL,
     "located_positions": LOCATED_POSITIONS_SQL,

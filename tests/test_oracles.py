@@ -11,7 +11,8 @@ from railyard.plans.oracles import ORACLES
 
 MODULES = ("railyard.plans.scoring", "railyard.plans.activity", "railyard.plans.stops", "railyard.plans.trains",
            "railyard.plans.history", "railyard.plans.feeds", "railyard.plans.delivery", "railyard.plans.topic",
-           "railyard.plans.network", "railyard.plans.shapes", "railyard.plans.loads", "railyard.plans.service")
+           "railyard.plans.network", "railyard.plans.shapes", "railyard.plans.loads", "railyard.plans.service",
+           "railyard.plans.forecasts")
 
 
 def query(name):
