@@ -51,13 +51,18 @@ def route_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("dwells", F.lit(0).cast("long")).alias("dwells"), "median_dwell_s")
 
 
-def train_positions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
-    """Each train's place at every full minute, interpolated between reports at most 300 seconds apart."""
+def train_points(positions: DataFrame) -> DataFrame:
+    """Each train's reported places, one per event time: the latest to arrive."""
     usable = (F.length("train_id").between(1, MAX_TRAIN_ID) & F.col("event_epoch").isNotNull()
               & (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0))
     latest = F.max(F.struct("batch_ts", "seq", "latitude", "longitude")).alias("p")
-    points = read_table(spark, folder, "vehicle_positions").where(usable).groupBy("train_id", "event_epoch").agg(
-        latest).select("train_id", "event_epoch", "p.latitude", "p.longitude")
+    return positions.where(usable).groupBy("train_id", "event_epoch").agg(latest).select(
+        "train_id", "event_epoch", "p.latitude", "p.longitude")
+
+
+def train_positions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Each train's place at every full minute, interpolated between reports at most 300 seconds apart."""
+    points = train_points(read_table(spark, folder, "vehicle_positions"))
     legs = with_previous(points, ["train_id"], ["event_epoch"], hour_chunk_of_epoch(F.col("event_epoch")),
                          ["event_epoch", "latitude", "longitude"])
     start, end = F.col("prev_event_epoch"), F.col("event_epoch")
