@@ -1,4 +1,4 @@
-"""Neighbour counts from the sweep over time equal a count of joined pairs."""
+"""Neighbour counts equal a count of joined pairs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railyard.operators.enrich import kept_positions
-from railyard.operators.proximity import proximity_counts, proximity_pairs
+from railyard.operators.proximity import proximity_counts, proximity_pairs, with_proximity_count
 from railyard.operators.scoring import collapse
 from railyard.sources.tables import read_table
 
@@ -43,3 +43,27 @@ def test_sweep_on_crowded_places_and_ties(spark):
         "seq", F.timestamp_seconds("b").alias("batch_ts"), "train_id", "lon", "lat",
         F.timestamp_seconds("e").alias("event_timestamp"), "weight")
     assert _by_place(proximity_counts(points, points)) == _by_place(_joined(points))
+
+
+def _unbroadcast_plan(spark, make):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return make()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pairs_are_counted_where_they_are_found(spark, sf01):
+    kept = kept_positions(read_table(spark, sf01, "vehicle_positions"), read_table(spark, sf01, "stops"))
+    plan = _unbroadcast_plan(spark, lambda: proximity_counts(collapse(kept), collapse(kept)))
+    assert "Join" in plan and "Exchange" not in plan[:plan.index("Join")]
+
+
+def test_repeated_rows_keep_their_counts(spark):
+    rows = [(1, 100, "A", 90), (2, 110, "B", 105), (2, 110, "B", 105), (3, 120, "A", 119)]
+    points = spark.createDataFrame(rows, "seq long, b long, train_id string, e long").selectExpr(
+        "seq", "timestamp_seconds(b) AS batch_ts", "train_id", "-73.98D AS lon", "40.75D AS lat",
+        "timestamp_seconds(e) AS event_timestamp")
+    counted = with_proximity_count(points, points, sub_key_rows=2)
+    assert sorted((r.seq, r.proximity_count) for r in counted.collect()) == [(1, 0), (2, 1), (2, 1), (3, 2)]
