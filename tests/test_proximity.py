@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from railyard.operators.enrich import kept_positions
 from railyard.operators.proximity import proximity_counts, proximity_pairs, with_proximity_count
 from railyard.operators.scoring import collapse
+from railyard.plans.scoring import proximity_pairs as listed_pairs
 from railyard.sources.tables import read_table
 
 
@@ -60,6 +61,11 @@ def test_pairs_are_counted_where_they_are_found(spark, sf01):
     assert "Join" in plan and "Exchange" not in plan[:plan.index("Join")]
 
 
+def test_listed_pairs_are_not_shuffled(spark, sf01):
+    plan = _unbroadcast_plan(spark, lambda: listed_pairs(spark, sf01))
+    assert "Join" in plan and "Exchange" not in plan[:plan.index("Join")]
+
+
 def test_repeated_rows_keep_their_counts(spark):
     rows = [(1, 100, "A", 90), (2, 110, "B", 105), (2, 110, "B", 105), (3, 120, "A", 119)]
     points = spark.createDataFrame(rows, "seq long, b long, train_id string, e long").selectExpr(
