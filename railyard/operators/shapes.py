@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.geometry import planar_distance
+from railyard.session import written
 
 SNAP_LEVELS = (0.002, 0.02)
 
@@ -30,36 +31,40 @@ def _cells(lon: Column, lat: Column, size: float, reach: float):
             F.explode(F.sequence(F.floor((lat - reach) / size), F.floor((lat + reach) / size))))
 
 
+def _nearest(shape_points: str) -> Column:
+    """The nearest of a position's ``shape_points``; ties to smaller shape_id, then sequence."""
+    return F.array_min(F.transform(shape_points, lambda p: F.struct(
+        planar_distance(F.col("lon"), F.col("lat"), p["s_lon"], p["s_lat"]).alias("distance"),
+        p["shape_id"].alias("shape_id"), p["shape_pt_sequence"].alias("shape_pt_sequence"))))
+
+
 def snap_to_shapes(points: DataFrame, route_points: DataFrame) -> DataFrame:
-    """Nearest route shape point per (seq, route_id, lon, lat); ties to smaller shape_id, then sequence."""
-    key = ["seq", "route_id", "lon", "lat"]
-    best_struct = F.min(F.struct(
-        F.col("distance"), F.col("shape_id"), F.col("shape_pt_sequence"))).alias("best")
-    resolved = []
-    todo = points.select(*key).join(
-        route_points.select("route_id").distinct(), "route_id", "left_semi")
+    """Nearest route shape point per (seq, route_id, lon, lat); ties to smaller shape_id, then sequence.
+
+    A cell holds every shape point that may be nearest to a position in it, so
+    each position is settled by its own row: positions are never grouped.
+    """
+    route_points = written(route_points, "route-points")
+    held = F.collect_list(F.struct("shape_id", "shape_pt_sequence", "s_lon", "s_lat")).alias("_near")
+    number = route_points.schema["shape_pt_sequence"].dataType.simpleString()
+    found = points.select("seq", "route_id", "lon", "lat", F.lit(None).cast(
+        f"struct<distance:double,shape_id:string,shape_pt_sequence:{number}>").alias("best"))
     for size in SNAP_LEVELS:
-        cx, cy = _cells(F.col("lon"), F.col("lat"), size, size)
-        q = todo.withColumn("_cx", cx).withColumn("_cy", cy)
-        rp = route_points.select("route_id", "shape_id", "shape_pt_sequence", "s_lon", "s_lat",
-                                 F.floor(F.col("s_lon") / size).alias("_cx"), F.floor(F.col("s_lat") / size).alias("_cy"))
-        cand = q.join(rp, ["route_id", "_cx", "_cy"]).withColumn(
-            "distance", planar_distance(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat")))
-        best = cand.groupBy(*key).agg(best_struct)
-        done = best.where(F.col("best.distance") <= F.lit(size))
-        resolved.append(done)
-        todo = todo.join(done.select(*key), key, "left_anti")
-    rp_all = route_points.select("route_id", "shape_id", "shape_pt_sequence", "s_lon", "s_lat")
-    rest = todo.join(rp_all, "route_id").withColumn(
-        "distance", planar_distance(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat"))
-    ).groupBy(*key).agg(best_struct)
-    resolved.append(rest)
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return out.select("seq", "lon", "lat", F.col("best.shape_id").alias("shape_id"),
-                      F.col("best.shape_pt_sequence").alias("shape_pt_sequence"),
-                      F.col("best.distance").alias("distance"))
+        cx, cy = _cells(F.col("s_lon"), F.col("s_lat"), size, size + 1e-9)
+        cells = written(route_points.withColumn("_cx", cx).withColumn("_cy", cy).groupBy("route_id", "_cx", "_cy").agg(held),
+                        "shape-cells")
+        # Settled positions have no cell, so they meet nothing further.
+        open_cell = lambda axis: F.when(F.col("best").isNull(), F.floor(F.col(axis) / size))
+        found = found.withColumns({"_cx": open_cell("lon"), "_cy": open_cell("lat")}).join(
+            cells, ["route_id", "_cx", "_cy"], "left").withColumn("_found", _nearest("_near")).withColumn(
+            "best", F.coalesce("best", F.when(F.col("_found.distance") <= F.lit(size), F.col("_found")))).drop(
+            "_cx", "_cy", "_near", "_found")
+    routes = written(route_points.groupBy(F.col("route_id").alias("_route")).agg(held), "route-shapes")
+    rest = found.join(routes, F.when(F.col("best").isNull(), F.col("route_id")) == F.col("_route"), "left").withColumn(
+        "best", F.coalesce("best", _nearest("_near"))).where(F.col("best").isNotNull())
+    return rest.select("seq", "lon", "lat", F.col("best.shape_id").alias("shape_id"),
+                       F.col("best.shape_pt_sequence").alias("shape_pt_sequence"),
+                       F.col("best.distance").alias("distance"))
 
 
 def route_segments(route_points: DataFrame) -> DataFrame:

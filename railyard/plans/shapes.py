@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators.shapes import off_route, route_shape_points, snap_to_shapes
-from railyard.plans.scoring import kept_rows
+from railyard.plans.scoring import distinct_kept_rows
 from railyard.sources.tables import read_table
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return kept_rows(spark, folder).select("seq", "route_id", "lon", "lat").distinct()
+    return distinct_kept_rows(spark, folder).select("seq", "route_id", "lon", "lat")
 
 
 def _route_points(spark: SparkSession, folder: str) -> DataFrame:
