@@ -94,30 +94,33 @@ def segment_cells(segs: DataFrame, size: float) -> DataFrame:
     return d.drop("_n", "_i").distinct()
 
 
-def segment_distance(px: Column, py: Column) -> Column:
-    """Planar distance from (px, py) to segment (x1, y1)-(x2, y2)."""
-    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+def segment_distance(px: Column, py: Column, segment: Column) -> Column:
+    """Planar distance from (px, py) to a segment (x1, y1)-(x2, y2)."""
+    x1, y1 = segment["x1"], segment["y1"]
+    dx, dy = segment["x2"] - x1, segment["y2"] - y1
     len2 = dx * dx + dy * dy
     t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - F.col("x1")) * dx + (py - F.col("y1")) * dy) / len2)))
-    return planar_distance(px, py, F.col("x1") + t * dx, F.col("y1") + t * dy)
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - x1) * dx + (py - y1) * dy) / len2)))
+    return planar_distance(px, py, x1 + t * dx, y1 + t * dy)
 
 
 def off_route(points: DataFrame, route_points: DataFrame, threshold: float = 0.005) -> DataFrame:
-    """Positions farther than ``threshold`` from every shape line of their route, or with no shape (null)."""
+    """Positions farther than ``threshold`` from every shape line of their route, or with no shape (null).
+
+    A cell holds every segment within the threshold of a position in it, so
+    each position is settled by its own row: positions are never grouped.
+    """
     key = ["seq", "route_id", "lon", "lat"]
-    segs = route_segments(route_points)
-    size = threshold
-    seg_cells = segment_cells(segs, size)
-    cx, cy = _cells(F.col("lon"), F.col("lat"), size, size)
-    q = points.select(*key).withColumn("_cx", cx).withColumn("_cy", cy)
-    near = q.join(seg_cells, ["route_id", "_cx", "_cy"]).where(
-        segment_distance(F.col("lon"), F.col("lat")) <= F.lit(threshold)).select(*key).distinct()
-    far = points.select(*key).join(near, key, "left_anti")
-    routes_with_shape = segs.select("route_id").distinct()
-    exact = far.join(segs, "route_id").withColumn(
-        "distance", segment_distance(F.col("lon"), F.col("lat"))).groupBy(*key).agg(F.min("distance").alias("distance"))
-    no_shape = far.join(routes_with_shape, "route_id", "left_anti").withColumn(
-        "distance", F.lit(None).cast("double"))
-    return exact.where(F.col("distance") > F.lit(threshold)).unionByName(no_shape).select(
-        "seq", "route_id", "lon", "lat", "distance")
+    segs = written(route_segments(route_points).distinct(), "route-segments")
+    held = F.collect_list(F.struct("x1", "y1", "x2", "y2"))
+    around = segment_cells(segs, threshold)
+    for axis in ("_cx", "_cy"):
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    cells = written(around.distinct().groupBy("route_id", "_cx", "_cy").agg(held.alias("_near")), "segment-cells")
+    routes = written(segs.groupBy("route_id").agg(held.alias("_line")), "route-lines")
+    distance = lambda s: segment_distance(F.col("lon"), F.col("lat"), s)
+    close = F.exists("_near", lambda s: distance(s) <= F.lit(threshold))
+    far = points.select(*key, F.floor(F.col("lon") / threshold).alias("_cx"), F.floor(F.col("lat") / threshold).alias("_cy")).join(
+        cells, ["route_id", "_cx", "_cy"], "left").where(~F.coalesce(close, F.lit(False))).select(*key)
+    return far.join(routes, "route_id", "left").select(*key, F.array_min(F.transform("_line", distance)).alias("distance")).where(
+        F.col("distance").isNull() | (F.col("distance") > F.lit(threshold)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from railyard.operators.enrich import distinct_kept_positions, kept_positions
-from railyard.operators.shapes import snap_to_shapes
+from railyard.operators.shapes import off_route, snap_to_shapes
 from railyard.sources.tables import read_table
 
 
@@ -25,3 +25,15 @@ def test_distinct_positions_equal_those_made_distinct_later(spark, odd):
     positions, stops = read_table(spark, odd, "vehicle_positions"), read_table(spark, odd, "stops")
     found, expected = distinct_kept_positions(positions, stops), kept_positions(positions, stops).distinct()
     assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+
+
+def test_positions_off_their_route_are_found_without_being_grouped(spark):
+    shape = [("R", "s1", 1, -73.98, 40.75), ("R", "s1", 2, -73.90, 40.75)]
+    places = [(1, "R", -73.94, 40.7549), (2, "R", -73.94, 40.756), (3, "R", -73.9, 41.75), (4, "none", -73.98, 40.75)]
+    found = off_route(
+        spark.createDataFrame(places, "seq long, route_id string, lon double, lat double"),
+        spark.createDataFrame(shape, "route_id string, shape_id string, shape_pt_sequence int, s_lon double, s_lat double"))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    distances = {r.seq: r.distance for r in found.collect()}
+    assert distances.keys() == {2, 3, 4} and distances[4] is None
+    assert math.isclose(distances[2], 0.006, abs_tol=1e-9) and math.isclose(distances[3], 1.0)
