@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railyard.operators.enrich import kept_positions
-from railyard.operators.proximity import proximity_counts, proximity_pairs, with_proximity_count
+from railyard.operators.proximity import few_copies, proximity_counts, proximity_pairs, with_proximity_count
 from railyard.operators.scoring import collapse
 from railyard.plans.scoring import proximity_pairs as listed_pairs
 from railyard.sources.tables import read_table
@@ -43,7 +43,22 @@ def test_sweep_on_crowded_places_and_ties(spark):
     points = spark.createDataFrame(rows, "seq long, b long, train_id string, lon double, lat double, e long, weight long").select(
         "seq", F.timestamp_seconds("b").alias("batch_ts"), "train_id", "lon", "lat",
         F.timestamp_seconds("e").alias("event_timestamp"), "weight")
-    assert _by_place(proximity_counts(points, points)) == _by_place(_joined(points))
+    joined = _by_place(_joined(points))
+    assert _by_place(proximity_counts(points, points)) == joined
+    with few_copies(spark):
+        assert _by_place(proximity_counts(points, points)) == _by_place(_joined(points, sub_key_rows=3)) == joined
+
+
+def test_copies_for_cells_are_made_after_the_shuffle(spark, sf01):
+    kept = kept_positions(read_table(spark, sf01, "vehicle_positions"), read_table(spark, sf01, "stops"))
+
+    def dealt_by():
+        plan = _unbroadcast_plan(spark, lambda: with_proximity_count(kept, kept))
+        return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "_part" in line]
+
+    with few_copies(spark):
+        assert len(dealt_by()) == 2 and not any("_cx" in line for line in dealt_by())
+    assert len(dealt_by()) == 2 and all("_cx" in line for line in dealt_by())
 
 
 def _unbroadcast_plan(spark, make):
