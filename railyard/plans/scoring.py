@@ -10,7 +10,7 @@ from pyspark.sql.utils import AnalysisException
 
 from railyard.operators import enrich, scoring, views
 from railyard.operators.fact_store import FactStore
-from railyard.operators.proximity import proximity_pairs as _pairs
+from railyard.operators.proximity import few_copies, proximity_pairs as _pairs
 from railyard.operators.zones import ZoneSet, zone_geometry_report
 from railyard.session import run_dir, written
 from railyard.sources.tables import read_table
@@ -85,9 +85,10 @@ def _pruned_store(spark: SparkSession, folder: str, base: str, archive: str | No
 
     Returns the store and that arrival.
     """
-    scored = position_scoring(spark, folder)
-    store = FactStore(spark, f"{base}/fact", f"seq {scored.schema['seq'].dataType.simpleString()}, {scoring.SCORED_TYPES}")
-    store.write(scored, 0)
+    with few_copies(spark):
+        scored = position_scoring(spark, folder)
+        store = FactStore(spark, f"{base}/fact", f"seq {scored.schema['seq'].dataType.simpleString()}, {scoring.SCORED_TYPES}")
+        store.write(scored, 0)
     stored = store.read()
     now = None if stored is None else views.newest_batch(stored)
     if now is not None:
