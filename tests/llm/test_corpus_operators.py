@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -97,3 +98,13 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([kept[r[0]] == r[5] for r in rows[400:600]]) > 0.95 and not kept[700] and not kept[701]
     assert site_quality.quality(docs, labels.where("false")).count() == len(rows)
     assert toxicity.train(docs, labels.where("false")).bias == 0
+
+
+def test_common_shingles_are_found_wherever_they_are(spark):
+    # Made-up texts: a fifth of them, picked by a hash of their number, share one phrase.
+    part = F.pmod(F.xxhash64("row"), F.lit(1_000_003)) / 1_000_003
+    rows = spark.range(5000).select(F.col("id").alias("row")).withColumn("text", F.when(
+        part >= 0.8, "one two three four five").otherwise(F.concat(F.lit("w"), "row"))).cache()
+    shared = rows.where("text LIKE 'one%'").count()
+    common, weights, _ = near_duplicates.common_shingles(rows, rows.select(F.col("row").alias("id")))
+    assert len(common) == 1 and abs(weights[0] - 1 - math.log(5000 / shared)) < 1e-9
