@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railyard.operators import enrich, messages
 from railyard.operators.scoring import SCORED_COLUMNS
+from railyard.session import written
 from railyard.streaming.scoring import PositionStreamJob
 
 MESSAGE_SCHEMA = "msg_offset long, topic_partition int, received_at timestamp, value binary"
@@ -81,7 +82,8 @@ class TopicStreamJob(PositionStreamJob):
             if span["lo"] is not None:
                 stored = fact.where((F.col("mb") < self._batch_id) & arrival.between(span["lo"], span["hi"]))
                 positions = positions.join(stored.select("seq").distinct(), "seq", "left_anti")
-        return enrich.kept_positions(positions, self.stops)
+        # Scoring reads these rows several times; decoding and dropping copies is done once.
+        return written(enrich.kept_positions(positions, self.stops), "kept-messages")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).drop("mb")

@@ -48,3 +48,10 @@ def test_health_stream_equals_batch(spark, sf001):
     sink = run_health_stream(spark, source, os.path.join(work, "state"), files_per_trigger=1)
     cols = ["feed", "window_start", "window_end", "downloads", "http_errors", "undecodable", "vehicle_updates"]
     assert rows(sink.current(), cols) == rows(health_aggregate(read_table(spark, sf001, "feed_snapshots")), cols)
+
+
+def test_messages_are_decoded_once(spark, sf001, tmp_path):
+    job = TopicStreamJob(spark, str(tmp_path), read_table(spark, sf001, "stops"), read_table(spark, sf001, "zones"))
+    job._batch_id = 0
+    kept = job.kept(read_table(spark, sf001, "feed_messages"))
+    assert kept.count() > 0 and not any("feed_messages" in f for f in kept.inputFiles())
