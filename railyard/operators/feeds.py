@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from railyard.sources.gtfs_realtime import DECODED_DDL, decode_batches
 
-SNAPSHOT_COLUMNS = ("snapshot_id", "feed", "cycle", "fetched_at", "status_code")
+SNAPSHOT_TYPES = {"snapshot_id": "long", "feed": "string", "cycle": "long", "fetched_at": "timestamp", "status_code": "int"}
+SNAPSHOT_COLUMNS = tuple(SNAPSHOT_TYPES)
 # Vehicle stop status codes of the GTFS-Realtime schema; absent means IN_TRANSIT_TO.
 STATUS_NAMES = {0: "INCOMING_AT", 1: "STOPPED_AT", 2: "IN_TRANSIT_TO"}
 
@@ -21,13 +22,16 @@ def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every snapshot with ``reason`` (null when usable), ``feed_ts`` and decoded ``entities``.
 
     One scan: only HTTP-200 bodies are handed to the decoder, the others arrive there as null.
+    Tables whose writer chose other widths for the numbers are read alike: the
+    decoder passes the columns on as they are, and Spark takes them only in the
+    types that are declared.
     """
     unusable = F.when(F.coalesce(F.col("status_code") != 200, F.lit(True)), "http_status").when(
         F.col("content").isNull() | (F.length("content") == 0), "empty")
-    checked = snapshots.select(*SNAPSHOT_COLUMNS, unusable.alias("unusable"), "content").withColumn(
-        "content", F.when(F.col("unusable").isNull(), F.col("content")))
-    schema = ("snapshot_id long, feed string, cycle long, fetched_at timestamp, status_code int, unusable string, "
-              + DECODED_DDL)
+    checked = snapshots.select(
+        *[F.col(name).cast(kind).alias(name) for name, kind in SNAPSHOT_TYPES.items()], unusable.alias("unusable"),
+        F.when(unusable.isNull(), F.col("content")).cast("binary").alias("content"))
+    schema = ", ".join([*map(" ".join, SNAPSHOT_TYPES.items()), "unusable string", DECODED_DDL])
     return checked.mapInArrow(decode_batches, schema).select(
         *SNAPSHOT_COLUMNS, F.coalesce("unusable", F.when(~F.col("decoded"), "undecodable")).alias("reason"),
         "feed_ts", "entities")
