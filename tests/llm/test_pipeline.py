@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -38,3 +40,16 @@ def test_every_row_is_judged_by_itself(spark, tmp_path):
     assert kept["decontamination"] == texts(good, clean, copies[:1])
     packed = corpus_pipeline.run(spark, folder)
     assert packed.where("piece = 0").count() == len(kept["decontamination"])
+
+
+def test_a_phrase_of_many_documents_makes_no_near_copies(spark):
+    # Made-up documents: a fifth, picked by a hash of their place, share a phrase. Two hold little else, but differ.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    own = lambda n: F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(F.lit("w"), "doc_id", F.lit("x"), i))
+    phrase = F.array(*[F.lit(f"phrase{i}") for i in range(50)])
+    ids = spark.range(0, 5000, 1, 1).withColumnRenamed("id", "doc_id").withColumn("part", part)
+    short = [r["doc_id"] for r in ids.where("part < 0.8").orderBy("doc_id").limit(2).collect()]
+    words = F.when(F.col("doc_id").isin(short), F.concat(phrase, own(5))).when(
+        F.col("part") > 0.81, F.concat(phrase, own(600))).otherwise(own(9))
+    docs = ids.select("doc_id", F.concat_ws(" ", words).alias("text"))
+    assert corpus_pipeline.keep_one_copy(spark, docs, "").count() == 5000
